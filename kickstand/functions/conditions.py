@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds; false if there is none."""
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition holds; true if there is none."""
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def is_true(condition: Column) -> Column:

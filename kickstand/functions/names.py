@@ -4,8 +4,9 @@ Rules are literal texts, so they are tested with `startswith` and `endswith`. Th
 cheaper than a regular expression, and a line feed at the end of a name gets no special meaning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,10 +46,29 @@ def strip_first_match(
     """
     if longest_first:
         rules = sorted(rules, key=lambda rule: (rule.anchor == "prefix", -len(rule.affix)))
-    cases = ((matches(name, rule), stem_of(name, rule.anchor, len(rule.affix))) for rule in rules)
+    cases = (
+        (any_of(matches(name, rule) for rule in alike), stem_of(name, anchor, length))
+        for anchor, length, alike in _branches(rules)
+    )
     return first_case(cases, otherwise=name)
 
 
+def _branches(rules: Sequence[NameRule]) -> Iterator[tuple[str, int, list[NameRule]]]:
+    """Gather rules that make the same cut into one branch, without changing which cut wins.
+
+    A rule can never fire if an earlier one matches its very affix. Among the others, the first
+    match at one end of a name is also the longest there, so they can be tried by length. Fewer
+    branches keep the generated method small enough for the JVM to compile.
+    """
+    reachable = [
+        rule for at, rule in enumerate(rules) if not any(other.hides(rule) for other in rules[:at])
+    ]
+    for anchor, neighbours in groupby(reachable, key=lambda rule: rule.anchor):
+        longest_first = sorted(neighbours, key=lambda rule: -len(rule.affix))
+        for length, alike in groupby(longest_first, key=lambda rule: len(rule.affix)):
+            yield anchor, length, list(alike)
+
+
 def strip_prefix(name: Column, prefix: str) -> Column:
     """Remove one leading `prefix`, if the name has it."""
     return strip_first_match(name, [NameRule("prefix", prefix)])

@@ -8,11 +8,14 @@ from kickstand.functions.geo import grid_cell, is_valid_point
 from kickstand.functions.times import elapsed_hours
 from kickstand.models.features import with_geometry
 from kickstand.operators.quantiles import histogram
+from kickstand.operators.reshape import compute_once
 from kickstand.rules import SERVICE_PATTERNS
-from kickstand.schema import ENDS, NAME_COLUMNS, ROUTE, TIME_COLUMNS, RideEnd
+from kickstand.schema import END, NAME_COLUMNS, ROUTE, START, TIME_COLUMNS, RideEnd
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.scratch import materialize
 
+TRAITS = ("duration", "speed", "start_position", "end_position", "bike_and_rider")
+
 
 def learn_rarities(cleaned: DataFrame) -> DataFrame:
     """For each `trait` and `band` of it, the `rarity`: the share of rides in bands as rare or rarer.
@@ -20,13 +23,11 @@ def learn_rarities(cleaned: DataFrame) -> DataFrame:
     The commonest band of a trait has a rarity of 1. This assumes no shape for a distribution, and
     makes traits with few and with many bands comparable.
     """
-    traits = _traits()
     counts = (
-        with_geometry(cleaned)
-        .select(*(band.alias(name) for name, band in traits.items()))
-        .groupBy(*traits)
+        _with_traits(cleaned)
+        .groupBy(*TRAITS)
         .count()
-        .unpivot("count", list(traits), "trait", "band")
+        .unpivot("count", list(TRAITS), "trait", "band")
         .where(F.isnotnull("band"))
         .groupBy("trait", "band")
         .agg(F.sum("count").alias("rides"))
@@ -44,10 +45,9 @@ def score_anomalies(cleaned: DataFrame, rarities: DataFrame, threshold: float =
     disguise, which counts as much as a trait at the threshold. A band that was never seen counts
     as a hundred times rarer than that, and a missing trait not at all.
     """
-    traits = _traits()
-    rides = with_geometry(cleaned).withColumns(traits)
+    rides = _with_traits(cleaned)
     evidence = {"service_name": F.when(_resembles_service_site(), threshold).otherwise(1.0)}
-    for trait in traits:
+    for trait in TRAITS:
         known = rarities.where(F.col("trait") == trait).drop("trait")
         rides = rides.join(known.toDF(trait, f"{trait}_rarity"), trait, "left")
         unlisted = F.when(F.isnull(trait), 1.0).otherwise(threshold / 100)
@@ -65,8 +65,8 @@ def score_anomalies(cleaned: DataFrame, rarities: DataFrame, threshold: float =
     )
 
 
-def _traits() -> dict[str, Column]:
-    """The band of each trait, as text; null where the ride does not tell."""
+def _with_traits(cleaned: DataFrame) -> DataFrame:
+    """Add the band of each trait, as text; null where the ride does not tell."""
 
     def doubling(amount: Column) -> Column:
         return F.when(amount <= 0, "none").otherwise(F.floor(F.log2(amount)).cast("string"))
@@ -75,13 +75,14 @@ def _traits() -> dict[str, Column]:
         square = F.concat_ws(",", *grid_cell(end.point, 4))
         return F.when(is_valid_point(end.point), square).when(~any_null(end.point), "nowhere")
 
-    hours = elapsed_hours(*TIME_COLUMNS)
-    return {
-        "duration": doubling(hours),
-        "speed": doubling(F.try_divide("km", hours)),
-        **{f"{end.side}_position": area(end) for end in ENDS},
-        "bike_and_rider": F.concat_ws(",", "rideable_type", "member_casual"),
-    }
+    return compute_once(
+        with_geometry(cleaned).withColumn("hours", elapsed_hours(*TIME_COLUMNS)),
+        duration=doubling(F.col("hours")),
+        speed=doubling(F.try_divide("km", "hours")),
+        start_position=area(START),
+        end_position=area(END),
+        bike_and_rider=F.concat_ws(",", "rideable_type", "member_casual"),
+    )
 
 
 def _resembles_service_site() -> Column:

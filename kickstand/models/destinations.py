@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.geo import grid_cell, is_valid_point
 from kickstand.models.features import split_by_day
 from kickstand.operators.ranking import top_per_group
-from kickstand.operators.reshape import stack
+from kickstand.operators.reshape import compute_once, stack
 from kickstand.schema import DESTINATION, ORIGIN, START
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.scratch import materialize
@@ -38,7 +38,7 @@ class DestinationModel:
             for circle, needed in _MIN_RIDES.items()
         )
         counts = (
-            cleaned.withColumns(_places())
+            compute_once(cleaned, **_places())
             .groupBy(*_MIN_RIDES, DESTINATION)
             .count()
             .select(stack(*circles), DESTINATION, "count")
@@ -53,7 +53,7 @@ class DestinationModel:
 
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add `guess_1` to `guess_3`, from nothing but the cleaned start name and start position."""
-        matched = rides.withColumns(_places())
+        matched = compute_once(rides, **_places())
         for circle in _MIN_RIDES:
             known = self.favourites.where(F.col("circle") == circle).drop("circle")
             matched = matched.join(known.toDF(circle, f"from_{circle}"), circle, "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.conditions import first_case
 from kickstand.functions.rides import is_round_trip, is_weekend, ride_km
+from kickstand.operators.reshape import compute_once
 
 BIKE_TYPES = ("classic_bike", "electric_bike")
 RIDER_CLASSES = ("member", "casual")
@@ -47,8 +48,8 @@ def hour_of_week() -> Feature:
 
 def with_geometry(cleaned: DataFrame) -> DataFrame:
     """Add `round_trip`, and `km` for the other rides whose two points are valid."""
-    marked = cleaned.withColumn("round_trip", is_round_trip())
-    return marked.withColumn("km", F.when(~F.col("round_trip"), ride_km()))
+    round_trip = is_round_trip()
+    return compute_once(cleaned, round_trip=round_trip, km=F.when(~round_trip, ride_km()))
 
 
 def split_by_day(rides: DataFrame, every: int = 5) -> tuple[DataFrame, DataFrame]:

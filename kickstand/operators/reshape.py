@@ -14,6 +14,16 @@ def stack(*records: dict[str, Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add expensive columns that later steps filter or join on.
+
+    With `withColumns` the optimizer would copy them into each such step. Coming out of a
+    generator they are evaluated once, and the steps after it get a generated method of their own,
+    which keeps long stages within the size that the JVM compiles.
+    """
+    return rows.select("*", stack(columns))
+
+
 def constant_rows(spark: SparkSession, names: Sequence[str], rows: Sequence[tuple]) -> DataFrame:
     """A small table of literals, such as the lines that a report must always have."""
     records = (dict(zip(names, map(F.lit, row))) for row in rows)

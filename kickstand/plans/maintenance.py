@@ -101,6 +101,12 @@ def _new_cleaned_table(spark: SparkSession, data_dir: str) -> MonthlyTable:
     return table
 
 
+def materialize_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned rides month by month, ready for merges and rebuilds, and read them back."""
+    table = _new_cleaned_table(spark, data_dir)
+    return table.read().drop(table.MONTH)
+
+
 def upsert_cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned table, then insert, replace and remove rides as the feed demands."""
     table = _new_cleaned_table(spark, data_dir)

@@ -14,7 +14,7 @@ from kickstand.operators.joins import join_null_safe
 from kickstand.operators.profiling import value_counts
 from kickstand.operators.quantiles import histogram, quantile
 from kickstand.operators.ranking import top_per_group
-from kickstand.operators.reshape import constant_rows, spread_over_days
+from kickstand.operators.reshape import compute_once, constant_rows, spread_over_days
 from kickstand.schema import ENDS, MINUTES, NAME_COLUMNS, ROUTE, TIME_COLUMNS
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load
@@ -110,18 +110,18 @@ def find_slow_rides(cleaned: DataFrame, min_rides: int = 10) -> DataFrame:
 
 def find_implausible(cleaned: DataFrame, max_hours: float = 24, max_kmh: float = 45) -> DataFrame:
     """The rides whose times or positions cannot be true, with the first `problem` found."""
-    hours = elapsed_hours(*TIME_COLUMNS)
-    speed = F.when(hours > 0, F.try_divide(ride_km(), hours))
+    hours = F.col("hours")
+    speed = F.when(hours > 0, F.try_divide("km", hours))
     bad_point = any_of(~any_null(end.point) & ~is_valid_point(end.point) for end in ENDS)
     problem = first_case(
         [
-            (F.col("ended_at") < F.col("started_at"), "ends_before_start"),
+            (hours < 0, "ends_before_start"),
             (hours > max_hours, "over_a_day"),
             (bad_point, "bad_point"),
             (speed > max_kmh, "too_fast"),
         ]
     )
-    judged = cleaned.select(
+    judged = compute_once(cleaned, hours=elapsed_hours(*TIME_COLUMNS), km=ride_km()).select(
         "ride_id", *TIME_COLUMNS, problem.alias("problem"), speed.alias("speed_kmh")
     )
     return judged.where(F.isnotnull("problem"))

@@ -62,6 +62,11 @@ class NameRule:
         if not self.affix:
             raise ValueError("affix must not be empty")
 
+    def hides(self, other: "NameRule") -> bool:
+        """Whether this rule matches every name that `other` matches."""
+        contains = other.affix.endswith if self.anchor == "suffix" else other.affix.startswith
+        return self.anchor == other.anchor and contains(self.affix)
+
 
 NAME_RULES = (
     *(NameRule("suffix", suffix) for suffix in NAME_SUFFIXES),

@@ -12,6 +12,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from kickstand.functions.conditions import any_of, first_case
+from kickstand.operators.reshape import compute_once
 from kickstand.schema import COORDINATE_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from kickstand.sources.scratch import materialize
 
@@ -65,9 +66,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `status` and its 13 typed trip columns, which are valid for good lines."""
     fields, texts, record = _parser()
     return (
-        lines.withColumn("_fields", _evaluated_once(fields))
-        .withColumn("_texts", texts)
-        .withColumn("_values", _evaluated_once(record))
+        lines.transform(compute_once, _fields=fields)
+        .transform(compute_once, _texts=texts)
+        .transform(compute_once, _values=record)
         .select(*lines.columns, _status().alias("status"), "_values.*")
     )
 
@@ -83,11 +84,6 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return rejected.drop(*TRIP_COLUMNS).withColumnRenamed("status", "reason")
 
 
-def _evaluated_once(value: Column) -> Column:
-    """Keep the optimizer from copying an expensive expression into every filter that uses it."""
-    return F.explode_outer(F.array(value))
-
-
 @cache
 def _line() -> Column:
     text = F.col("line_text")

@@ -42,13 +42,13 @@ class NewStationNames(RunningTotals):
         self._known_names = known_names
 
     def result(self) -> DataFrame:
-        cleaned = cleaned_name("station_name").alias("cleaned_name")
-        known_forms = self._known_names.groupBy(cleaned).count()
+        cleaned = {"cleaned_name": cleaned_name("station_name")}
+        known_forms = compute_once(self._known_names, **cleaned).groupBy("cleaned_name").count()
         return (
             super()
             .result()
             .join(self._known_names, "station_name", "anti")
-            .select("*", cleaned)
+            .transform(compute_once, **cleaned)
             .join(known_forms, "cleaned_name", "left")
             .withColumn("maps_to_known", F.isnotnull("count"))
             .select("station_name", "uses", "first_received", "cleaned_name", "maps_to_known")
