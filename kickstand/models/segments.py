@@ -39,14 +39,16 @@ def segment_stations(profiles: DataFrame, segments: int = 4, attempts: int = 3)
 
 
 def _assign(profiles: DataFrame, segments: int, attempts: int) -> DataFrame:
-    stations = profiles.count()
-    if stations == 0:
+    stations, distinct = profiles.agg(F.count("*"), F.count_distinct(*PROFILE)).first()
+    k = min(segments, distinct)
+    if k < 2:
         return profiles.withColumn("segment", F.lit(0))
     # K-means draws its first centres per partition, so the layout must follow from the data alone.
     laid_out = profiles.repartition(stations // _STATIONS_PER_TASK + 2, ORIGIN)
     assembler = VectorAssembler(inputCols=list(PROFILE), outputCol="features")
     points = assembler.transform(laid_out.sortWithinPartitions(ORIGIN))
-    models = [KMeans(k=segments, maxIter=200, tol=0, seed=n).fit(points) for n in range(attempts)]
+    k_means = KMeans(k=k, maxIter=200, tol=1e-9, solver="row")
+    models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
 
     casual_shares = [centre[PROFILE.index("casual")] for centre in best.clusterCenters()]

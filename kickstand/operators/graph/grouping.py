@@ -13,8 +13,9 @@ from kickstand.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the edges (`src`, `dst`) a `group` that its whole component shares.
 
-    Every node takes the label of its highest neighbour in a pseudo-random order. That removes a
-    constant share of the nodes per level, so even a long chain needs only logarithmically many.
+    Every node takes the label of the highest node within two steps, in a pseudo-random order.
+    That collapses a star at once and removes a constant share of any other graph per level, so
+    even a long chain needs only logarithmically many levels.
     See Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
     """
 
@@ -22,9 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         def rank(node: str) -> Column:
             return F.struct(F.xxhash64(F.lit(level), node).alias("lot"), F.col(node).alias("node"))
 
-        highest = F.max(F.greatest(rank("src"), rank("dst")))["node"]
-        moves = links.groupBy(F.col("src").alias("mover")).agg(highest.alias("host"))
-        return moves.where(F.col("mover") != F.col("host"))
+        def climb(reach: DataFrame) -> DataFrame:
+            highest = F.max(F.greatest(rank("src"), rank("dst")))["node"]
+            moves = reach.groupBy(F.col("src").alias("mover")).agg(highest.alias("host"))
+            return moves.where(F.col("mover") != F.col("host"))
+
+        return climb(_rename(links, "dst", climb(links)))
 
     return _contract(_both_ways(edges.withColumn("weight", F.lit(1))), choose_moves)
 

@@ -14,6 +14,16 @@ def duplicate_rows(rows: DataFrame, columns: Sequence[str], order_by: str) -> Da
     return repeated.orderBy(F.asc_nulls_last(order_by))
 
 
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for a row's values when only equality matters.
+
+    Among a trillion rows, the odds that any two different ones share both are about 1 in 10**15.
+    """
+    # The hash skips nulls, so where they are has to be hashed as well.
+    gaps = sum(F.isnull(name).cast("long") * 2**place for place, name in enumerate(columns))
+    return [F.xxhash64(F.lit(seed), gaps, *columns).alias(f"_hash_{seed}") for seed in (1, 2)]
+
+
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row with the number of nulls in each column, as `<column>_count`."""
     return rows.agg(*(F.count_if(F.isnull(name)).alias(f"{name}_count") for name in columns))

@@ -62,7 +62,7 @@ def daily_peaks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarise consecutive stretches of time as one, in the same terms."""
     net = F.col("starts") - F.col("ends")
-    inherited = F.sum(net).over(Window.partitionBy(*keys).orderBy("peak_at")) - net
+    inherited = F.sum(net).over(Window.partitionBy(*keys).orderBy("_first_event")) - net
     return (
         stretches.withColumn("rise", inherited + F.col("rise"))
         .groupBy(*keys)

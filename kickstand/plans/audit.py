@@ -14,14 +14,14 @@ from kickstand.sources.inputs import load
 def audit(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
     """One row with all audit counters.
 
-    Finding repeats takes a grouping by all columns. The other counters are read off the same
-    groups, so the table is scanned once.
+    Repeats are found by grouping on a fingerprint, a fraction of a row's size. The other counters
+    are read off the same groups, so the table is scanned once.
     """
     findings = dict(audit_findings(options))
     return (
-        trips.groupBy(*TRIP_COLUMNS)
+        trips.withColumns(findings)
+        .groupBy(*profiling.fingerprint(TRIP_COLUMNS), *findings)
         .count()
-        .withColumns(findings)
         .agg(
             total("count").alias("total_rows"),
             F.count_if(F.col("count") > 1).alias("duplicate_groups"),

@@ -38,7 +38,13 @@ def current_extract(spark: SparkSession, path: str) -> str:
 
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the current extract back."""
-    # The reader turns an empty field into its null marker and that marker into null. The default
-    # marker is the empty text, which would swallow `""` too, so it gets one that no file holds.
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=uuid4().hex)
+    reader = spark.read.schema(schema).options(
+        **_DIALECT,
+        multiLine=True,
+        # An empty field becomes this marker, and the marker becomes null. The default marker is
+        # the empty text, which would swallow `""` too, so take one that no file holds.
+        nullValue=uuid4().hex,
+        # By default this is the NUL character, which would then get lost next to a quote.
+        charToEscapeQuoteEscaping='"',
+    )
     return reader.csv(current_extract(spark, path))

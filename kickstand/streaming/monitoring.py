@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.names import cleaned_name
 from kickstand.functions.rides import audit_findings
 from kickstand.functions.times import hour_of
-from kickstand.operators.reshape import ride_ends
+from kickstand.operators.reshape import compute_once, ride_ends
 from kickstand.rules import STANDARD, CleaningOptions
 from kickstand.sources.inputs import load
 from kickstand.sources.scratch import materialize, scratch_path
