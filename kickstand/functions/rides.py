@@ -74,9 +74,15 @@ def cleaning_tests(options: CleaningOptions = STANDARD) -> tuple[Column, Column,
     )
 
 
+def is_regular(options: CleaningOptions = STANDARD) -> Column:
+    """Whether the raw ride passes all tests but the last. Having both names implies the first."""
+    located, active, named, _ = cleaning_tests(options)
+    return located & active & named if options.keep_out_of_station else active & named
+
+
 def is_kept(options: CleaningOptions = STANDARD) -> Column:
     """Whether cleaning keeps the raw ride. Never null."""
-    return is_true(all_of(cleaning_tests(options)))
+    return is_true(is_regular(options) & cleaning_tests(options)[-1])
 
 
 @cache
@@ -103,13 +109,12 @@ def rejection_reason(options: CleaningOptions = STANDARD) -> Column:
 @cache
 def audit_findings(options: CleaningOptions = STANDARD) -> tuple[tuple[str, Column], ...]:
     """What the audit looks for in a raw ride, as pairs of counter name and condition."""
-    *before_duration, _ = cleaning_tests(options)
     return (
         ("rows_with_nulls", any_null(OPTIONAL_COLUMNS)),
         ("docked_rows", F.col("rideable_type") == options.excluded_bike_type),
         ("decorated_rows", any_match(NAME_COLUMNS, options.name_rules)),
         ("service_rows", any_like(NAME_COLUMNS, options.service_patterns)),
-        ("short_rows", all_of(before_duration) & (ride_minutes(options) < options.minimum_minutes)),
+        ("short_rows", is_regular(options) & (ride_minutes(options) < options.minimum_minutes)),
     )
 
 

@@ -18,7 +18,7 @@ TRAITS = ("duration", "speed", "start_position", "end_position", "bike_and_rider
 
 
 def learn_rarities(cleaned: DataFrame) -> DataFrame:
-    """For each `trait` and `band` of it, the `rarity`: the share of rides in bands as rare or rarer.
+    """The `rarity` of each `band` of each `trait`: the share of rides in bands at least as rare.
 
     The commonest band of a trait has a rarity of 1. This assumes no shape for a distribution, and
     makes traits with few and with many bands comparable.

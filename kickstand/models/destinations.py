@@ -52,7 +52,7 @@ class DestinationModel:
         return cls(materialize(top.groupBy(*keys).agg(in_order.alias("destinations"))))
 
     def predict(self, rides: DataFrame) -> DataFrame:
-        """Add `guess_1` to `guess_3`, from nothing but the cleaned start name and start position."""
+        """Add `guess_1` to `guess_3`, from only the cleaned start name and start position."""
         matched = compute_once(rides, **_places())
         for circle in _MIN_RIDES:
             known = self.favourites.where(F.col("circle") == circle).drop("circle")

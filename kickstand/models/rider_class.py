@@ -98,7 +98,8 @@ def rank_likely_converts(cleaned: DataFrame, model: RiderClassModel) -> DataFram
         )
     )
     order = [F.desc("likely_converts"), ORIGIN, "start_hour"]
-    ranked = with_running_totals(in_range_blocks(slots, order), [], order, {"target_rank": F.lit(1)})
+    blocks = in_range_blocks(slots, order)
+    ranked = with_running_totals(blocks, [], order, {"target_rank": F.lit(1)})
     return ranked.select("target_rank", *slots.columns)
 
 

@@ -56,7 +56,7 @@ def fill_placeholder(
 
 
 def with_clean_names(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
-    """Add the filled stations (`_1`), and the names after the first (`_2`) and second pass (`_3`)."""
+    """Add the filled names and ids (`_1`), and the names after each pass (`_2`, `_3`)."""
     after_rules = {f"{name}_2": first_pass(f"{name}_1", options) for name in NAME_COLUMNS}
     after_prefix = {
         f"{name}_3": strip_prefix(F.col(f"{name}_2"), options.rack_prefix) for name in NAME_COLUMNS
@@ -80,7 +80,8 @@ def with_time_fields(trips: DataFrame, options: CleaningOptions = STANDARD) -> D
 
 def regular_rides(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
     """Apply every filter of the cleaning job except the one on duration."""
-    located = require_endpoints(trips)
+    # A ride with both names is located. Not testing it again spares reading ids and coordinates.
+    located = require_endpoints(trips) if options.keep_out_of_station else trips
     active = exclude_category(located, "rideable_type", options.excluded_bike_type)
     return exclude_like(active, NAME_COLUMNS, options.service_patterns, options.keep_out_of_station)
 

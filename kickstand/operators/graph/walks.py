@@ -8,7 +8,7 @@ The edges are read a few times at the start, so they should come from a stored t
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kickstand.sources.scratch import materialize
@@ -30,14 +30,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     share = (damping * F.col("weight") / F.col("outflow")).alias("weight")
     links = _with_own_links(edges.join(outflow, "src").select("src", "dst", share))
 
-    visits = links.where("own").select(F.col("src").alias("node"), F.lit(1.0).alias("x0"))
+    steps = range(_RANK_STEPS_PER_JOB)
+    remembered = [F.max(F.when(F.col("own"), F.col(f"x{i}"))).alias(f"x{i}") for i in steps]
+    updated = [(1 + F.sum(F.col("weight") * F.col(f"x{i}"))).alias(f"x{i + 1}") for i in steps]
+    visits = links.where("own").select("node", F.lit(1.0).alias("x0"))
     residual = np.inf
     while residual > tolerance:
-        for step in range(_RANK_STEPS_PER_JOB):
-            history = (F.max(F.when(F.col("own"), F.col(x))).alias(x) for x in visits.columns[1:])
-            inflow = F.sum(F.col("weight") * F.col(f"x{step}"))
-            visits = _send(visits, links).groupBy("node")
-            visits = visits.agg(*history, (1 + inflow).alias(f"x{step + 1}"))
+        for i in steps:
+            visits = _by_receiver(visits.join(links, "node")).agg(*remembered[: i + 1], updated[i])
         visits, residual = _extrapolate(materialize(visits))
     return visits.select("node", (F.col("x0") / visits.agg(F.sum("x0")).scalar()).alias("score"))
 
@@ -65,8 +65,8 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     )
     while not paths.where("improved").isEmpty():
         for _ in range(_PATH_STEPS_PER_JOB):
-            offers = _send(paths, links).where(F.col("own") | F.col("improved"))
-            paths = offers.groupBy("node").agg(F.min(offer).alias("best")).select("node", "best.*")
+            offers = paths.join(links, "node").where(F.col("own") | F.col("improved"))
+            paths = _by_receiver(offers).agg(F.min(offer).alias("best")).select("node", "best.*")
         paths = materialize(paths)
     return paths.drop("improved")
 
@@ -77,12 +77,11 @@ def _with_own_links(edges: DataFrame, more_nodes: DataFrame | None = None) -> Da
         nodes = nodes.union(more_nodes)
     loops = nodes.distinct().select("src", F.col("src").alias("dst"), F.lit(0).alias("weight"))
     links = edges.withColumn("own", F.lit(False)).unionByName(loops.withColumn("own", F.lit(True)))
-    return materialize(links)
+    return materialize(links.withColumnRenamed("src", "node"))
 
 
-def _send(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Carry each node's state over its links; `node` is the receiver afterwards."""
-    return state.withColumnRenamed("node", "src").join(links, "src").withColumnRenamed("dst", "node")
+def _by_receiver(messages: DataFrame) -> GroupedData:
+    return messages.groupBy(F.col("dst").alias("node"))
 
 
 def _extrapolate(visits: DataFrame) -> tuple[DataFrame, float]:

@@ -60,22 +60,32 @@ def with_running_totals(
 
 
 def with_previous_value(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, value: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str,
+    value: Column,
+    only: Column | None = None,
 ) -> DataFrame:
-    """Add `name`: the last non-null `value` among the rows before this one in its group."""
+    """Add `name`: the last non-null `value` among the rows before this one in its group.
+
+    If just the few rows that meet `only` are wanted, they are stored along with each block's last
+    row, and the blocks are sorted once instead of twice.
+    """
 
     def last(values: Column | str) -> Column:
         return F.last(values, ignorenulls=True)
 
     block = _inside_block(keys, order)
-    local = rows.withColumn(name, last(value).over(block.rowsBetween(Window.unboundedPreceding, -1)))
-    summaries = (
-        local.where(F.isnotnull(BLOCK))
-        .withColumn("_closes_block", F.lead(BLOCK).over(block).isNull())
-        .where("_closes_block")
-        .select(*keys, BLOCK, F.coalesce(value, name).alias(name))
-    )
-    return _carry_over(local, summaries, keys, last, F.coalesce)
+    before = block.rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumns({name: last(value).over(before), "_next": F.lead(BLOCK).over(block)})
+    closes_block = F.isnotnull(BLOCK) & F.isnull("_next")
+    wanted = local
+    if only is not None:
+        local = materialize(local.where(only | closes_block))
+        wanted = local.where(only)
+    summaries = local.where(closes_block).select(*keys, BLOCK, F.coalesce(value, name).alias(name))
+    return _carry_over(wanted.drop("_next"), summaries, keys, last, F.coalesce)
 
 
 def _inside_block(keys: Sequence[str], order: Order) -> WindowSpec:

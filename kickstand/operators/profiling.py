@@ -37,7 +37,7 @@ def null_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def null_pattern_sample(
     rows: DataFrame, null: Sequence[str], not_null: Sequence[str], limit: int = 10
 ) -> DataFrame:
-    """Up to `limit` rows with the given gaps. They are the smallest, so the choice is repeatable."""
+    """Up to `limit` rows with the given gaps: the smallest, so that the choice is repeatable."""
     pattern = all_of([*map(F.isnull, null), *map(F.isnotnull, not_null)])
     return rows.where(pattern).orderBy(*map(F.asc_nulls_last, rows.columns)).limit(limit)
 

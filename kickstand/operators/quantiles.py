@@ -81,16 +81,29 @@ def continuous_quantile(
     coarse = bucketed(rows, _COARSE_BUCKETS)
     counts = histogram(coarse, keys, "_bucket", weight="_weight")
     wanted = materialize(holder(counts, _position(fraction), "_bucket"))
-    fine = bucketed(
+    candidates = materialize(
         join_null_safe(coarse, wanted, [*keys, "_bucket"])
         .groupBy(*keys, "_position", value)
-        .agg(F.sum("_weight").alias("_weight")),
-        _FINE_BUCKETS,
+        .agg(F.sum("_weight").alias("_weight"))
     )
+    fine = bucketed(candidates, _FINE_BUCKETS)
     finalists = join_null_safe(fine.drop("_position"), narrow(fine, "_bucket"), [*keys, "_bucket"])
     return narrow(finalists, value).drop("_position")
 
 
+def continuous_medians(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """`median_<column>` per group for several columns, all found in the same passes."""
+    values = rows.unpivot([*keys, weight] if weight else [*keys], [*columns], "_column", "_value")
+    medians = continuous_quantile(values, [*keys, "_column"], "_value", weight=weight)
+
+    def median_of(column: str) -> Column:
+        return F.max(F.when(F.col("_column") == column, F.col("_value"))).alias(f"median_{column}")
+
+    return medians.groupBy(*keys).agg(*map(median_of, columns))
+
+
 def _position(fraction: Fraction) -> Column:
     if not 0 < fraction <= 1:
         raise ValueError(f"a quantile must be above 0 and at most 1, not {fraction}")

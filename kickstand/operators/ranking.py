@@ -46,11 +46,15 @@ def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, rank: str) -
     return join_null_safe(rows, ranks, [*keys, count])
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest `order` for each key, in a batch or a stream.
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column
+) -> DataFrame:
+    """Per key, the whole row with the greatest `order`, and any aggregate `measures`.
 
-    As an aggregation, it reduces a hot key to one row per task ahead of the shuffle.
+    As an aggregation, it works on streams and cuts a hot key to one row per task before shuffling.
     """
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+    grouped = rows.groupBy(*keys).agg(latest, *measures)
+    row = (name if name in keys else f"_latest.{name}" for name in rows.columns)
+    return grouped.select(*row, *grouped.columns[len(keys) + 1 :])

@@ -44,7 +44,7 @@ def rank_commuter_stations(cleaned: DataFrame) -> DataFrame:
 
 
 def find_lookalikes(cleaned: DataFrame, seeds: int = 10, matches: int = 5) -> DataFrame:
-    """For the top casual stations, the others whose casual week has the highest cosine with theirs."""
+    """For each top casual station, the others whose casual week is closest to its own by cosine."""
     hour = ["day_of_week", "start_hour"]
     station = Window.partitionBy("station_name")
     profiles = materialize(

@@ -70,7 +70,9 @@ def read_bad_lines(spark: SparkSession, target: str) -> DataFrame:
     return NumberedFolders(spark, target, "load").read("quarantine", BAD_LINE_SCHEMA)
 
 
-def append_deliveries(feed: DataFrame, target: str, options: CleaningOptions = STANDARD) -> DataFrame:
+def append_deliveries(
+    feed: DataFrame, target: str, options: CleaningOptions = STANDARD
+) -> DataFrame:
     """Clean and append the deliveries that `target` has not logged yet, and return its load log.
 
     A delivery is everything received on one date, and must be complete when it is offered.

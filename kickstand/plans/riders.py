@@ -13,7 +13,7 @@ from kickstand.functions.rides import is_round_trip, is_weekend, ride_km
 from kickstand.functions.times import date_of, month_number, month_of, year_month
 from kickstand.operators.cleaning import clean
 from kickstand.operators.joins import join_null_safe
-from kickstand.operators.quantiles import continuous_quantile, histogram, quantile
+from kickstand.operators.quantiles import continuous_medians, histogram, quantile
 from kickstand.rules import WEEKDAY_LABELS
 from kickstand.schema import MINUTES, TRIP_COLUMNS
 from kickstand.sources.cleaned import load_cleaned
@@ -65,7 +65,9 @@ def summarise_classes(cleaned: DataFrame) -> DataFrame:
 def profile_week(cleaned: DataFrame) -> DataFrame:
     """All 168 hours of the week for each rider class, with their rides and mean duration."""
     cell = [RIDER, "day_of_week", "start_hour"]
-    ridden = cleaned.groupBy(*cell).agg(F.count("*").alias("rides"), F.sum(MINUTES).alias("minutes"))
+    ridden = cleaned.groupBy(*cell).agg(
+        F.count("*").alias("rides"), F.sum(MINUTES).alias("minutes")
+    )
     hours = F.collect_list(F.struct(F.struct(*cell[1:]), F.struct("rides", "minutes")))
     hour = F.col("week")[F.struct(*cell[1:])]
     rides = F.coalesce(hour["rides"], F.lit(0))
@@ -151,13 +153,7 @@ def profile_distances(cleaned: DataFrame) -> DataFrame:
         F.count("km").alias("measured_rides"),
         F.avg("km").alias("mean_km"),
     )
-    units = ["km", "kmh"]
-    values = measured.where(F.isnotnull("km")).unpivot(keys, units, "unit", "value")
-    medians = (
-        continuous_quantile(values, [*keys, "unit"], "value")
-        .groupBy(*keys)
-        .agg(*(F.max(F.when(F.col("unit") == u, F.col("value"))).alias(f"median_{u}") for u in units))
-    )
+    medians = continuous_medians(measured.where(F.isnotnull("km")), keys, ["km", "kmh"])
     return join_null_safe(totals, medians, keys, "left")
 
 

@@ -13,7 +13,7 @@ from kickstand.functions.times import date_of, time_slot
 from kickstand.operators.graph import connected_components
 from kickstand.operators.joins import join_nearest
 from kickstand.operators.ordered import BLOCK, with_previous_value
-from kickstand.operators.quantiles import continuous_quantile
+from kickstand.operators.quantiles import continuous_medians
 from kickstand.operators.reshape import ride_ends
 from kickstand.schema import START
 from kickstand.sources.inputs import load
@@ -49,13 +49,8 @@ def derive_directory(trips: DataFrame) -> DataFrame:
             most_frequent("name", "uses").alias("usual_name"),
         )
     )
-    coordinates = sightings.where(is_valid_point(_POINT)).unpivot(
-        ["station_id", "uses"], list(_POINT), "axis", "degrees"
-    )
-    medians = continuous_quantile(coordinates, ["station_id", "axis"], "degrees", weight="uses")
-    positions = medians.groupBy("station_id").agg(
-        *(F.max(F.when(F.col("axis") == a, F.col("degrees"))).alias(f"median_{a}") for a in _POINT)
-    )
+    located = sightings.where(is_valid_point(_POINT))
+    positions = continuous_medians(located, ["station_id"], _POINT, weight="uses")
     return names.join(positions, "station_id", "left").select(
         "station_id",
         "uses",
@@ -122,9 +117,10 @@ def recover_names(trips: DataFrame) -> DataFrame:
         F.isnotnull("raw_name"),
         F.struct(F.col("raw_name").alias("filled_name"), F.col("event_time").alias("name_seen_at")),
     )
-    answers = with_previous_value(timeline, ["station_id"], order, "last", sighting)
-    answers = materialize(answers.where(F.isnull("raw_name")).select(*moment, "last.*"))
-    filled = ends.where(F.isnull("raw_name")).join(answers, moment, "left")
+    nameless = F.isnull("raw_name")
+    answers = with_previous_value(timeline, ["station_id"], order, "last", sighting, only=nameless)
+    answers = materialize(answers.select(*moment, "last.*"))
+    filled = ends.where(nameless).join(answers, moment, "left")
     return filled.select("ride_id", "side", *moment, "filled_name", "name_seen_at")
 
 

@@ -20,9 +20,9 @@ ARRIVAL_ORDER = ("received_at", "record_id")
 _DETAILS = tuple(name for name in TRIP_COLUMNS if name != "ride_id")
 
 
-def latest_records(feed: DataFrame) -> DataFrame:
+def latest_records(feed: DataFrame, *measures: Column) -> DataFrame:
     """The last record received for each ride. Records without a ride id are left out."""
-    return latest_per_key(feed.where(F.isnotnull("ride_id")), ["ride_id"], ARRIVAL_ORDER)
+    return latest_per_key(feed.where(F.isnotnull("ride_id")), ["ride_id"], ARRIVAL_ORDER, *measures)
 
 
 def find_conflicts(trips: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def trace_versions(feed: DataFrame, max_rows: int = LONG_GROUP_ROWS) -> DataFram
     ride = ["ride_id"]
     records = split_long_groups(feed.dropna(subset=ride), "ride_id", ARRIVAL_ORDER, max_rows)
     records = with_previous_value(records, ride, ARRIVAL_ORDER, "before", F.struct(*_DETAILS))
-    changes = names_where({name: ~F.col(name).eqNullSafe(F.col("before")[name]) for name in _DETAILS})
+    changes = names_where({name: ~F.equal_null(name, f"before.{name}") for name in _DETAILS})
     is_first = F.isnull("before")
     records = records.withColumn("changed_columns", F.when(is_first, "").otherwise(changes))
     records = records.withColumn("opens", is_first | (F.col("changed_columns") != ""))

@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even if an aggregation behind the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a year of daily sketches in memory instead of sorting the rides after 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Adaptive execution describes the whole plan again after every stage; keep that brief.
+    "spark.sql.ui.explainMode": "simple",
     # Iterative jobs repeat more distinct stages than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building a plan.

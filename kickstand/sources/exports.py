@@ -12,8 +12,10 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from kickstand.functions.conditions import any_of, first_case
+from kickstand.functions.names import strip_first_match
 from kickstand.operators.reshape import compute_once
-from kickstand.schema import COORDINATE_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from kickstand.rules import NameRule
+from kickstand.schema import COORDINATE_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
 from kickstand.sources.scratch import materialize
 
 # What a line can be. It has the first of these that fits.
@@ -21,11 +23,17 @@ LINE_STATUSES = ("blank", "bad_shape", "header", "bad_time", "bad_number", "good
 
 # A field is wholly quoted with inner quotes doubled, or has no quote at all. The quantifiers are
 # possessive, so that matching takes linear time and no stack however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = r'(?:[^"]++|"")*+'
+_PLAIN = r'[^",]*+'
+_FIELD = f'(?:"{_QUOTED}"|{_PLAIN})'
+_FIELD_CONTENT = f'"?+((?<="){_QUOTED}|{_PLAIN})"?+,'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRIP_COLUMNS) - 1}}}\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 _NUMBER = r"\A-?\d++(?:\.\d++)?\z"
-_FORMATS = {**dict.fromkeys(TIME_COLUMNS, _TIME), **dict.fromkeys(COORDINATE_COLUMNS, _NUMBER)}
+_FORMATS = {
+    **dict.fromkeys(TIME_COLUMNS, (_TIME, "timestamp_ntz")),
+    **dict.fromkeys(COORDINATE_COLUMNS, (_NUMBER, "double")),
+}
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -64,12 +72,15 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `status` and its 13 typed trip columns, which are valid for good lines."""
-    fields, texts, record = _parser()
+    fields, texts, values, status = _parser()
+    typed = (F.col(f"_{name}").alias(name) if name in _FORMATS else name for name in TRIP_COLUMNS)
     return (
-        lines.transform(compute_once, _fields=fields)
-        .transform(compute_once, _texts=texts)
-        .transform(compute_once, _values=record)
-        .select(*lines.columns, _status().alias("status"), "_values.*")
+        lines.withColumn("_line", strip_first_match(F.col("line_text"), [NameRule("suffix", "\r")]))
+        .transform(compute_once, _fields=fields)
+        .withColumns(texts)
+        .transform(compute_once, **values)
+        .transform(compute_once, status=status)
+        .select(*lines.columns, "status", *typed)
     )
 
 
@@ -85,45 +96,29 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 @cache
-def _line() -> Column:
-    text = F.col("line_text")
-    return F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
+def _parser() -> tuple[Column, dict[str, Column], dict[str, Column], Column]:
+    """Expressions from `_line` to its `_fields`, their texts, their typed values and the status."""
+    line = F.col("_line")
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
+
+    texts = {}
+    for place, name in enumerate(TRIP_COLUMNS):
+        field = F.get("_fields", place)
+        texts[name] = F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    values = {
+        f"_{name}": F.when(F.col(name).rlike(form), F.col(name).try_cast(data_type))
+        for name, (form, data_type) in _FORMATS.items()
+    }
 
-
-@cache
-def _parser() -> tuple[Column, Column, Column]:
-    """Expressions from the line to its raw fields, on to their texts, and on to typed values."""
-    line = _line()
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
-    texts = (_unquote(F.get("_fields", at)).alias(name) for at, name in enumerate(TRIP_COLUMNS))
-    values = (_typed(name).alias(name) for name in TRIP_COLUMNS)
-    return fields, F.struct(*texts), F.struct(*values)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return first_case([(field.isin("", '""'), None), (field.startswith('"'), inner)], field)
-
-
-def _typed(name: str) -> Column:
-    text = F.col("_texts")[name]
-    if name not in _FORMATS:
-        return text
-    return F.when(text.rlike(_FORMATS[name]), text.try_cast(TRIP_SCHEMA[name].dataType))
-
-
-@cache
-def _status() -> Column:
     def unreadable(names: tuple[str, ...]) -> Column:
-        return any_of(F.isnotnull(f"_texts.{name}") & F.isnull(f"_values.{name}") for name in names)
+        return any_of(F.isnotnull(name) & F.isnull(f"_{name}") for name in names)
 
-    header = F.struct(*(F.lit(name).alias(name) for name in TRIP_COLUMNS))
     cases = [
-        (_line() == "", "blank"),
+        (line == "", "blank"),
         (~F.array_size("_fields").eqNullSafe(len(TRIP_COLUMNS)), "bad_shape"),
-        (F.col("_texts") == header, "header"),
+        (F.col("_fields") == F.lit(list(TRIP_COLUMNS)), "header"),
         (unreadable(TIME_COLUMNS), "bad_time"),
         (unreadable(COORDINATE_COLUMNS), "bad_number"),
     ]
-    return first_case(cases, otherwise="good")
+    return fields, texts, values, first_case(cases, otherwise="good")

@@ -32,6 +32,10 @@ class Folder:
         """Whether anything is stored at the path."""
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether a single file is stored at the path."""
+        return self._file_system.isFile(self._location)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():

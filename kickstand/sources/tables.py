@@ -22,6 +22,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def read_folders(
+    spark: SparkSession, folders: Sequence[Folder], schema: StructType | None
+) -> DataFrame:
+    """The rows of some Parquet folders. Given their `schema`, there need not be any folders."""
+    if schema is not None and not folders:
+        return no_rows(spark, schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*(folder.path for folder in folders))
+
+
 def create_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as a new Parquet folder and read them back. Fails if `path` exists."""
     spark = rows.sparkSession
@@ -66,12 +76,7 @@ class NumberedFolders:
 
     def read(self, part: str, schema: StructType | None = None) -> DataFrame:
         """The rows of one part from all published folders. Without any, it needs the `schema`."""
-        paths = [(self[number] / part).path for number in self.numbers()]
-        if schema is None:
-            return self.spark.read.parquet(*paths)
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return read_folders(self.spark, [self[number] / part for number in self.numbers()], schema)
 
 
 class MonthlyTable:

@@ -29,7 +29,9 @@ class HourlyDepartures(RunningTotals):
 
     def __init__(self, feed: DataFrame, target: str, options: CleaningOptions = STANDARD) -> None:
         hours = _timely_departures(feed, options, hour_of("started_at").alias("hour_start"))
-        totals = hours.agg(F.count("*").alias("rides"), F.count_if(is_casual()).alias("casual_rides"))
+        totals = hours.agg(
+            F.count("*").alias("rides"), F.count_if(is_casual()).alias("casual_rides")
+        )
         super().__init__(totals, ["window", "hour_start", ORIGIN], target)
         self._late = feed.where(_is_late())
 

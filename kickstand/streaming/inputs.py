@@ -1,10 +1,9 @@
 """Streams of files that arrive in a folder. A file must appear whole, as after a rename."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.sources.exports import text_lines
+from kickstand.sources.folders import Folder
 from kickstand.sources.inputs import TABLE_SCHEMAS, read_table, table_path
 
 
@@ -12,13 +11,16 @@ def watch_table(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a folder, or a single one, with the table's declared schema."""
-    # The file source takes a single file only if it is named by a pattern.
-    pattern = re.sub(r"(\w)$", r"[\1]", path)
+    if Folder(spark, path).is_file():
+        # The file source takes a single file only if it is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**_batching(files_per_batch))
-    return reader.parquet(pattern)
+    return reader.parquet(path)
 
 
-def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_exports(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the `file_name` and `line_text` of the CSV files that land in a folder."""
     reader = spark.readStream.options(**_batching(files_per_batch))
     return text_lines(reader, folder).select("file_name", "line_text")

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from kickstand.operators.ranking import latest_per_key
 from kickstand.session import temporary_settings
 from kickstand.sources.folders import Folder
 from kickstand.sources.tables import NumberedFolders
+from kickstand.streaming.change_log import ChangeLog
 
 # No job holds output back until a watermark passes, so a batch without input has nothing to add.
 _SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -82,18 +84,18 @@ class RunningTotals(StreamJob):
     def __init__(self, totals: DataFrame, keys: Sequence[str], target: str) -> None:
         super().__init__(totals, target)
         self._totals = totals
-        self._keys = keys
+        newest = partial(latest_per_key, keys=keys, order=["batch_no"])
+        self._log = ChangeLog(self.batches, "totals", _stamped(totals, 0).schema, newest)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def write(changed: DataFrame, staging: Folder, number: int) -> None:
-            self._stamped(changed, number).write.parquet((staging / "totals").path)
+            self._log.append(_stamped(changed, number), staging, number)
 
         return {"totals": self._publish_batches(self._totals, write)}
 
     def result(self) -> DataFrame:
-        changes = self.batches.read("totals", self._stamped(self._totals, 0).schema)
-        return latest_per_key(changes, self._keys, ["batch_no"]).drop("batch_no")
+        return self._log.merge(self._log.entries()).drop("batch_no")
 
-    @staticmethod
-    def _stamped(totals: DataFrame, number: int) -> DataFrame:
-        return totals.withColumn("batch_no", F.lit(number).cast("long"))
+
+def _stamped(totals: DataFrame, number: int) -> DataFrame:
+    return totals.withColumn("batch_no", F.lit(number).cast("long"))

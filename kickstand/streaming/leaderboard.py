@@ -14,7 +14,8 @@ from kickstand.rules import STANDARD, CleaningOptions
 from kickstand.schema import ORIGIN
 from kickstand.sources.folders import Folder
 from kickstand.sources.scratch import scratch_path
-from kickstand.sources.tables import no_rows
+from kickstand.sources.tables import read_folders
+from kickstand.streaming.change_log import ChangeLog
 from kickstand.streaming.inputs import watch
 from kickstand.streaming.job import StreamJob
 
@@ -25,13 +26,14 @@ RANKING_SCHEMA = (
     .add(ORIGIN, StringType())
     .add("count_station", LongType())
 )
+_COUNT_SCHEMA = StructType([field for field in RANKING_SCHEMA if field.name != "station_rank"])
 
 
 class DailyLeaderboard(StreamJob):
     """Keeps the `k` busiest start stations of every date, by each ride's latest record.
 
     The state holds that record per ride, so arrival order does not matter. Each batch stores the
-    `rides` that it touched, the `changes` that they make to the counts, and the new `ranking`, in
+    `rides` that it touched, the changes that they make to the `counts`, and the new `ranking`, in
     which only the dates with a change are ranked again.
     """
 
@@ -43,33 +45,38 @@ class DailyLeaderboard(StreamJob):
         # A record that fails cleaning still takes part, without a date, to withdraw its ride.
         ride_date = F.when(is_kept(options), date_of("started_at")).alias("ride_date")
         votes = with_clean_names(feed, options).select("ride_id", *ARRIVAL_ORDER, ride_date, ORIGIN)
-        self._latest = latest_records(votes)
+        self._latest = latest_records(votes, F.min(date_of("received_at")).alias("known_since"))
+        self._rides = ChangeLog(self.batches, "rides", self._latest.schema, latest_records)
+        self._counts = ChangeLog(self.batches, "counts", _COUNT_SCHEMA, _net_counts)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"ranking": self._publish_batches(self._latest, self._apply)}
 
     def result(self) -> DataFrame:
-        if not self.batches.numbers():
-            return no_rows(self.spark, RANKING_SCHEMA)
-        return self.spark.read.schema(RANKING_SCHEMA).parquet(f"{self.batches.latest().path}/ranking")
+        latest = [self.batches[number] / "ranking" for number in self.batches.numbers()[-1:]]
+        return read_folders(self.spark, latest, RANKING_SCHEMA)
 
     def _apply(self, touched: DataFrame, staging: Folder, number: int) -> None:
-        def store(part: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet((staging / part).path)
-            return self.spark.read.schema(rows.schema).parquet((staging / part).path)
-
-        current = store("rides", touched)
-        earlier = self.batches.read("rides", current.schema).join(current, "ride_id", "semi")
-        cast = current.withColumn("count_station", F.lit(1))
-        withdrawn = latest_records(earlier).withColumn("count_station", F.lit(-1))
-        changes = store("changes", _net_counts(cast.unionByName(withdrawn)))
+        current = self._rides.append(touched, staging, number)
+        added = current.withColumn("count_station", F.lit(1))
+        withdrawn = self._superseded_by(current).withColumn("count_station", F.lit(-1))
+        changes = self._counts.append(_net_counts(added.union(withdrawn)), staging, number)
 
         dates = changes.select("ride_date").distinct()
-        before = _net_counts(self.batches.read("changes", changes.schema))
-        counts = _net_counts(before.join(dates, "ride_date", "semi").unionByName(changes))
+        counts = _net_counts(self._counts.entries().join(dates, "ride_date", "semi").union(changes))
         order = [F.desc("count_station"), ORIGIN]
         reranked = top_per_group(counts, ["ride_date"], order, self._k, "station_rank")
-        store("ranking", self.result().join(dates, "ride_date", "anti").unionByName(reranked))
+        ranking = self.result().join(dates, "ride_date", "anti").unionByName(reranked)
+        ranking.write.parquet((staging / "ranking").path)
+
+    def _superseded_by(self, current: DataFrame) -> DataFrame:
+        """The records under which these rides were counted so far.
+
+        None can be older than its ride's first record, which lets the scan skip older files.
+        """
+        since = F.lit(current.agg(F.min("known_since")).first()[0]).cast("timestamp_ntz")
+        recent = self._rides.entries().where(F.col("received_at") >= since)
+        return latest_records(recent.join(current, "ride_id", "semi")).select(*current.columns)
 
 
 def _net_counts(changes: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ def stopped_before(name: str):
             if folder.path.endswith(f"/{name}"):
                 raise RuntimeError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish", publish_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

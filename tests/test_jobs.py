@@ -30,7 +30,7 @@ def test_exports_are_loaded_once_despite_repeats_and_a_stop(spark, odd_dir, tmp_
     assert files_under(target) == stored
 
     judged = sql_result(odd_dir, "judged_lines").drop_columns("field").to_pylist()
-    bad = sorted(tuple(line.values()) for line in judged if line["status"] not in ("good", "header"))
+    bad = sorted(tuple(row.values()) for row in judged if row["status"] not in ("good", "header"))
     assert values(loading.read_bad_lines(spark, target), "file_name", "line_no", "reason") == bad
 
 

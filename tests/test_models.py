@@ -55,9 +55,9 @@ def test_held_out_classes_and_row_order_change_no_probability(spark, odd_dir, tm
 
 
 def test_casual_commuters_are_the_likeliest_converts(spark):
-    rides = [ride(start="2023-01-03 08:00", start_station_name="Office")] * 40
-    rides += [ride(start="2023-01-03 08:00", start_station_name="Office", member_casual="casual")] * 8
-    rides += [ride(start="2023-01-07 14:00", start_station_name="Beach", member_casual="casual")] * 30
+    commute = ride(start="2023-01-03 08:00", start_station_name="Office")
+    outing = ride(start="2023-01-07 14:00", start_station_name="Beach", member_casual="casual")
+    rides = [commute] * 40 + [commute | {"member_casual": "casual"}] * 8 + [outing] * 30
     cleaned = clean(trips_frame(spark, *rides))
     ranked = rider_class.rank_likely_converts(cleaned, rider_class.RiderClassModel.train(cleaned))
     columns = ("target_rank", ORIGIN, "start_hour", "casual_rides", "member_like_rides")

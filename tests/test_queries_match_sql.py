@@ -1,16 +1,33 @@
 """Every query with an exact result gives what its plain SQL gives."""
 
+import re
+
 import pytest
 
 from kickstand.catalog import named_queries, queries_with_sql
 from tests.comparing import assert_same_table, sql_result
+from tests.planning import plan_of, recorded_writes
+
+
+def run_scalably(spark, data_dir, name):
+    """Run a query, and check that none of its steps pairs all rows or leaves the JVM."""
+    with recorded_writes() as steps:
+        result = named_queries()[name](spark, data_dir)
+    for step in (*steps, result):
+        assert not re.search("Cartesian|NestedLoop|Python|InPandas", plan_of(step, "simple"))
+    return result
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
 def test_on_awkward_rows(spark, odd_dir, name):
     expected = sql_result(odd_dir, name)
     assert expected.num_rows > 0
-    assert_same_table(named_queries()[name](spark, odd_dir), expected)
+    assert_same_table(run_scalably(spark, odd_dir, name), expected)
+
+
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - queries_with_sql()))
+def test_the_other_queries_cope_with_awkward_rows(spark, odd_dir, name):
+    assert run_scalably(spark, odd_dir, name).toArrow().num_rows > 0
 
 
 @pytest.mark.parametrize("name", named_queries())

@@ -32,7 +32,8 @@ STREAMS = [
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(spark):
+def small_scale(spark, monkeypatch):
+    monkeypatch.setattr("kickstand.streaming.change_log.SNAPSHOT_EVERY", 3)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -64,7 +65,9 @@ def forget_last_commits(target: str) -> None:
 
 
 @pytest.mark.parametrize("job_class, name, order", STREAMS)
-def test_batches_and_restarts_change_nothing(spark, odd_dir, landing, target, job_class, name, order):
+def test_batches_and_restarts_change_nothing(
+    spark, odd_dir, landing, target, job_class, name, order
+):
     def job():
         feed = watch_table(spark, str(landing), "trip_feed", files_per_batch=1)
         if job_class is not NewStationNames:
