@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.catalog import named_queries
 from kickstand.operators.cleaning import clean
-from kickstand.plans import audit, cleaning, dashboard, loading, maintenance, study
+from kickstand.plans import audit, cleaning, dashboard, loading, maintenance, repair, study
 from kickstand.rules import SWITCHES, CleaningOptions
 from kickstand.session import build_session
+from kickstand.sources.cleaned import register_views
 from kickstand.sources.exports import read_export_folder
 from kickstand.sources.extracts import current_extract
 from kickstand.sources.inputs import read_table, read_trips
@@ -25,10 +26,12 @@ _ARGUMENTS = {
     "trips": "the raw trip table",
     "exports": "a folder of CSV exports",
     "feed": "a Parquet file or folder of feed records",
+    "stations": "the station register, as a Parquet file or folder",
     "table": "a table that `clean --by-month` created",
     "target": "the folder to write to",
     "landing": "the folder in which new files appear",
     "data_dir": "a folder with trips.parquet and the other input tables",
+    "statement": "a Spark SQL query",
 }
 
 _FEED_STREAMS = {
@@ -66,10 +69,13 @@ def _parser() -> ArgumentParser:
     query = command(_query, cleans=False)
     query.add_argument("name", choices=named_queries(), metavar="name", help="as shown by `list`")
     query.add_argument("data_dir", help=_ARGUMENTS["data_dir"])
-    query.add_argument("--output", help="store all rows here, as a new Parquet table")
+    for report in (query, command(_sql, "statement", "data_dir", cleans=True)):
+        report.add_argument("--output", help="store all rows here, as a new Parquet table")
     command(_audit, "trips", cleans=True)
-    clean_command = command(_clean, "trips", "target", cleans=True)
-    clean_command.add_argument("--by-month", action="store_true", help="allow merge and rebuild")
+    command(_repair, "trips", "stations", "target", cleans=False)
+    layout = command(_clean, "trips", "target", cleans=True).add_mutually_exclusive_group()
+    layout.add_argument("--by-month", action="store_true", help="allow merge and rebuild")
+    layout.add_argument("--catalog-name", help="enter the table in the catalog under this name")
     command(_quarantine, "trips", "target", cleans=True)
     command(_load, "exports", "target", cleans=False)
     command(_study, "trips", "exports", "target", cleans=True)
@@ -100,6 +106,10 @@ def _feed(args: Namespace) -> DataFrame:
     return read_table(_session(), args.feed, "trip_feed")
 
 
+def _report(rows: DataFrame, args: Namespace) -> None:
+    (create_table(rows, args.output) if args.output else rows).show(truncate=40)
+
+
 def _list(args: Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -108,8 +118,13 @@ def _list(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a named query on a data folder, and show or store its rows."""
-    rows = named_queries()[args.name](_session(), args.data_dir)
-    (create_table(rows, args.output) if args.output else rows).show(truncate=40)
+    _report(named_queries()[args.name](_session(), args.data_dir), args)
+
+
+def _sql(args: Namespace) -> None:
+    """Run SQL on `cleaned_data` and the tables of a data folder, and show or store its rows."""
+    register_views(_session(), args.data_dir, _options(args))
+    _report(_session().sql(args.statement), args)
 
 
 def _audit(args: Namespace) -> None:
@@ -117,12 +132,19 @@ def _audit(args: Namespace) -> None:
     audit.audit(_trips(args), _options(args)).show(vertical=True)
 
 
+def _repair(args: Namespace) -> None:
+    """Fill gaps from the station register into a new raw table, and count the repairs."""
+    register = read_table(_session(), args.stations, "stations")
+    repaired = create_table(repair.repair(_trips(args), register), args.target)
+    repaired.groupBy("start_repair", "end_repair").count().show()
+
+
 def _clean(args: Namespace) -> None:
     """Clean a raw trip table into a new table."""
     if args.by_month:
         MonthlyTable(_session(), args.target).create(clean(_trips(args), _options(args)))
     else:
-        cleaning.store_cleaned(_trips(args), args.target, _options(args))
+        cleaning.store_cleaned(_trips(args), args.target, _options(args), args.catalog_name)
 
 
 def _quarantine(args: Namespace) -> None:

@@ -1,5 +1,7 @@
 """Points on the earth, taken as a sphere. A point is a pair of latitude and longitude columns."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ EARTH_RADIUS_KM = 6371.0
 Point = tuple[str, str]
 
 
+@cache
 def is_valid_point(point: Point) -> Column:
     """Whether both coordinates are in range, and not the (0, 0) of a failed fix. Never null."""
     lat, lng = map(F.col, point)

@@ -4,6 +4,7 @@ Rules are literal texts, so they are tested with `startswith` and `endswith`. Th
 cheaper than a regular expression, and a line feed at the end of a name gets no special meaning.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import groupby
@@ -81,8 +82,9 @@ def first_pass(column: str, options: CleaningOptions = STANDARD) -> Column:
 
 
 def cleaned_name(column: str, options: CleaningOptions = STANDARD) -> Column:
-    """The column after the name rules and the rack prefix pass. Null stays null."""
-    return strip_prefix(first_pass(column, options), options.rack_prefix)
+    """The column after both passes, as one expression for lists of names. Null stays null."""
+    # `strip_prefix` mentions its input three times, which would triple the generated code.
+    return F.regexp_replace(first_pass(column, options), rf"\A{re.escape(options.rack_prefix)}", "")
 
 
 def strip_until_stable(name: Column, options: CleaningOptions) -> Column:

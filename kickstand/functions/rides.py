@@ -74,9 +74,11 @@ def cleaning_tests(options: CleaningOptions = STANDARD) -> tuple[Column, Column,
     )
 
 
+@cache
 def is_regular(options: CleaningOptions = STANDARD) -> Column:
-    """Whether the raw ride passes all tests but the last. Having both names implies the first."""
+    """Whether the raw ride passes all tests but the last."""
     located, active, named, _ = cleaning_tests(options)
+    # A ride with both names is located. Not testing it again spares reading ids and coordinates.
     return located & active & named if options.keep_out_of_station else active & named
 
 

@@ -53,15 +53,20 @@ class DestinationModel:
 
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add `guess_1` to `guess_3`, from only the cleaned start name and start position."""
-        matched = compute_once(rides, **_places())
-        for circle in _MIN_RIDES:
-            known = self.favourites.where(F.col("circle") == circle).drop("circle")
-            matched = matched.join(known.toDF(circle, f"from_{circle}"), circle, "left")
+        *local_circles, widest = _MIN_RIDES
+        overall = self._favourites_of(widest).select("destinations").scalar()
+        matched = compute_once(rides, **_places()).withColumn(f"from_{widest}", overall)
+        for circle in local_circles:
+            known = self._favourites_of(circle).toDF(circle, f"from_{circle}")
+            matched = matched.join(known, circle, "left")
         candidates = (F.coalesce(f"from_{circle}", F.array()) for circle in _MIN_RIDES)
         matched = matched.withColumn("guesses", F.array_distinct(F.concat(*candidates)))
         guesses = (F.get("guesses", i).alias(f"guess_{i + 1}") for i in range(GUESSES))
         return matched.select(*rides.columns, *guesses)
 
+    def _favourites_of(self, circle: str) -> DataFrame:
+        return self.favourites.where(F.col("circle") == circle).drop("circle")
+
 
 def _places() -> dict[str, Column]:
     def square(per_degree: int) -> Column:

@@ -5,13 +5,14 @@ shuffle, and accepts a streaming DataFrame as well.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.conditions import exceeds, none_like
 from kickstand.functions.names import first_pass, strip_prefix
-from kickstand.functions.rides import is_located, ride_minutes
+from kickstand.functions.rides import is_located, is_regular, ride_minutes
 from kickstand.functions.times import month_label, weekday_label
 from kickstand.rules import OUT_OF_STATION, STANDARD, CleaningOptions
 from kickstand.schema import ENDS, MINUTES, NAME_COLUMNS, STATION_COLUMNS, RideEnd
@@ -57,33 +58,19 @@ def fill_placeholder(
 
 def with_clean_names(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
     """Add the filled names and ids (`_1`), and the names after each pass (`_2`, `_3`)."""
-    after_rules = {f"{name}_2": first_pass(f"{name}_1", options) for name in NAME_COLUMNS}
-    after_prefix = {
-        f"{name}_3": strip_prefix(F.col(f"{name}_2"), options.rack_prefix) for name in NAME_COLUMNS
-    }
+    after_rules, after_prefix = _name_passes(options)
     filled = fill_placeholder(trips, value=options.placeholder)
     return filled.withColumns(after_rules).withColumns(after_prefix)
 
 
 def with_time_fields(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
     """Add the weekday and month of the start, the hours of both ends, and the duration."""
-    return trips.withColumns(
-        {
-            "day_of_week": weekday_label("started_at"),
-            "month": month_label("started_at"),
-            "start_hour": F.hour("started_at"),
-            "end_hour": F.hour("ended_at"),
-            MINUTES: ride_minutes(options),
-        }
-    )
+    return trips.withColumns(_time_fields(options))
 
 
 def regular_rides(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
     """Apply every filter of the cleaning job except the one on duration."""
-    # A ride with both names is located. Not testing it again spares reading ids and coordinates.
-    located = require_endpoints(trips) if options.keep_out_of_station else trips
-    active = exclude_category(located, "rideable_type", options.excluded_bike_type)
-    return exclude_like(active, NAME_COLUMNS, options.service_patterns, options.keep_out_of_station)
+    return trips.where(is_regular(options))
 
 
 def clean(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
@@ -94,3 +81,23 @@ def clean(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
         .transform(with_time_fields, options)
         .transform(min_duration, options.minimum_minutes, options.inclusive_minimum)
     )
+
+
+@cache
+def _name_passes(options: CleaningOptions) -> tuple[dict[str, Column], dict[str, Column]]:
+    after_rules = {f"{name}_2": first_pass(f"{name}_1", options) for name in NAME_COLUMNS}
+    after_prefix = {
+        f"{name}_3": strip_prefix(F.col(f"{name}_2"), options.rack_prefix) for name in NAME_COLUMNS
+    }
+    return after_rules, after_prefix
+
+
+@cache
+def _time_fields(options: CleaningOptions) -> dict[str, Column]:
+    return {
+        "day_of_week": weekday_label("started_at"),
+        "month": month_label("started_at"),
+        "start_hour": F.hour("started_at"),
+        "end_hour": F.hour("ended_at"),
+        MINUTES: ride_minutes(options),
+    }

@@ -9,17 +9,22 @@ A remainder that many texts share, such as a common prefix, would pair them all.
 not joined but split again, by the same argument applied to the two segments that were left out.
 """
 
+from collections.abc import Callable
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.operators.reshape import stack
+from kickstand.operators.reshape import compute_once, stack
 from kickstand.sources.scratch import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = 4
 
+# Spark's `levenshtein` takes quadratic time even with a threshold, so it only screens short texts.
+_SHORT_TEXT = 64
+
 
 def close_pairs(texts: DataFrame, column: str, crowd: int = 100) -> DataFrame:
     """Every pair `text_a` < `text_b` of the distinct `texts` at an edit `distance` of 1 or 2.
@@ -37,11 +42,9 @@ def close_pairs(texts: DataFrame, column: str, crowd: int = 100) -> DataFrame:
             break
         entries = entries.join(crowded, "bucket", "semi")
 
-    pairs = candidates[0]
-    for more in candidates[1:]:
-        pairs = pairs.union(more)
-    distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
-    return pairs.withColumn("distance", distance).where(F.col("distance") > 0).distinct()
+    is_long = F.length("text_a") > _SHORT_TEXT
+    plausible = is_long | (F.levenshtein("text_a", "text_b", MAX_EDITS) > 0)
+    return _within_two_edits(reduce(DataFrame.union, candidates).where(plausible).distinct())
 
 
 def _first_entries(texts: DataFrame) -> DataFrame:
@@ -112,3 +115,39 @@ def _pair_up(entries: DataFrame) -> DataFrame:
     return met.select(
         F.least("text", "partner").alias("text_a"), F.greatest("text", "partner").alias("text_b")
     )
+
+
+def _within_two_edits(pairs: DataFrame) -> DataFrame:
+    """Keep the pairs at a `distance` of 1 or 2, in nearly linear time however long the texts are.
+
+    Without their common start and end, two texts differ in their first and in their last place.
+    That uses up both edits, so whatever lies between those places has to be equal.
+    """
+    a, b, shared = F.col("core_a"), F.col("core_b"), F.col("shared")
+
+    def trimmed(core: Column) -> Column:
+        cuts = ((front, back) for front in (0, 1) for back in (0, 1))
+        return F.array(*(F.substring(core, 1 + i, F.length(core) - i - j) for i, j in cuts))
+
+    cores = (
+        pairs.withColumns({"core_a": F.col("text_a"), "core_b": F.col("text_b")})
+        .withColumn("shared", _shared_length(a, b, F.left))
+        .withColumns({"core_a": F.substr(a, shared + 1), "core_b": F.substr(b, shared + 1)})
+        .withColumn("shared", _shared_length(a, b, F.right))
+        .withColumn("core_a", F.left(a, F.length(a) - shared))
+        .withColumn("core_b", F.left(b, F.length(b) - shared))
+    )
+    one_edit = F.greatest(F.length(a), F.length(b)) == 1
+    distance = F.when(one_edit, 1).when(F.arrays_overlap(trimmed(a), trimmed(b)), 2)
+    return compute_once(cores, distance=distance).select(*pairs.columns, "distance").dropna()
+
+
+def _shared_length(a: Column, b: Column, end: Callable[[Column, Column], Column]) -> Column:
+    """The number of characters that two texts share at one `end`, by binary search."""
+    limit = F.least(F.length(a), F.length(b))
+
+    def widen(known: Column, power: Column) -> Column:
+        wider = F.least(known + F.pow(2, power).cast("int"), limit)
+        return F.when(end(a, wider) == end(b, wider), wider).otherwise(known)
+
+    return F.aggregate(F.sequence(F.ceil(F.log2(limit + 1)), F.lit(0)), F.lit(0), widen)

@@ -18,15 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain needs only logarithmically many levels.
     See Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
     """
+    mover, leaves = F.col("src").alias("mover"), F.col("mover") != F.col("host")
 
-    def choose_moves(links: DataFrame, level: int) -> DataFrame:
+    def choose_moves(links: DataFrame, seed: Column) -> DataFrame:
         def rank(node: str) -> Column:
-            return F.struct(F.xxhash64(F.lit(level), node).alias("lot"), F.col(node).alias("node"))
+            return F.struct(F.xxhash64(seed, node).alias("lot"), F.col(node).alias("node"))
+
+        highest = F.max(F.greatest(rank("src"), rank("dst")))["node"].alias("host")
 
         def climb(reach: DataFrame) -> DataFrame:
-            highest = F.max(F.greatest(rank("src"), rank("dst")))["node"]
-            moves = reach.groupBy(F.col("src").alias("mover")).agg(highest.alias("host"))
-            return moves.where(F.col("mover") != F.col("host"))
+            return reach.groupBy(mover).agg(highest).where(leaves)
 
         return climb(_rename(links, "dst", climb(links)))
 
@@ -42,17 +43,17 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     """
     links = _both_ways(edges)
     total_degree = links.agg(F.sum("weight")).first()[0] or 1
+    gain = F.col("weight") - F.col("src_degree") * F.col("dst_degree") / total_degree
 
-    def choose_moves(links: DataFrame, level: int) -> DataFrame:
+    def choose_moves(links: DataFrame, seed: Column) -> DataFrame:
         def standing(node: str) -> Column:
             size_class = F.floor(F.log2(f"{node}_degree")).alias("size_class")
-            lot = F.xxhash64(F.lit(level), node).alias("lot")
+            lot = F.xxhash64(seed, node).alias("lot")
             return F.struct(size_class, lot, F.col(node).alias("node"))
 
         degrees = links.groupBy("src").agg(F.sum("weight").cast("double"))
-        gain = F.col("weight") - F.col("src_degree") * F.col("dst_degree") / total_degree
         # Both ends of a link rank it alike, so the best link of all is a mutual choice.
-        tie_break = F.xxhash64(F.lit(level), F.least("src", "dst"), F.greatest("src", "dst"))
+        tie_break = F.xxhash64(seed, F.least("src", "dst"), F.greatest("src", "dst"))
         wishes = (
             links.where(F.col("src") != F.col("dst"))
             .join(degrees.toDF("dst", "dst_degree"), "dst")
@@ -80,11 +81,14 @@ def _merge_parallel(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
-def _contract(links: DataFrame, choose_moves: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+def _contract(
+    links: DataFrame, choose_moves: Callable[[DataFrame, Column], DataFrame]
+) -> DataFrame:
     """Rename each `mover` to its `host` until nothing moves, and trace where the nodes ended up."""
     groups = links.select(F.col("src").alias("node")).distinct().withColumn("group", F.col("node"))
     for level in count():
-        moves = materialize(choose_moves(links, level))
+        # Unlike a number, a text is not compiled into the generated code, so all levels share it.
+        moves = materialize(choose_moves(links, F.lit(str(level))))
         if moves.isEmpty():
             break
         links = _merge_parallel(_rename(_rename(links, "src", moves), "dst", moves))

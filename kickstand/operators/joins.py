@@ -9,7 +9,7 @@ from kickstand.functions.geo import cartesian_km, great_circle_km, is_valid_poin
 from kickstand.sources.scratch import materialize
 
 _POINT = ("lat", "lng")
-_CUBE = ("_x", "_y", "_z")
+_AXES = ("_x", "_y", "_z")
 
 
 def join_null_safe(
@@ -21,33 +21,42 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def join_nearest(points: DataFrame, sites: DataFrame, site_id: str, radius_m: float) -> DataFrame:
-    """Add the id of the nearest site and `distance_m`; both are null if none is within reach.
-
-    Both tables have `lat` and `lng`, which must be valid in `points`. Ties go to the smaller id.
+class SiteIndex:
+    """Finds the nearest of some `sites`, which have `lat` and `lng`, within `radius_m` of a point.
 
     Space is cut into cubes, and each cube lists the distinct site positions that reach into it.
     A point looks up its own cube and chooses from that list, so points are neither multiplied
     nor grouped. Unlike a grid of degrees, cubes also work at the poles and the date line.
     """
-    edge_km = radius_m / 1000
-    positions = sites.where(is_valid_point(_POINT)).groupBy(*_POINT).agg(F.min(site_id).alias("id"))
-    for axis, own in zip(_CUBE, _cube(edge_km)):
-        positions = positions.withColumn(axis, F.explode(F.sequence(own - 1, own + 1)))
-    cubes = positions.groupBy(*_CUBE).agg(F.collect_list(F.struct("id", *_POINT)).alias("_sites"))
-
-    def measure(site: Column) -> Column:
-        metres = 1000 * great_circle_km(F.col("lat"), F.col("lng"), site["lat"], site["lng"])
-        return F.struct(metres.alias("distance_m"), site["id"].alias(site_id))
-
-    in_reach = F.filter(F.transform("_sites", measure), lambda site: site["distance_m"] <= radius_m)
-    return (
-        points.withColumns(dict(zip(_CUBE, _cube(edge_km))))
-        .join(materialize(cubes), list(_CUBE), "left")
-        .withColumn("_nearest", F.array_min(in_reach))
-        .select(*points.columns, f"_nearest.{site_id}", "_nearest.distance_m")
-    )
-
-
-def _cube(edge_km: float) -> list[Column]:
-    return [F.floor(coordinate / edge_km) for coordinate in cartesian_km(_POINT)]
+
+    def __init__(self, sites: DataFrame, site_id: str, radius_m: float) -> None:
+        self._site_id = site_id
+        self._radius_m = radius_m
+        places = (F.floor(km / (radius_m / 1000)) for km in cartesian_km(_POINT))
+        self._cube = dict(zip(_AXES, places))
+
+        placed = sites.where(is_valid_point(_POINT))
+        positions = placed.groupBy(*_POINT).agg(F.min(site_id).alias("id"))
+        for axis, own in self._cube.items():
+            positions = positions.withColumn(axis, F.explode(F.sequence(own - 1, own + 1)))
+        listed = F.collect_list(F.struct("id", *_POINT)).alias("_sites")
+        self._cubes = materialize(positions.groupBy(*_AXES).agg(listed))
+
+    def with_nearest(self, points: DataFrame) -> DataFrame:
+        """Add the id of the nearest site and `distance_m`; both are null if none is within reach.
+
+        A point's `lat` and `lng` must be valid or null. Ties go to the smaller id.
+        """
+
+        def measure(site: Column) -> Column:
+            metres = 1000 * great_circle_km(F.col("lat"), F.col("lng"), site["lat"], site["lng"])
+            return F.struct(metres.alias("distance_m"), site["id"].alias(self._site_id))
+
+        measured = F.transform("_sites", measure)
+        in_reach = F.filter(measured, lambda site: site["distance_m"] <= self._radius_m)
+        return (
+            points.withColumns(self._cube)
+            .join(self._cubes, list(_AXES), "left")
+            .withColumn("_nearest", F.array_min(in_reach))
+            .select(*points.columns, f"_nearest.{self._site_id}", "_nearest.distance_m")
+        )

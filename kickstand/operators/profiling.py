@@ -6,22 +6,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.conditions import all_of
+from kickstand.sources.scratch import materialize
 
+MAY_REPEAT = "_may_repeat"
 
-def duplicate_rows(rows: DataFrame, columns: Sequence[str], order_by: str) -> DataFrame:
-    """The combinations of `columns` that occur more than once, with their `count`."""
-    repeated = rows.groupBy(*columns).count().where(F.col("count") > 1)
-    return repeated.orderBy(F.asc_nulls_last(order_by))
+# The number of 64-bit hashes up to which they are broadcast.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
-def fingerprint(columns: Sequence[str]) -> list[Column]:
-    """Two 64-bit hashes that stand for a row's values when only equality matters.
+def flag_possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `MAY_REPEAT`, which is false only for rows that share their `columns` with no other.
 
-    Among a trillion rows, the odds that any two different ones share both are about 1 in 10**15.
+    Only a hash per row is shuffled, and the few hashes that recur are broadcast. If there are too
+    many for that, every row is flagged: grouping them all then costs less than a join would.
     """
-    # The hash skips nulls, so where they are has to be hashed as well.
-    gaps = sum(F.isnull(name).cast("long") * 2**place for place, name in enumerate(columns))
-    return [F.xxhash64(F.lit(seed), gaps, *columns).alias(f"_hash_{seed}") for seed in (1, 2)]
+    digest = F.xxhash64(*columns)
+    hashes = rows.groupBy(digest.alias("_digest")).count()
+    recurring = materialize(hashes.where(F.col("count") > 1).select("_digest"))
+    if recurring.count() > MAX_BROADCAST_HASHES:
+        return rows.withColumn(MAY_REPEAT, F.lit(True))
+    looked_up = rows.join(F.broadcast(recurring), digest == F.col("_digest"), "left")
+    return looked_up.withColumn(MAY_REPEAT, F.isnotnull("_digest")).drop("_digest")
+
+
+def duplicate_rows(rows: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
+    """The combinations of `columns` that occur more than once, with their `count`.
+
+    `id_column` is one of them that is nearly unique. It narrows the search and orders the result.
+    """
+    suspects = flag_possible_repeats(rows, [id_column]).where(MAY_REPEAT)
+    repeated = suspects.groupBy(*columns).count().where(F.col("count") > 1)
+    # A sort reads its input twice. Behind a shuffle, that is the few repeats and not all groups.
+    return repeated.hint("rebalance").orderBy(F.asc_nulls_last(id_column))
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,8 +16,8 @@ from kickstand.sources.scratch import materialize
 MEDIAN = Fraction(1, 2)
 
 # Buckets per unit of log(1 + |value|) in the two narrowing steps of `continuous_quantile`.
-_COARSE_BUCKETS = 2**12
-_FINE_BUCKETS = 2**30
+_COARSE_RESOLUTION = 2**12
+_FINE_RESOLUTION = 2**30
 
 
 def histogram(
@@ -26,10 +26,10 @@ def histogram(
     """One row per group and distinct `value`, ready to be aggregated with `quantile`.
 
     It has the value's `frequency`, the `cumulative` frequency through it, the `group_size` and
-    any further aggregate `measures`. A group's distinct values meet in one task, so their number
-    must be bounded: there are, for one, only 144,000 ride durations within a day.
+    any further aggregate `measures`. Null has no frequency. A group's distinct values meet in one
+    task, so their number must be bounded: a day, for one, has only 144,000 ride durations.
     """
-    frequency = F.sum(weight) if weight else F.count("*")
+    frequency = F.sum(weight) if weight else F.count(value)
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
@@ -54,16 +54,16 @@ def continuous_quantile(
     keys: Sequence[str],
     value: str,
     fraction: Fraction = MEDIAN,
-    weight: str | None = None,
+    resolution: int = _COARSE_RESOLUTION,
 ) -> DataFrame:
     """The quantile of a finite, non-null double for each group, as `keys` and `value`.
 
     Nearly every row may have a value of its own, so the search narrows down instead of sorting:
     it counts rows in coarse buckets and keeps the one that holds the wanted position, does the
-    same with fine buckets, and only then looks at single values. Nothing but counts is shuffled,
-    and the resolution of a step, not the size of a group, bounds how many of them meet in a task.
+    same with fine buckets, and only then looks at single values. The resolution of a step, not
+    the size of a group, bounds how many counts meet in a task. The first step's `resolution` has
+    no effect on the result, and works best if it spreads a group over many buckets.
     """
-    rows = rows.select(*keys, value, (F.col(weight) if weight else F.lit(1)).alias("_weight"))
 
     def bucketed(values: DataFrame, per_unit: int) -> DataFrame:
         magnitude = F.signum(value) * F.log1p(F.abs(value))
@@ -75,28 +75,30 @@ def continuous_quantile(
         return counts.where(holds).select(*keys, column, inside.alias("_position"))
 
     def narrow(values: DataFrame, column: str) -> DataFrame:
-        counts = histogram(values, [*keys, "_position"], column, weight="_weight")
+        counts = histogram(values, [*keys, "_position"], column, weight="_rows")
         return holder(counts, F.col("_position"), column)
 
-    coarse = bucketed(rows, _COARSE_BUCKETS)
-    counts = histogram(coarse, keys, "_bucket", weight="_weight")
-    wanted = materialize(holder(counts, _position(fraction), "_bucket"))
+    coarse = bucketed(rows.select(*keys, value), resolution)
+    wanted = materialize(holder(histogram(coarse, keys, "_bucket"), _position(fraction), "_bucket"))
     candidates = materialize(
         join_null_safe(coarse, wanted, [*keys, "_bucket"])
         .groupBy(*keys, "_position", value)
-        .agg(F.sum("_weight").alias("_weight"))
+        .agg(F.count("*").alias("_rows"))
     )
-    fine = bucketed(candidates, _FINE_BUCKETS)
+    fine = bucketed(candidates, _FINE_RESOLUTION)
     finalists = join_null_safe(fine.drop("_position"), narrow(fine, "_bucket"), [*keys, "_bucket"])
     return narrow(finalists, value).drop("_position")
 
 
 def continuous_medians(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    resolution: int = _COARSE_RESOLUTION,
 ) -> DataFrame:
     """`median_<column>` per group for several columns, all found in the same passes."""
-    values = rows.unpivot([*keys, weight] if weight else [*keys], [*columns], "_column", "_value")
-    medians = continuous_quantile(values, [*keys, "_column"], "_value", weight=weight)
+    values = rows.unpivot([*keys], [*columns], "_column", "_value")
+    medians = continuous_quantile(values, [*keys, "_column"], "_value", resolution=resolution)
 
     def median_of(column: str) -> Column:
         return F.max(F.when(F.col("_column") == column, F.col("_value"))).alias(f"median_{column}")

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.functions.times import date_of
+from kickstand.functions.times import date_of, time_slot
 
 
 def label_runs(slots: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
@@ -25,13 +25,16 @@ def label_runs(slots: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFra
     return marked.withColumn("run", F.count_if("run").over(timeline))
 
 
-def daily_peaks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def daily_peaks(events: DataFrame, keys: Sequence[str], stretch: timedelta) -> DataFrame:
     """Follow a level that rises by one with each start and falls by one with each end.
 
     `events` has `side` and `event_time`; events at the same instant take effect together. The
     result has a row per key and `event_date`, with its `starts` and `ends`, the highest `rise`
     over the level that the date inherited, and the first instant `peak_at` with that rise. The
     level is read at midnight and after every event.
+
+    A task puts the instants of one key and one `stretch` of time in order. Its length has no
+    effect on the result.
     """
     day = [*keys, "event_date"]
     is_start = F.col("side") == "start"
@@ -42,12 +45,12 @@ def daily_peaks(events: DataFrame, keys: Sequence[str]) -> DataFrame:
             {
                 "rise": F.col("starts") - F.col("ends"),
                 "event_date": date_of("peak_at"),
-                "_hour": F.hour("peak_at"),
+                "_stretch": time_slot("peak_at", stretch),
                 "_first_event": F.col("peak_at"),
             }
         )
     )
-    days = _join_stretches(_join_stretches(instants, [*day, "_hour"]), day)
+    days = _join_stretches(_join_stretches(instants, [*day, "_stretch"]), day)
     midnight = F.col("event_date").cast("timestamp_ntz")
     peaks_at_midnight = (F.col("_first_event") > midnight) & (F.col("rise") <= 0)
     return days.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.functions.aggregates import total, total_if
+from kickstand.functions.aggregates import total
 from kickstand.functions.rides import audit_findings
 from kickstand.operators import profiling
 from kickstand.rules import STANDARD, CleaningOptions
@@ -14,18 +14,20 @@ from kickstand.sources.inputs import load
 def audit(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
     """One row with all audit counters.
 
-    Repeats are found by grouping on a fingerprint, a fraction of a row's size. The other counters
-    are read off the same groups, so the table is scanned once.
+    Rides whose id may repeat are grouped by all their columns, and the others into one group that
+    each task adds up by itself. So one scan of the whole rows gives every counter.
     """
     findings = dict(audit_findings(options))
+    counters = (F.count_if(found).alias(name) for name, found in findings.items())
+    version = F.when(F.col(profiling.MAY_REPEAT), F.struct(*TRIP_COLUMNS)).alias("version")
     return (
-        trips.withColumns(findings)
-        .groupBy(*profiling.fingerprint(TRIP_COLUMNS), *findings)
-        .count()
+        profiling.flag_possible_repeats(trips, ["ride_id"])
+        .groupBy(version)
+        .agg(F.count("*").alias("rows"), *counters)
         .agg(
-            total("count").alias("total_rows"),
-            F.count_if(F.col("count") > 1).alias("duplicate_groups"),
-            *(total_if(F.col(name), "count").alias(name) for name in findings),
+            total("rows").alias("total_rows"),
+            F.count_if(F.isnotnull("version") & (F.col("rows") > 1)).alias("duplicate_groups"),
+            *(total(name).alias(name) for name in findings),
         )
     )
 

@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.aggregates import total, total_if, total_minutes
 from kickstand.functions.names import cleaned_name
-from kickstand.functions.rides import cleaning_tests, is_kept, rejection_reason, ride_minutes
+from kickstand.functions.rides import (
+    cleaning_tests,
+    is_casual,
+    is_kept,
+    rejection_reason,
+    ride_minutes,
+)
 from kickstand.operators.cleaning import ADDED_COLUMNS, clean
+from kickstand.operators.quantiles import histogram, quantile
 from kickstand.operators.reshape import constant_rows, stack
 from kickstand.rules import AS_INTENDED, STANDARD, SWITCHES, CleaningOptions
-from kickstand.schema import START, SchemaError
+from kickstand.schema import CLEANED_TABLE, END, START, SchemaError
 from kickstand.sources.folders import Folder
 from kickstand.sources.inputs import load, read_trips, table_path
 from kickstand.sources.scratch import scratch_path
-from kickstand.sources.tables import create_table
-
-CLEANED_TABLE = "cleaned_data"
+from kickstand.sources.tables import create_catalog_table, create_table
 
 VARIANTS = {
     "default": STANDARD,
@@ -32,14 +37,22 @@ class ReconciliationError(RuntimeError):
     """The kept and the rejected rides do not add up to the input."""
 
 
-def store_cleaned(trips: DataFrame, target: str, options: CleaningOptions = STANDARD) -> DataFrame:
+def store_cleaned(
+    trips: DataFrame,
+    target: str,
+    options: CleaningOptions = STANDARD,
+    catalog_name: str | None = None,
+) -> DataFrame:
     """Clean `trips` into a new table at `target`, all or nothing, and return its rows.
 
-    Extra input columns pass through. If `target` exists, the job fails and changes nothing.
+    Extra input columns pass through. With a `catalog_name`, the table is entered in the session's
+    catalog. If the table exists, the job fails and changes nothing.
     """
     taken = [name for name in trips.columns if name.lower() in ADDED_COLUMNS]
     if taken:
         raise SchemaError(f"cleaning would overwrite the input columns {', '.join(taken)}")
+    if catalog_name:
+        return create_catalog_table(clean(trips, options), catalog_name, target)
     return create_table(clean(trips, options), target)
 
 
@@ -68,6 +81,29 @@ def count_survivors(trips: DataFrame, options: CleaningOptions = STANDARD) -> Da
     return funnel.withColumn("kept_share", F.col("cleaned_rows") / F.col("raw_rows"))
 
 
+def profile_verdicts(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
+    """Per reason for dropping a ride, and for "kept": who makes such rides and how they look.
+
+    `median_minutes` is in whole minutes with the dates included, and ignores rides without times.
+    """
+    verdict = F.coalesce(rejection_reason(options), F.lit("kept"))
+    minutes = (F.col(END.time) - F.col(START.time)).cast("interval minute").cast("long")
+    durations = histogram(
+        trips.withColumns({"verdict": verdict, "minutes": minutes}),
+        ["verdict"],
+        "minutes",
+        F.count("*").alias("rides"),
+        F.count_if(is_casual()).alias("casual"),
+        F.count_if(F.col(START.id) == F.col(END.id)).alias("same_station"),
+    )
+    return durations.groupBy("verdict").agg(
+        F.sum("rides").alias("rides"),
+        (F.sum("casual") / F.sum("rides")).alias("casual_share"),
+        (F.sum("same_station") / F.sum("rides")).alias("same_station_share"),
+        quantile("minutes").alias("median_minutes"),
+    )
+
+
 def compare_variants(
     trips: DataFrame, variants: dict[str, CleaningOptions], baseline: str
 ) -> DataFrame:
@@ -76,25 +112,30 @@ def compare_variants(
     One scan groups the rides by raw start name and by the verdict of every variant. Only those
     groups, not the rides, are then repeated per variant.
     """
-    keeps = {name: F.col(f"keeps_{number}") for number, name in enumerate(variants)}
+    namings = list(dict.fromkeys(map(_naming, variants.values())))
+    stations = {
+        f"station_{number}": F.coalesce(cleaned_name(START.name, naming), F.lit(naming.placeholder))
+        for number, naming in enumerate(namings)
+    }
     verdicts, minutes, outcomes = [], [], []
     for number, (name, options) in enumerate(variants.items()):
+        keeps = F.col(f"keeps_{number}")
         verdicts.append(is_kept(options).alias(f"keeps_{number}"))
         minutes.append(F.sum(ride_minutes(options)).alias(f"minutes_{number}"))
-        station = F.coalesce(cleaned_name(START.name, options), F.lit(options.placeholder))
         outcomes.append(
             {
                 "variant": F.lit(name),
-                "kept": keeps[name],
-                "station": F.when(keeps[name], station),
-                "minutes": F.when(keeps[name], F.col(f"minutes_{number}")),
+                "kept": keeps,
+                "station": F.when(keeps, F.col(f"station_{namings.index(_naming(options))}")),
+                "minutes": F.when(keeps, F.col(f"minutes_{number}")),
             }
         )
-    kept, usual = F.col("kept"), F.col("usual")
+    kept, usual = F.col("kept"), F.col(f"keeps_{list(variants).index(baseline)}")
     per_station = (
         trips.groupBy(START.name, *verdicts)
         .agg(F.count("*").alias("rows"), *minutes)
-        .select("rows", keeps[baseline].alias("usual"), stack(*outcomes))
+        .withColumns(stations)
+        .select("rows", usual, stack(*outcomes))
         .groupBy("variant", "station")
         .agg(
             total_if(kept, "rows").alias("rides"),
@@ -115,6 +156,11 @@ def compare_variants(
     )
 
 
+def _naming(options: CleaningOptions) -> CleaningOptions:
+    """The options without the switches that leave names alone, so that variants can share names."""
+    return replace(options, **{switch: False for switch in SWITCHES if switch != "longest_match"})
+
+
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop unusable rides, tidy station names, add calendar fields, and store the result."""
     trips = read_trips(spark, table_path(data_dir, "trips"))
@@ -137,6 +183,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_survivors(load(spark, data_dir, "trips"))
 
 
+def dropped_ride_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what kind of rides each cleaning rule removes, next to those that are kept."""
+    return profile_verdicts(load(spark, data_dir, "trips"))
+
+
 def cleaning_option_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each cleaning switch would change, alone and all together."""
     return compare_variants(load(spark, data_dir, "trips"), VARIANTS, baseline="default")

@@ -1,15 +1,18 @@
-"""How many bikes are needed, where they pile up, and where stations are lacking."""
+"""How many bikes are needed, where they pile up, and where stations are closed or lacking."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.geo import grid_cell, is_valid_point
 from kickstand.functions.rides import is_casual, is_out_of_station
+from kickstand.functions.times import date_of
 from kickstand.operators.graph import connected_components
 from kickstand.operators.reshape import ride_ends
 from kickstand.operators.timelines import daily_peaks
 from kickstand.rules import AS_INTENDED
-from kickstand.schema import END
+from kickstand.schema import END, START
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load
 from kickstand.sources.scratch import materialize
@@ -21,7 +24,7 @@ _CELL_STEPS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
 def balance_stations(cleaned: DataFrame) -> DataFrame:
     """Per station and date: departures, arrivals, and the midnight stock that never runs out."""
     events = ride_ends(cleaned, "station_name", "side", "event_time")
-    return daily_peaks(events, ["station_name"]).select(
+    return daily_peaks(events, ["station_name"], timedelta(hours=1)).select(
         "station_name",
         "event_date",
         F.col("starts").alias("departures"),
@@ -33,7 +36,7 @@ def balance_stations(cleaned: DataFrame) -> DataFrame:
 
 def find_daily_peaks(rides: DataFrame) -> DataFrame:
     """Per date with starts, the most rides under way at once. Rides must end after they start."""
-    days = daily_peaks(ride_ends(rides, "side", "event_time"), [])
+    days = daily_peaks(ride_ends(rides, "side", "event_time"), [], timedelta(minutes=1))
     net = F.col("starts") - F.col("ends")
     # This window has no partitions, but sees only one row per calendar date.
     inherited = F.sum(net).over(Window.orderBy("event_date")) - net
@@ -46,6 +49,36 @@ def find_daily_peaks(rides: DataFrame) -> DataFrame:
     return peaks.where(F.col("started_rides") > 0)
 
 
+def find_outages(trips: DataFrame, chance: float = 1e-4) -> DataFrame:
+    """The runs of days without a departure from a station id that luck hardly explains.
+
+    `expected_rides` is the station's usual share of all rides from stations on those days, so bad
+    weather or a gap in the data is no outage. A run is reported if a Poisson count with that mean
+    is zero with less than `chance`.
+    """
+    daily = materialize(
+        trips.dropna(subset=[START.id, START.time])
+        .groupBy(F.col(START.id).alias("station_id"), date_of(START.time).alias("day"))
+        .count()
+    )
+    # This window has no partitions, but sees only one row per calendar date.
+    through = F.sum(F.sum("count")).over(Window.orderBy("day"))
+    before = through - F.sum("count")
+    town = daily.groupBy("day").agg(before.alias("town_before"), through.alias("town_through"))
+
+    calendar = Window.partitionBy("station_id").orderBy("day")
+    in_use = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    town_rides = F.max("town_through").over(in_use) - F.min("town_before").over(in_use)
+    missed = F.lead("town_before").over(calendar) - F.col("town_through")
+    silences = daily.join(town, "day").select(
+        "station_id",
+        F.date_add("day", 1).alias("first_date"),
+        F.date_sub(F.lead("day").over(calendar), 1).alias("last_date"),
+        (F.sum("count").over(in_use) / town_rides * missed).alias("expected_rides"),
+    )
+    return silences.where(F.exp(-F.col("expected_rides")) < chance)
+
+
 def map_loose_parking(trips: DataFrame, cells_per_degree: int = 256) -> DataFrame:
     """The grid cells in which rides end outside any station, with the share of such rides."""
     loose = is_out_of_station(END)
@@ -110,6 +143,11 @@ def peak_concurrent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_daily_peaks(load_cleaned(spark, data_dir, AS_INTENDED))
 
 
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a station was probably closed, and so is ranked too low."""
+    return find_outages(load(spark, data_dir, "trips"))
+
+
 def out_of_station_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map where bikes are left outside stations, which standard cleaning hides."""
     return map_loose_parking(load(spark, data_dir, "trips"))

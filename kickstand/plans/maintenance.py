@@ -9,10 +9,9 @@ from kickstand.functions.aggregates import total, total_minutes
 from kickstand.functions.conditions import any_null
 from kickstand.functions.times import year_month
 from kickstand.operators.cleaning import clean
-from kickstand.plans.cleaning import CLEANED_TABLE
 from kickstand.plans.versions import latest_records
 from kickstand.rules import AS_INTENDED, STANDARD, CleaningOptions
-from kickstand.schema import NAME_COLUMNS, ORIGIN
+from kickstand.schema import CLEANED_TABLE, NAME_COLUMNS, ORIGIN
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load
 from kickstand.sources.scratch import materialize, scratch_path
@@ -30,14 +29,16 @@ def merge_feed(table: MonthlyTable, feed: DataFrame, options: CleaningOptions =
     version = table.version()
     stored = table.read(version)
     latest = materialize(latest_records(feed))
-    ids = latest.select("ride_id")
     incoming = clean(latest, options).drop("received_at")
 
-    losing = stored.join(ids, "ride_id", "semi").select(table.MONTH)
-    gaining = incoming.select(year_month("started_at"))
-    months = [month for (month,) in losing.union(gaining).distinct().collect()]
-    merged = stored.join(ids, "ride_id", "anti").unionByName(incoming, allowMissingColumns=True)
-    table.replace(months, merged, version)
+    # Most records are new rides. A pass over the ids finds the few that are stored already, so
+    # that the whole rows are joined to those alone.
+    stored_ids = stored.select("ride_id", table.MONTH)
+    outdated = materialize(stored_ids.join(latest, "ride_id", "semi").distinct())
+    touched = outdated.select(table.MONTH).union(incoming.select(year_month("started_at")))
+    months = [month for (month,) in touched.distinct().collect()]
+    staying = stored.where(F.col(table.MONTH).isin(months)).join(outdated, "ride_id", "anti")
+    table.replace(months, staying.unionByName(incoming, allowMissingColumns=True), version)
 
 
 def reclean_months(

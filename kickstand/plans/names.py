@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.functions.aggregates import total, total_if
+from kickstand.functions.aggregates import most_frequent, total, total_if
 from kickstand.functions.names import affix_of, matches, stem_of, strip_until_stable
 from kickstand.operators.edit_distance import close_pairs
 from kickstand.operators.reshape import constant_rows, name_uses, stack
@@ -100,6 +100,49 @@ def find_typos(names: DataFrame) -> DataFrame:
     return pairs.select("name_a", "name_b", "distance", "uses_a", "uses_b")
 
 
+def choose_spellings(names: DataFrame, dominance: int = 5, min_length: int = 8) -> DataFrame:
+    """Add the `usual_name` of which each of `names` is a misspelling, or else the name itself.
+
+    Names that differ only in case or spacing share their commonest spelling. Beyond that, a name
+    of at least `min_length` characters yields to the closest one within two edits that has
+    `dominance` times its uses and yields to none. Different digits mean different stations.
+    """
+    folded = F.lower(F.trim(F.regexp_replace("station_name", r"(?U)\s+", " ")))
+    names = materialize(names.withColumn("folded", folded))
+    forms = materialize(
+        names.groupBy("folded").agg(
+            F.sum("uses").alias("uses"), most_frequent("station_name", "uses").alias("spelling")
+        )
+    )
+
+    def digits(name: str) -> Column:
+        return F.regexp_replace(name, r"\D+", "")
+
+    def claim(rare: str, common: str) -> dict[str, Column]:
+        return {
+            "folded": F.col(f"name_{rare}"),
+            "usual": F.col(f"name_{common}"),
+            "ratio": F.col(f"uses_{common}") / F.col(f"uses_{rare}"),
+        }
+
+    claims = materialize(
+        find_typos(forms.select(F.col("folded").alias("station_name"), "uses"))
+        .select("distance", stack(claim("a", "b"), claim("b", "a")))
+        .where((F.col("ratio") >= dominance) & (F.length("folded") >= min_length))
+    ).where(digits("folded") == digits("usual"))
+    corrections = (
+        claims.join(claims.select(F.col("folded").alias("usual")), "usual", "anti")
+        .groupBy("folded")
+        .agg(F.min(F.struct("distance", -F.col("ratio"), "usual"))["usual"].alias("usual"))
+    )
+    return (
+        names.join(corrections, "folded", "left")
+        .withColumn("folded", F.coalesce("usual", "folded"))
+        .join(forms.drop("uses"), "folded")
+        .select("station_name", "uses", F.col("spelling").alias("usual_name"))
+    )
+
+
 def stabilise(names: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
     """Add the `stable_name` that repeated cleaning arrives at, and the `rounds` that it takes."""
     outcome = strip_until_stable(F.col("station_name"), replace(options, longest_match=True))
@@ -148,3 +191,8 @@ def apply_custom_name_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cleaned names that a typo separates, and that so split a station's count."""
     return find_typos(name_uses(load_cleaned(spark, data_dir), ROUTE))
+
+
+def merge_misspelt_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every cleaned name to its usual spelling, so that a station's counts can be reunited."""
+    return choose_spellings(name_uses(load_cleaned(spark, data_dir), ROUTE))

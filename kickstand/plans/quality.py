@@ -1,5 +1,6 @@
 """Watching data quality: bad days, drift of the feed, and doubtful rides that cleaning keeps."""
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from kickstand.operators.profiling import value_counts
 from kickstand.operators.quantiles import histogram, quantile
 from kickstand.operators.ranking import top_per_group
 from kickstand.operators.reshape import compute_once, constant_rows, spread_over_days
-from kickstand.schema import ENDS, MINUTES, NAME_COLUMNS, ROUTE, TIME_COLUMNS
+from kickstand.schema import ENDS, MINUTES, MINUTES_TYPE, NAME_COLUMNS, ROUTE, TIME_COLUMNS
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load
 from kickstand.sources.scratch import materialize
@@ -92,7 +93,8 @@ def measure_drift(
 def find_slow_rides(cleaned: DataFrame, min_rides: int = 10) -> DataFrame:
     """The rides beyond the upper Tukey fence of their route, on routes with enough rides."""
     q1, q3 = F.col("q1_minutes"), F.col("q3_minutes")
-    fence = q3 + (q3 - q1) * 3 / 2
+    # Durations have two places, so cutting the fence to two changes no comparison.
+    fence = F.floor(q3 + (q3 - q1) * Decimal("1.5"), 2).cast(MINUTES_TYPE)
     quartiles = (
         histogram(cleaned, ROUTE, MINUTES)
         .where(F.col("group_size") >= min_rides)
@@ -102,9 +104,10 @@ def find_slow_rides(cleaned: DataFrame, min_rides: int = 10) -> DataFrame:
             quantile(MINUTES, Fraction(3, 4)).alias("q3_minutes"),
             F.max(MINUTES).alias("longest"),
         )
-        .where(F.col("longest") > fence)
+        .withColumn("fence", fence)
+        .where(F.col("longest") > F.col("fence"))
     )
-    slow = cleaned.join(materialize(quartiles), list(ROUTE)).where(F.col(MINUTES) > fence)
+    slow = cleaned.join(materialize(quartiles), list(ROUTE)).where(F.col(MINUTES) > F.col("fence"))
     return slow.select("ride_id", "started_at", *ROUTE, MINUTES, q1, q3)
 
 

@@ -11,7 +11,7 @@ from kickstand.functions.geo import distance_km, is_valid_point
 from kickstand.functions.names import cleaned_name
 from kickstand.functions.times import date_of, time_slot
 from kickstand.operators.graph import connected_components
-from kickstand.operators.joins import join_nearest
+from kickstand.operators.joins import SiteIndex
 from kickstand.operators.ordered import BLOCK, with_previous_value
 from kickstand.operators.quantiles import continuous_medians
 from kickstand.operators.reshape import ride_ends
@@ -21,26 +21,26 @@ from kickstand.sources.scratch import materialize
 
 _POINT = ("lat", "lng")
 
+# The search for a median position starts with buckets that are a few metres wide.
+_POSITION_RESOLUTION = 2**20
+
 
 def derive_directory(trips: DataFrame) -> DataFrame:
     """Per station id: its uses, usual cleaned name, median position and period of use."""
-    sightings = materialize(
-        ride_ends(trips, "station_id", "raw_name", *_POINT, "event_time")
-        .where(F.isnotnull("station_id"))
-        .groupBy("station_id", "raw_name", *_POINT)
-        .agg(
-            F.count("*").alias("uses"),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-        )
-    )
+    ends = ride_ends(trips, "station_id", "raw_name", "event_time").dropna(subset="station_id")
     usage = (
         F.sum("uses").alias("uses"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
     names = (
-        sightings.groupBy("station_id", cleaned_name("raw_name").alias("name"))
+        ends.groupBy("station_id", "raw_name")
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
+        .groupBy("station_id", cleaned_name("raw_name").alias("name"))
         .agg(*usage)
         .groupBy("station_id")
         .agg(
@@ -49,8 +49,8 @@ def derive_directory(trips: DataFrame) -> DataFrame:
             most_frequent("name", "uses").alias("usual_name"),
         )
     )
-    located = sightings.where(is_valid_point(_POINT))
-    positions = continuous_medians(located, ["station_id"], _POINT, weight="uses")
+    points = ride_ends(trips, "station_id", *_POINT).dropna().where(is_valid_point(_POINT))
+    positions = continuous_medians(points, ["station_id"], _POINT, _POSITION_RESOLUTION)
     return names.join(positions, "station_id", "left").select(
         "station_id",
         "uses",
@@ -128,7 +128,8 @@ def snap_loose_ends(trips: DataFrame, stations: DataFrame, radius_m: float = 150
     """For each ride end outside any station, the nearest registered one within `radius_m`."""
     ends = ride_ends(trips, "ride_id", "side", *_POINT, "station_id", "raw_name")
     loose = ends.where(F.isnull("station_id") & F.isnull("raw_name") & is_valid_point(_POINT))
-    return join_nearest(loose.drop("station_id", "raw_name"), stations, "station_id", radius_m)
+    register = SiteIndex(stations, "station_id", radius_m)
+    return register.with_nearest(loose.drop("station_id", "raw_name"))
 
 
 def reconcile_register(trips: DataFrame, stations: DataFrame, far_m: float = 500) -> DataFrame:
@@ -141,12 +142,12 @@ def reconcile_register(trips: DataFrame, stations: DataFrame, far_m: float = 500
         F.lit(True).alias("listed"),
     )
     ends = ride_ends(trips, "station_id", "raw_name", *_POINT).where(F.isnotnull("station_id"))
-    sightings = ends.groupBy(*ends.columns).agg(F.count("*").alias("uses"))
-    compared = sightings.join(register, "station_id", "left").select(
-        "station_id",
-        "uses",
-        (cleaned_name("raw_name") != F.col("listed_name")).alias("other_name"),
-        (1000 * distance_km(_POINT, ("listed_lat", "listed_lng")) > far_m).alias("far"),
+    far = 1000 * distance_km(_POINT, ("listed_lat", "listed_lng")) > far_m
+    compared = (
+        ends.join(register, "station_id", "left")
+        .groupBy("station_id", "raw_name", "listed_name", far.alias("far"))
+        .agg(F.count("*").alias("uses"))
+        .withColumn("other_name", cleaned_name("raw_name") != F.col("listed_name"))
     )
     listed = F.count("listed") > 0
     status = first_case([(~listed, "unregistered"), (total("uses") == 0, "unused")], "matched")

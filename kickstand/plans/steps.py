@@ -16,7 +16,7 @@ from kickstand.operators.cleaning import (
     SECOND_PASS_COLUMNS,
     TIME_FIELDS,
 )
-from kickstand.rules import DOCKED_BIKE, STANDARD
+from kickstand.rules import DOCKED_BIKE, SERVICE_PATTERNS, STANDARD
 from kickstand.schema import MINUTES, NAME_COLUMNS, TIME_COLUMNS
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load
@@ -52,13 +52,14 @@ def exclude_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_service_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Also drop the rides that touch a service site or lack a station name."""
-    return cleaning.fill_placeholder(cleaning.regular_rides(scan_trips(spark, data_dir)))
+    filled = cleaning.fill_placeholder(exclude_category(spark, data_dir))
+    return cleaning.exclude_like(filled, NAME_COLUMNS, SERVICE_PATTERNS)
 
 
 def keep_out_of_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop docked bikes and service sites, but keep nameless ends under the placeholder."""
-    options = replace(STANDARD, keep_out_of_station=True)
-    return cleaning.fill_placeholder(cleaning.regular_rides(scan_trips(spark, data_dir), options))
+    filled = cleaning.fill_placeholder(exclude_category(spark, data_dir))
+    return cleaning.exclude_like(filled, NAME_COLUMNS, SERVICE_PATTERNS, keep_null=True)
 
 
 def min_duration(spark: SparkSession, data_dir: str) -> DataFrame:

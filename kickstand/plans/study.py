@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kickstand.operators.cleaning import clean
 from kickstand.operators.profiling import null_counts
 from kickstand.plans.audit import audit
-from kickstand.plans.cleaning import CLEANED_TABLE
 from kickstand.plans.loading import load_exports
 from kickstand.plans.rankings import rank_both_sides
 from kickstand.rules import STANDARD, CleaningOptions
-from kickstand.schema import LINE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA, check_schema
+from kickstand.schema import CLEANED_TABLE, LINE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA, check_schema
 from kickstand.sources.folders import Folder
 from kickstand.sources.inputs import load
 from kickstand.sources.scratch import scratch_path

@@ -10,10 +10,10 @@ from kickstand.operators.ordered import (
     with_previous_value,
     with_running_totals,
 )
+from kickstand.operators.profiling import MAY_REPEAT, flag_possible_repeats
 from kickstand.operators.ranking import latest_per_key
 from kickstand.schema import TRIP_COLUMNS
 from kickstand.sources.inputs import load
-from kickstand.sources.scratch import materialize
 
 ARRIVAL_ORDER = ("received_at", "record_id")
 
@@ -30,14 +30,13 @@ def find_conflicts(trips: DataFrame) -> DataFrame:
 
     A pass over the ids alone finds the few that repeat, and only their rows are compared.
     """
-    ids = trips.where(F.isnotnull("ride_id")).groupBy("ride_id").count()
-    repeated = materialize(ids.where(F.col("count") > 1).select("ride_id"))
 
     def disagrees(column: str) -> Column:
         return F.count(column).between(1, F.count("*") - 1) | (F.min(column) != F.max(column))
 
     return (
-        trips.join(repeated, "ride_id", "semi")
+        flag_possible_repeats(trips.where(F.isnotnull("ride_id")), ["ride_id"])
+        .where(MAY_REPEAT)
         .groupBy(*TRIP_COLUMNS)
         .count()
         .groupBy("ride_id")

@@ -96,7 +96,8 @@ STATION_COLUMNS = (START.name, START.id, END.name, END.id)
 COORDINATE_COLUMNS = (*START.point, *END.point)
 TIME_COLUMNS = (START.time, END.time)
 
-# Columns of the cleaned table that most analyses are built on.
+# The cleaned table, and its columns that most analyses are built on.
+CLEANED_TABLE = "cleaned_data"
 ORIGIN = "start_station_name_3"
 DESTINATION = "end_station_name_3"
 ROUTE = (ORIGIN, DESTINATION)

@@ -1,10 +1,12 @@
-"""The cleaned rides as an input for reports."""
+"""The cleaned rides as an input for reports and for SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.operators.cleaning import clean
 from kickstand.rules import STANDARD, CleaningOptions
-from kickstand.sources.inputs import load
+from kickstand.schema import CLEANED_TABLE
+from kickstand.sources.folders import Folder
+from kickstand.sources.inputs import TABLE_SCHEMAS, load, table_path
 
 
 def load_cleaned(
@@ -12,3 +14,11 @@ def load_cleaned(
 ) -> DataFrame:
     """The cleaned rides of a data folder, unstored, so a report pays only for what it uses."""
     return clean(load(spark, data_dir, "trips"), options)
+
+
+def register_views(spark: SparkSession, data_dir: str, options: CleaningOptions = STANDARD) -> None:
+    """Offer `cleaned_data` and the tables of a data folder to `spark.sql`, as temporary views."""
+    load_cleaned(spark, data_dir, options).createOrReplaceTempView(CLEANED_TABLE)
+    for table in TABLE_SCHEMAS:
+        if Folder(spark, table_path(data_dir, table)).exists():
+            load(spark, data_dir, table).createOrReplaceTempView(table)

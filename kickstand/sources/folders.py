@@ -28,6 +28,10 @@ class Folder:
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return self._location.getFileSystem(settings)
 
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         return self._file_system.exists(self._location)
@@ -74,7 +78,7 @@ class Folder:
         """
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
-        parent = self._file_system.makeQualified(self._location).getParent().toString()
+        parent = self.uri().rpartition("/")[0]
         attempt = f"_staging-{uuid4().hex}"
         staging = Folder(self.spark, parent) / attempt
         self._file_system.mkdirs(staging._location)

@@ -1,12 +1,13 @@
 """Parquet outputs that change all at once or not at all.
 
-Every change is a new folder, published with a single rename. Published files are never modified
+Every change is a new folder, published in a single step. Published files are never modified
 or removed, so a reader is never disturbed and a stopped job can simply be run again.
 """
 
 import json
 from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,20 @@ def create_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def create_catalog_table(rows: DataFrame, name: str, location: str) -> DataFrame:
+    """Store `rows` under `location` as the new catalog table `name`. Fails if that name is taken.
+
+    Each attempt writes a subfolder of its own, which the catalog entry then publishes. No folder
+    is renamed for that, so it is all or nothing on any object store.
+    """
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name):
+        raise FileExistsError(f"the table {name} already exists")
+    path = (Folder(spark, location) / uuid4().hex).uri()
+    rows.write.parquet(path)
+    return spark.catalog.createTable(name, path, "parquet", rows.schema)
+
+
 class NumberedFolders:
     """The subfolders `<label>=0`, `<label>=1`, ... of a path: loads, batches or versions.
 

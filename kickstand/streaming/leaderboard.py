@@ -72,10 +72,11 @@ class DailyLeaderboard(StreamJob):
     def _superseded_by(self, current: DataFrame) -> DataFrame:
         """The records under which these rides were counted so far.
 
-        None can be older than its ride's first record, which lets the scan skip older files.
+        A ride's `known_since` only ever moves back, which lets the scan skip the files of older
+        rides. It is a date because Spark pushes no filter on a wall-clock time into Parquet.
         """
-        since = F.lit(current.agg(F.min("known_since")).first()[0]).cast("timestamp_ntz")
-        recent = self._rides.entries().where(F.col("received_at") >= since)
+        since = current.agg(F.min("known_since")).first()[0]
+        recent = self._rides.entries().where(F.col("known_since") >= F.lit(since))
         return latest_records(recent.join(current, "ride_id", "semi")).select(*current.columns)
 
 

@@ -42,6 +42,11 @@ def record(record_id: int, received: str, *args, **changes) -> dict:
     return {"record_id": record_id, "received_at": at(received), **ride(*args, **changes)}
 
 
+def station(station_id: str, name: str, lat=41.5, lng=-87.5, district="Mill") -> dict:
+    """A row of the station register."""
+    return dict(zip(TABLE_SCHEMAS["stations"].names, (station_id, name, lat, lng, district)))
+
+
 def csv_line(**fields) -> str:
     """An ordinary ride as an export line, with any fields replaced by raw text."""
     return ",".join(str(value) for value in ride(**fields).values())

@@ -8,7 +8,7 @@ import random
 from datetime import timedelta
 
 from kickstand.rules import NAME_SUFFIXES
-from tests.building import HEADER, at, csv_line
+from tests.building import HEADER, at, csv_line, station
 
 COMMON_NAMES = ["Oak", "Oak N", "Elm", "Ash"]
 ODD_NAMES = [
@@ -80,15 +80,12 @@ def odd_tables() -> dict[str, list[dict]]:
             for n, text in enumerate(ODD_LINES)
         ],
         "stations": [
-            dict(zip(("station_id", "station_name", "lat", "lng", "district"), station))
-            for station in (
-                ("S1", "Oak N", 41.5, -87.5, "Mill"),
-                ("S0", "Twin of Oak", 41.5, -87.5, ""),
-                ("S2", "Elm", None, -87.5, None),
-                ("", "Nameless id", 0.0, 0.0, "Mill"),
-                ("P", "Pole", 89.9995, -10.0, "Ice"),
-                ("D", "Date line", 10.0, 179.9998, "Sea"),
-            )
+            station("S1", "Oak N", 41.5, -87.5, "Mill"),
+            station("S0", "Twin of Oak", 41.5, -87.5, ""),
+            station("S2", "Elm", None, -87.5, None),
+            station("", "Nameless id", 0.0, 0.0, "Mill"),
+            station("P", "Pole", 89.9995, -10.0, "Ice"),
+            station("D", "Date line", 10.0, 179.9998, "Sea"),
         ],
         "name_rules": [
             dict(zip(("rule_id", "pass_no", "anchor", "affix"), rule))

@@ -1,26 +1,30 @@
 """The command line, from files on disk to files on disk."""
 
+import shlex
+
 import pyarrow.parquet as pq
 import pytest
 
 from kickstand.catalog import named_queries
 from kickstand.cli import main
 from kickstand.sources.tables import MonthlyTable
-from tests.building import HEADER, arrow_table, csv_line, record, ride, values
+from tests.building import HEADER, arrow_table, csv_line, record, ride, station, values
 
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     """Runs a command in which `~` is a folder of small inputs, and returns what it printed."""
-    rides = [ride("day"), ride("night", "2023-02-03 23:55")]
+    rides = [ride("day", end_lat=None), ride("night", "2023-02-03 23:55")]
     pq.write_table(arrow_table("trips", rides), tmp_path / "trips.parquet")
     feed = arrow_table("trip_feed", [record(1, "2023-01-04", "fed")])
     pq.write_table(feed, tmp_path / "trip_feed.parquet")
+    register = arrow_table("stations", [station("S2", "Elm St")])
+    pq.write_table(register, tmp_path / "stations.parquet")
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports/june.csv").write_text(f"{HEADER}\n{csv_line(ride_id='filed')}\ncut off\n")
 
     def run_command(command: str) -> str:
-        main([word.replace("~", str(tmp_path)) for word in command.split()])
+        main([word.replace("~", str(tmp_path)) for word in shlex.split(command)])
         return capsys.readouterr().out.replace(" ", "")
 
     return run_command
@@ -30,10 +34,17 @@ def test_every_query_is_listed(run):
     assert len(run("list").splitlines()) == len(named_queries())
 
 
+def test_every_query_is_in_the_readme(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"- `{name}`: " not in readme] == []
+
+
 @pytest.mark.parametrize(
     "command, printed",
     [
         ("query top_start_stations ~ --output ~/out", "|OakSt|1|"),
+        ("sql 'FROM cleaned_data SELECT max(ride_id)' ~ --elapsed-duration", "|night|"),
+        ("repair ~/trips.parquet ~/stations.parquet ~/out", "|NULL|placed|1|"),
         ("audit ~/trips.parquet", "short_rows|1"),
         ("quarantine ~/trips.parquet ~/out", "|date_ignored|1|"),
         ("load ~/exports ~/out", "|bad_shape|1|"),

@@ -8,8 +8,9 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from kickstand.catalog import named_queries
 from kickstand.operators.edit_distance import close_pairs
-from kickstand.operators.joins import join_nearest
+from kickstand.operators.joins import SiteIndex
 from kickstand.operators.ordered import (
     BLOCK,
     in_range_blocks,
@@ -24,6 +25,7 @@ from kickstand.session import temporary_settings
 from kickstand.sources.inputs import load
 from tests.building import frame, values
 from tests.comparing import assert_same_table, sql_result
+from tests.planning import plan_of
 
 
 @pytest.fixture
@@ -102,6 +104,22 @@ def test_no_close_pair_is_missed(spark, crowd):
     assert values(found) == close_pairs_by_brute_force(texts)
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    text = "".join(random.Random(3).choices("ab é\U0001f6b2", k=200_000))
+    texts = [text, text[:-1], f"x{text[1:150_000]}{text[150_001:]}", f"xy{text}z"]
+    found = close_pairs(frame(spark, "text string", [(text,) for text in texts]), "text")
+    lengths = found.select(F.length("text_a") + F.length("text_b"), "distance")
+    assert values(lengths) == [(399_999, 1), (399_999, 2)]
+
+
+@pytest.mark.parametrize("name", ["audit_trips", "duplicate_rows", "conflicting_ride_ids"])
+def test_repeats_are_found_when_there_are_too_many_to_broadcast(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("kickstand.operators.profiling.MAX_BROADCAST_HASHES", 1)
+    found = named_queries()[name](spark, odd_dir)
+    assert "Join" not in plan_of(found)
+    assert_same_table(found, sql_result(odd_dir, name))
+
+
 def test_similar_station_names(spark, odd_dir):
     uses = dict(zip(*sql_result(odd_dir, "cleaned_name_uses").to_pydict().values()))
     expected = [(a, b, d, uses[a], uses[b]) for a, b, d in close_pairs_by_brute_force(uses)]
@@ -111,10 +129,6 @@ def test_similar_station_names(spark, odd_dir):
 def test_the_nearest_site_is_found_across_the_pole_and_the_date_line(spark):
     sites = [("pole", 89.9995, 0.0), ("east", 5.0, 179.9999), ("b", 1.0, 1.0), ("a", 1.0, 1.0)]
     points = [(1.0, 1.001), (1.00135, 1.0), (5.0, -179.9999), (89.9995, 180.0)]
-    found = join_nearest(
-        frame(spark, "lat double, lng double", points),
-        frame(spark, "site string, lat double, lng double", sites),
-        "site",
-        radius_m=150,
-    )
+    index = SiteIndex(frame(spark, "site string, lat double, lng double", sites), "site", 150)
+    found = index.with_nearest(frame(spark, "lat double, lng double", points))
     assert [site for _, site in values(found, "lat", "site")] == ["a", None, "east", "pole"]

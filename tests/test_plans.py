@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickstand import AS_INTENDED, STANDARD, clean
-from kickstand.plans import audit, loading, quality, rankings, riders, stations
+from kickstand.plans import audit, loading, maintenance, quality, rankings, riders, stations
+from kickstand.schema import TRIP_COLUMNS
 from kickstand.session import temporary_settings
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load
 from kickstand.sources.tables import MonthlyTable
-from tests.building import values
-from tests.planning import plan_of
+from tests.building import input_frame, record, values
+from tests.planning import plan_of, recorded_writes
 
 # The JVM interprets methods with more bytes of code than this instead of compiling them.
 HUGE_METHOD = 8000
@@ -22,6 +23,10 @@ def nodes(plan: str, kind: str) -> int:
     return len(re.findall(rf"^\(\d+\) {kind}", plan, flags=re.MULTILINE))
 
 
+def columns_read(plan: str) -> list[list[str]]:
+    return [re.findall(r"(\w+):", scan) for scan in re.findall(r"ReadSchema: struct<(.*)>", plan)]
+
+
 @pytest.mark.parametrize("options", [STANDARD, AS_INTENDED])
 def test_cleaning_is_one_stage_with_its_filters_at_the_scan(spark, odd_dir, options):
     plan = plan_of(load_cleaned(spark, odd_dir, options))
@@ -42,7 +47,7 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, odd_dir, query
 def test_a_top_ten_reads_few_columns_and_sorts_nothing(spark, odd_dir):
     plan = plan_of(rankings.top_start_stations(spark, odd_dir))
     assert nodes(plan, "TakeOrderedAndProject") == nodes(plan, "Exchange") == 1
-    read = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
+    (read,) = columns_read(plan)
     assert read == "rideable_type started_at ended_at start_station_name end_station_name".split()
 
 
@@ -51,9 +56,15 @@ def test_a_top_ten_per_group_is_cut_before_the_shuffle(spark, odd_dir):
     assert "row_number(), 10, Partial" in plan
 
 
-@pytest.mark.parametrize("query", [audit.audit_trips, riders.rider_class_summary])
-def test_many_figures_come_from_one_scan(spark, odd_dir, query):
-    assert nodes(plan_of(query(spark, odd_dir)), "Scan parquet") == 1
+def test_many_figures_come_from_one_scan(spark, odd_dir):
+    assert nodes(plan_of(riders.rider_class_summary(spark, odd_dir)), "Scan parquet") == 1
+
+
+def test_the_audit_scans_the_ids_once_and_the_whole_rows_once(spark, odd_dir):
+    with recorded_writes() as steps:
+        counters = audit.audit_trips(spark, odd_dir)
+    assert [columns_read(plan_of(step)) for step in steps] == [[["ride_id"]]]
+    assert columns_read(plan_of(counters)) == [list(TRIP_COLUMNS), ["_digest"]]
 
 
 def test_snapping_to_a_small_register_shuffles_no_ride(spark, odd_dir):
@@ -67,6 +78,15 @@ def test_a_filter_on_the_month_skips_folders(spark, odd_dir, tmp_path):
     assert re.search(r"PartitionFilters: .*= 2023-01", plan)
 
 
+def test_a_merge_reads_whole_rows_only_from_the_months_that_it_touches(spark, odd_dir, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    table.create(load_cleaned(spark, odd_dir))
+    feed = input_frame(spark, "trip_feed", [record(1, "2023-08-01", "new", "2023-01-03 10:00")])
+    with recorded_writes() as steps:
+        maintenance.merge_feed(table, feed)
+    assert re.search(r"PartitionFilters: .*= 2023-01", plan_of(steps[-1]))
+
+
 def test_a_hot_route_is_split_when_nothing_can_be_broadcast(spark, data_root):
     trips = load(spark, str(data_root / "sf0.01"), "trips")
     hot = trips.withColumns({"start_station_name": F.lit("A"), "end_station_name": F.lit("B")})

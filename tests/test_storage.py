@@ -50,6 +50,18 @@ def test_an_existing_table_is_left_alone(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_a_catalog_table_appears_only_when_complete_and_only_once(spark, tmp_path):
+    trips = trips_frame(spark, ride())
+    failing = trips.repartition(1).withColumn("fare", F.raise_error(F.col("ride_id")).cast("int"))
+    with pytest.raises(Exception, match="R1"):
+        store_cleaned(failing, str(tmp_path), catalog_name="rides_2023")
+    assert not spark.catalog.tableExists("rides_2023")
+    store_cleaned(trips, str(tmp_path), catalog_name="rides_2023")
+    with pytest.raises(FileExistsError):
+        store_cleaned(trips.union(trips), str(tmp_path), catalog_name="rides_2023")
+    assert values(spark.sql("SELECT ride_id, day_of_week FROM rides_2023")) == [("R1", "TUES")]
+
+
 def test_a_failed_write_leaves_nothing(spark, tmp_path):
     failing = spark.range(0, 9, numPartitions=1).where(F.assert_true(F.col("id") < 8).isNull())
     with pytest.raises(Exception, match="is not true"):
