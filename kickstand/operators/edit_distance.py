@@ -22,7 +22,7 @@ from kickstand.sources.scratch import materialize
 MAX_EDITS = 2
 _SEGMENTS = 4
 
-# Spark's `levenshtein` takes quadratic time even with a threshold, so it only screens short texts.
+# Spark's `levenshtein` takes quadratic time even with a threshold, so it gets only short texts.
 _SHORT_TEXT = 64
 
 
@@ -32,7 +32,9 @@ def close_pairs(texts: DataFrame, column: str, crowd: int = 100) -> DataFrame:
     Edits count code points. `crowd` is the bucket size beyond which splitting is preferred to
     comparing; it has no effect on the result.
     """
-    entries = _first_entries(texts.select(F.col(column).alias("text")))
+    # A text becomes some forty entries, so tasks sized by the input's bytes would be too few.
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    entries = _first_entries(texts.select(F.col(column).alias("text")).repartition(tasks, "text"))
     candidates = []
     while True:
         entries = materialize(_split(entries))
@@ -42,9 +44,10 @@ def close_pairs(texts: DataFrame, column: str, crowd: int = 100) -> DataFrame:
             break
         entries = entries.join(crowded, "bucket", "semi")
 
-    is_long = F.length("text_a") > _SHORT_TEXT
-    plausible = is_long | (F.levenshtein("text_a", "text_b", MAX_EDITS) > 0)
-    return _within_two_edits(reduce(DataFrame.union, candidates).where(plausible).distinct())
+    is_short = F.length("text_a") <= _SHORT_TEXT
+    distance = F.when(is_short, F.levenshtein("text_a", "text_b", MAX_EDITS))
+    pairs = compute_once(reduce(DataFrame.union, candidates), distance=distance)
+    return _measure_long(pairs.where(F.isnull("distance") | (F.col("distance") > 0)).distinct())
 
 
 def _first_entries(texts: DataFrame) -> DataFrame:
@@ -117,20 +120,21 @@ def _pair_up(entries: DataFrame) -> DataFrame:
     )
 
 
-def _within_two_edits(pairs: DataFrame) -> DataFrame:
-    """Keep the pairs at a `distance` of 1 or 2, in nearly linear time however long the texts are.
+def _measure_long(pairs: DataFrame) -> DataFrame:
+    """Fill in each missing `distance` in nearly linear time, and drop the pair if it exceeds 2.
 
     Without their common start and end, two texts differ in their first and in their last place.
     That uses up both edits, so whatever lies between those places has to be equal.
     """
     a, b, shared = F.col("core_a"), F.col("core_b"), F.col("shared")
+    unmeasured = F.isnull("distance")
 
     def trimmed(core: Column) -> Column:
         cuts = ((front, back) for front in (0, 1) for back in (0, 1))
         return F.array(*(F.substring(core, 1 + i, F.length(core) - i - j) for i, j in cuts))
 
     cores = (
-        pairs.withColumns({"core_a": F.col("text_a"), "core_b": F.col("text_b")})
+        pairs.withColumns({f"core_{x}": F.when(unmeasured, F.col(f"text_{x}")) for x in "ab"})
         .withColumn("shared", _shared_length(a, b, F.left))
         .withColumns({"core_a": F.substr(a, shared + 1), "core_b": F.substr(b, shared + 1)})
         .withColumn("shared", _shared_length(a, b, F.right))
@@ -138,8 +142,9 @@ def _within_two_edits(pairs: DataFrame) -> DataFrame:
         .withColumn("core_b", F.left(b, F.length(b) - shared))
     )
     one_edit = F.greatest(F.length(a), F.length(b)) == 1
-    distance = F.when(one_edit, 1).when(F.arrays_overlap(trimmed(a), trimmed(b)), 2)
-    return compute_once(cores, distance=distance).select(*pairs.columns, "distance").dropna()
+    edits = F.when(one_edit, 1).when(F.arrays_overlap(trimmed(a), trimmed(b)), 2)
+    measured = compute_once(cores, edits=F.coalesce("distance", edits))
+    return measured.select("text_a", "text_b", F.col("edits").alias("distance")).dropna()
 
 
 def _shared_length(a: Column, b: Column, end: Callable[[Column, Column], Column]) -> Column:

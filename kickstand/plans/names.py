@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.aggregates import most_frequent, total, total_if
 from kickstand.functions.names import affix_of, matches, stem_of, strip_until_stable
 from kickstand.operators.edit_distance import close_pairs
-from kickstand.operators.reshape import constant_rows, name_uses, stack
+from kickstand.operators.reshape import constant_rows, name_uses, ride_ends, stack
 from kickstand.rules import NAME_RULES, STANDARD, CleaningOptions, NameRule
 from kickstand.schema import NAME_COLUMNS, ROUTE
 from kickstand.sources.cleaned import load_cleaned
@@ -100,46 +100,47 @@ def find_typos(names: DataFrame) -> DataFrame:
     return pairs.select("name_a", "name_b", "distance", "uses_a", "uses_b")
 
 
-def choose_spellings(names: DataFrame, dominance: int = 5, min_length: int = 8) -> DataFrame:
-    """Add the `usual_name` of which each of `names` is a misspelling, or else the name itself.
+def choose_spellings(ends: DataFrame, dominance: int = 5) -> DataFrame:
+    """Each `station_name` of the ride `ends` with its `uses` and its `usual_name`.
 
     Names that differ only in case or spacing share their commonest spelling. Beyond that, a name
-    of at least `min_length` characters yields to the closest one within two edits that has
-    `dominance` times its uses and yields to none. Different digits mean different stations.
+    yields to the closest one within two edits that has `dominance` times its uses and yields to
+    none. Different stations can have such close names too, so both must share a `station_id`.
     """
     folded = F.lower(F.trim(F.regexp_replace("station_name", r"(?U)\s+", " ")))
-    names = materialize(names.withColumn("folded", folded))
-    forms = materialize(
-        names.groupBy("folded").agg(
-            F.sum("uses").alias("uses"), most_frequent("station_name", "uses").alias("spelling")
-        )
+    seen = ends.groupBy("station_name", "station_id").count()
+    seen = materialize(seen.withColumn("form", folded))
+    names = seen.groupBy("form", "station_name").agg(F.sum("count").alias("uses"))
+    forms = names.groupBy("form").agg(
+        F.sum("uses").alias("uses"), most_frequent("station_name", "uses").alias("usual_name")
     )
 
-    def digits(name: str) -> Column:
-        return F.regexp_replace(name, r"\D+", "")
-
     def claim(rare: str, common: str) -> dict[str, Column]:
         return {
-            "folded": F.col(f"name_{rare}"),
+            "form": F.col(f"name_{rare}"),
             "usual": F.col(f"name_{common}"),
             "ratio": F.col(f"uses_{common}") / F.col(f"uses_{rare}"),
         }
 
+    ids = seen.groupBy("form", "station_id").agg(F.sum("count").alias("uses"))
+    main_ids = ids.groupBy("form").agg(most_frequent("station_id", "uses").alias("station_id"))
     claims = materialize(
-        find_typos(forms.select(F.col("folded").alias("station_name"), "uses"))
+        find_typos(forms.select(F.col("form").alias("station_name"), "uses"))
         .select("distance", stack(claim("a", "b"), claim("b", "a")))
-        .where((F.col("ratio") >= dominance) & (F.length("folded") >= min_length))
-    ).where(digits("folded") == digits("usual"))
+        .where(F.col("ratio") >= dominance)
+        .join(main_ids, "form")
+        .join(seen.withColumnRenamed("form", "usual"), ["usual", "station_id"], "semi")
+    )
     corrections = (
-        claims.join(claims.select(F.col("folded").alias("usual")), "usual", "anti")
-        .groupBy("folded")
+        claims.join(claims.select(F.col("form").alias("usual")), "usual", "anti")
+        .groupBy("form")
         .agg(F.min(F.struct("distance", -F.col("ratio"), "usual"))["usual"].alias("usual"))
     )
     return (
-        names.join(corrections, "folded", "left")
-        .withColumn("folded", F.coalesce("usual", "folded"))
-        .join(forms.drop("uses"), "folded")
-        .select("station_name", "uses", F.col("spelling").alias("usual_name"))
+        names.join(corrections, "form", "left")
+        .withColumn("form", F.coalesce("usual", "form"))
+        .join(forms.drop("uses"), "form")
+        .select("station_name", "uses", "usual_name")
     )
 
 
@@ -195,4 +196,4 @@ def similar_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_misspelt_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every cleaned name to its usual spelling, so that a station's counts can be reunited."""
-    return choose_spellings(name_uses(load_cleaned(spark, data_dir), ROUTE))
+    return choose_spellings(ride_ends(load_cleaned(spark, data_dir), "station_name", "station_id"))

@@ -134,26 +134,24 @@ def snap_loose_ends(trips: DataFrame, stations: DataFrame, radius_m: float = 150
 
 def reconcile_register(trips: DataFrame, stations: DataFrame, far_m: float = 500) -> DataFrame:
     """Per station id, whether rides and register both know it, and how often they disagree."""
-    register = stations.select(
-        "station_id",
-        cleaned_name("station_name").alias("listed_name"),
-        F.col("lat").alias("listed_lat"),
-        F.col("lng").alias("listed_lng"),
-        F.lit(True).alias("listed"),
+    register = stations.select("station_id", cleaned_name("station_name"), *_POINT).toDF(
+        "listed_id", "listed_name", "listed_lat", "listed_lng"
     )
     ends = ride_ends(trips, "station_id", "raw_name", *_POINT).where(F.isnotnull("station_id"))
     far = 1000 * distance_km(_POINT, ("listed_lat", "listed_lng")) > far_m
+    # Grouping by the join key itself would keep Spark from splitting a busy station in the join.
+    either_id = F.coalesce("listed_id", "station_id").alias("station_id")
     compared = (
-        ends.join(register, "station_id", "left")
-        .groupBy("station_id", "raw_name", "listed_name", far.alias("far"))
+        ends.join(register, F.col("station_id") == F.col("listed_id"), "left")
+        .groupBy(either_id, "raw_name", "listed_name", far.alias("far"))
         .agg(F.count("*").alias("uses"))
         .withColumn("other_name", cleaned_name("raw_name") != F.col("listed_name"))
     )
-    listed = F.count("listed") > 0
+    listed = F.count("listed_id") > 0
     status = first_case([(~listed, "unregistered"), (total("uses") == 0, "unused")], "matched")
     return (
-        compared.unionByName(register.select("station_id", "listed"), allowMissingColumns=True)
-        .groupBy("station_id")
+        compared.unionByName(register.select("listed_id"), allowMissingColumns=True)
+        .groupBy(either_id)
         .agg(
             status.alias("status"),
             total("uses").alias("uses"),

@@ -1,5 +1,7 @@
 """The whole study in one job: load the exports, audit, clean, store and rank."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.operators.cleaning import clean
@@ -27,17 +29,17 @@ def conduct_study(
     check_schema(lines, LINE_SCHEMA, "export lines")
     outputs = Folder(trips.sparkSession, target)
 
-    def ensure(name: str, rows: DataFrame) -> DataFrame:
+    def ensure(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         if (outputs / name).exists():
             return trips.sparkSession.read.parquet((outputs / name).path)
-        return create_table(rows, (outputs / name).path)
+        return create_table(compute(), (outputs / name).path)
 
     exported = load_exports(lines, (outputs / "exports").path)
     raw = trips.select(*TRIP_COLUMNS).union(exported.select(*TRIP_COLUMNS))
-    ensure("audit", audit(raw, options))
-    ensure("null_counts", null_counts(raw, TRIP_COLUMNS))
-    cleaned = ensure(CLEANED_TABLE, clean(raw, options))
-    return ensure("ranking", rank_both_sides(cleaned))
+    ensure("audit", lambda: audit(raw, options))
+    ensure("null_counts", lambda: null_counts(raw, TRIP_COLUMNS))
+    cleaned = ensure(CLEANED_TABLE, lambda: clean(raw, options))
+    return ensure("ranking", lambda: rank_both_sides(cleaned))
 
 
 def run_study(spark: SparkSession, data_dir: str) -> DataFrame:

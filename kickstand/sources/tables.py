@@ -33,12 +33,12 @@ def read_folders(
     return reader.parquet(*(folder.path for folder in folders))
 
 
-def create_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def create_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as a new Parquet folder and read them back. Fails if `path` exists."""
     spark = rows.sparkSession
     with Folder(spark, path).publish() as staging:
-        rows.write.mode("append").partitionBy(*partition_by).parquet(staging.path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        rows.write.mode("append").parquet(staging.path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def create_catalog_table(rows: DataFrame, name: str, location: str) -> DataFrame:

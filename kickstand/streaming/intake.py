@@ -11,7 +11,7 @@ from kickstand.sources.exports import bad_lines, good_rides, parse_lines
 from kickstand.sources.folders import Folder
 from kickstand.sources.scratch import scratch_path
 from kickstand.streaming.inputs import watch
-from kickstand.streaming.job import StreamJob
+from kickstand.streaming.job import LARGE_STATE, StreamJob
 
 
 class CleanFeed(StreamJob):
@@ -52,9 +52,11 @@ class DropRepeats(StreamJob):
 
     `dropDuplicates` would shuffle every copy of a record to one task. An aggregation merges the
     copies first, and a record is new if only one batch has ever seen it. As repeats have no time
-    limit, the state keeps every record: use the RocksDB state store for a large feed.
+    limit, the state keeps every record.
     """
 
+    settings = LARGE_STATE
+
     def __init__(self, feed: DataFrame, target: str) -> None:
         super().__init__(feed, target)
         # In a stream this is the batch's logged start time, which a repeated batch keeps.

@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting, draining, and storing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,10 +17,21 @@ from kickstand.streaming.change_log import ChangeLog
 # No job holds output back until a watermark passes, so a batch without input has nothing to add.
 _SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# For state that grows with the feed: it is kept on disk, and a batch uploads only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """One or more streaming queries that keep results and checkpoints in a target folder."""
 
+    settings: Mapping[str, str] = {}
+
     def __init__(self, source: DataFrame, target: str) -> None:
         self.spark = source.sparkSession
         self.target = Folder(self.spark, target)
@@ -38,7 +49,7 @@ class StreamJob(ABC):
         """Start with a batch at that interval or, with None, only for the input that is there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoints = self.target / "_checkpoints"
-        with temporary_settings(self.spark, _SETTINGS):
+        with temporary_settings(self.spark, {**_SETTINGS, **self.settings}):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=(checkpoints / name).path)
                 for name, writer in self.writers().items()

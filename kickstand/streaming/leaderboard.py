@@ -17,7 +17,7 @@ from kickstand.sources.scratch import scratch_path
 from kickstand.sources.tables import read_folders
 from kickstand.streaming.change_log import ChangeLog
 from kickstand.streaming.inputs import watch
-from kickstand.streaming.job import StreamJob
+from kickstand.streaming.job import LARGE_STATE, StreamJob
 
 RANKING_SCHEMA = (
     StructType()
@@ -37,6 +37,8 @@ class DailyLeaderboard(StreamJob):
     which only the dates with a change are ranked again.
     """
 
+    settings = LARGE_STATE
+
     def __init__(
         self, feed: DataFrame, target: str, options: CleaningOptions = STANDARD, k: int = 10
     ) -> None:

@@ -15,8 +15,10 @@ def sql_result(data_dir: str, name: str) -> pa.Table:
     """Run the named SQL over the tables of a data folder, in an in-process DuckDB."""
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:
-            if Path(table_path(data_dir, table)).exists():
-                connection.read_parquet(table_path(data_dir, table)).create_view(table)
+            path = Path(table_path(data_dir, table))
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(table)
         return connection.sql(sql_for(name)).to_arrow_table()
 
 

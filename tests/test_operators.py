@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, combinations, product
 
@@ -19,8 +20,9 @@ from kickstand.operators.ordered import (
     with_running_totals,
 )
 from kickstand.operators.quantiles import continuous_quantile
-from kickstand.plans.names import similar_station_names
+from kickstand.plans.names import merge_misspelt_stations, similar_station_names
 from kickstand.plans.versions import trace_versions
+from kickstand.schema import ENDS
 from kickstand.session import temporary_settings
 from kickstand.sources.inputs import load
 from tests.building import frame, values
@@ -126,6 +128,32 @@ def test_similar_station_names(spark, odd_dir):
     assert values(similar_station_names(spark, odd_dir)) == expected
 
 
+def test_merge_misspelt_stations(spark, odd_dir):
+    spellings, ids = defaultdict(Counter), defaultdict(Counter)
+    for ride, end in product(sql_result(odd_dir, "clean_trips").to_pylist(), ENDS):
+        name = ride[f"{end.name}_3"]
+        form = " ".join(name.lower().split())
+        spellings[form][name] += 1
+        ids[form].update([] if ride[end.id] is None else [ride[end.id]])
+
+    def commonest(counts: Counter):
+        return min(counts, key=lambda value: (-counts[value], value), default=None)
+
+    claims = defaultdict(list)
+    for a, b, distance in close_pairs_by_brute_force(spellings):
+        for rare, common in ((a, b), (b, a)):
+            uses = spellings[common].total()
+            if uses >= 5 * spellings[rare].total() and commonest(ids[rare]) in ids[common]:
+                claims[rare].append((distance, -uses, common))
+    expected = []
+    for form, names in spellings.items():
+        settled = sorted(claim for claim in claims.get(form, []) if claim[2] not in claims)
+        usual = commonest(spellings[settled[0][2] if settled else form])
+        expected += [(name, uses, usual) for name, uses in names.items()]
+    assert len(claims) > 3
+    assert values(merge_misspelt_stations(spark, odd_dir)) == sorted(expected)
+
+
 def test_the_nearest_site_is_found_across_the_pole_and_the_date_line(spark):
     sites = [("pole", 89.9995, 0.0), ("east", 5.0, 179.9999), ("b", 1.0, 1.0), ("a", 1.0, 1.0)]
     points = [(1.0, 1.001), (1.00135, 1.0), (5.0, -179.9999), (89.9995, 180.0)]

@@ -5,14 +5,24 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kickstand import AS_INTENDED, STANDARD, clean
-from kickstand.plans import audit, loading, maintenance, quality, rankings, riders, stations
-from kickstand.schema import TRIP_COLUMNS
+from kickstand import AS_INTENDED, STANDARD
+from kickstand.plans import (
+    audit,
+    cleaning,
+    loading,
+    maintenance,
+    quality,
+    rankings,
+    riders,
+    stations,
+)
+from kickstand.schema import STATION_COLUMNS, TRIP_COLUMNS
 from kickstand.session import temporary_settings
 from kickstand.sources.cleaned import load_cleaned
-from kickstand.sources.inputs import load
+from kickstand.sources.inputs import load, table_path
 from kickstand.sources.tables import MonthlyTable
-from tests.building import input_frame, record, values
+from tests.building import input_frame, record
+from tests.comparing import assert_same_table, sql_result
 from tests.planning import plan_of, recorded_writes
 
 # The JVM interprets methods with more bytes of code than this instead of compiling them.
@@ -36,7 +46,13 @@ def test_cleaning_is_one_stage_with_its_filters_at_the_scan(spark, odd_dir, opti
 
 @pytest.mark.parametrize(
     "query",
-    [load_cleaned, audit.audit_trips, loading.validate_trip_files, quality.implausible_rides],
+    [
+        load_cleaned,
+        audit.audit_trips,
+        cleaning.cleaning_option_impact,
+        loading.validate_trip_files,
+        quality.implausible_rides,
+    ],
 )
 def test_generated_methods_are_small_enough_to_be_compiled(spark, odd_dir, query):
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
@@ -87,17 +103,33 @@ def test_a_merge_reads_whole_rows_only_from_the_months_that_it_touches(spark, od
     assert re.search(r"PartitionFilters: .*= 2023-01", plan_of(steps[-1]))
 
 
-def test_a_hot_route_is_split_when_nothing_can_be_broadcast(spark, data_root):
-    trips = load(spark, str(data_root / "sf0.01"), "trips")
-    hot = trips.withColumns({"start_station_name": F.lit("A"), "end_station_name": F.lit("B")})
-    cleaned = clean(trips.union(hot).union(hot).union(hot))
-    expected = values(quality.find_slow_rides(cleaned))
+@pytest.fixture(scope="module")
+def hot_dir(spark, data_root, tmp_path_factory):
+    """A data folder in which three quarters of the rides share one route and one rider class."""
+    sample, folder = str(data_root / "sf0.01"), str(tmp_path_factory.mktemp("hot"))
+    trips = load(spark, sample, "trips")
+    hot = trips.withColumns({name: F.lit(name) for name in (*STATION_COLUMNS, "member_casual")})
+    trips.union(hot).union(hot).union(hot).write.parquet(table_path(folder, "trips"))
+    load(spark, sample, "stations").write.parquet(table_path(folder, "stations"))
+    return folder
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.duration_outliers,
+        rankings.top_routes_by_rider_class,
+        stations.check_station_register,
+    ],
+)
+def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, hot_dir, query):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with temporary_settings(spark, scaled_down):
-        slow = quality.find_slow_rides(cleaned)
-        assert values(slow) == expected
-        assert "skew=true" in plan_of(slow, "simple")
+        result = query(spark, hot_dir)
+        assert_same_table(result, sql_result(hot_dir, query.__name__))
+        assert "skew=true" in plan_of(result, "simple")

@@ -22,18 +22,16 @@ STARTS = [
     (("Pop-up", None, 41.5), ("Pop-up", None, 41.5), None),
 ]
 
-# A name, its uses, and its usual spelling. The misspellings are deliberate.
+# A name, its station id, its uses, and its usual spelling. The misspellings are deliberate.
 SPELLINGS = [
-    ("Harbour Street", 500, "Harbour Street"),
-    (" HARBOUR  STREET\n", 400, "Harbour Street"),
-    ("Habrour street", 20, "Harbour Street"),
-    ("Habrour sreet", 1, "Habrour sreet"),
-    ("Arbour Street", 300, "Arbour Street"),
-    ("Pier 11 Gate", 90, "Pier 11 Gate"),
-    ("Pier 12 Gate", 1, "Pier 12 Gate"),
-    ("Elm", 90, "Elm"),
-    ("Elk", 1, "Elk"),
-    ("", 1, ""),
+    ("Harbour Street", "S1", 50, "Harbour Street"),
+    (" HARBOUR \N{NO-BREAK SPACE}STREET\n", None, 40, "Harbour Street"),
+    ("Habrour street", "S1", 10, "Harbour Street"),
+    ("Habrour sreet", "S1", 1, "Habrour sreet"),
+    ("Harbour Streets", "S1", 30, "Harbour Streets"),
+    ("Arbour Street", "S2", 1, "Arbour Street"),
+    ("Harbor Street", None, 1, "Harbor Street"),
+    ("", "", 1, ""),
 ]
 
 
@@ -60,8 +58,9 @@ def test_repaired_names_save_their_rides(trips, register):
 
 
 def test_rare_spellings_yield_to_common_ones(spark):
-    names = frame(spark, "station_name string, uses long", [row[:2] for row in SPELLINGS])
-    assert values(choose_spellings(names)) == sorted(SPELLINGS)
+    ends = [(name, station_id) for name, station_id, uses, _ in SPELLINGS for _ in range(uses)]
+    found = choose_spellings(frame(spark, "station_name string, station_id string", ends))
+    assert values(found) == sorted((name, uses, usual) for name, _, uses, usual in SPELLINGS)
 
 
 def test_only_a_busy_station_that_is_silent_alone_has_an_outage(spark):

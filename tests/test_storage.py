@@ -36,8 +36,8 @@ def test_all_schema_problems_are_named(spark):
 
 
 def test_extra_columns_pass_through_unless_they_would_be_overwritten(spark, tmp_path):
-    trips = trips_frame(spark, ride()).withColumn("fare", F.lit(2.5))
-    assert values(store_cleaned(trips, str(tmp_path / "a")), "ride_id", "fare") == [("R1", 2.5)]
+    trips = trips_frame(spark, ride()).withColumn("fare.net", F.lit(2.5))
+    assert values(store_cleaned(trips, str(tmp_path / "a")), "`fare.net`") == [2.5]
     with pytest.raises(SchemaError, match="Month"):
         store_cleaned(trips.withColumn("Month", F.lit(1)), str(tmp_path / "b"))
 
