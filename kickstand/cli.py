@@ -1,15 +1,19 @@
 """The command line: one subcommand per job, and `query` for any named query."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.catalog import named_queries
 from kickstand.operators.cleaning import clean
 from kickstand.plans import audit, cleaning, dashboard, loading, maintenance, repair, study
-from kickstand.rules import SWITCHES, CleaningOptions
+from kickstand.rules import STANDARD, SWITCHES, CleaningOptions
+from kickstand.schema import SchemaError
 from kickstand.session import build_session
 from kickstand.sources.cleaned import register_views
 from kickstand.sources.exports import read_export_folder
@@ -47,7 +51,12 @@ _FEED_STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
     args = _parser().parse_args(argv)
-    args.run(args)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("kickstand").setLevel(logging.INFO)
+    try:
+        args.run(args)
+    except (SchemaError, FileExistsError, FileNotFoundError) as problem:
+        raise SystemExit(f"kickstand: {problem}") from problem
 
 
 def _parser() -> ArgumentParser:
@@ -61,8 +70,12 @@ def _parser() -> ArgumentParser:
             added.add_argument(name, help=_ARGUMENTS[name])
         if "trips" in names:
             added.add_argument("--format", default="parquet", help="parquet, orc, or table")
-        for switch in SWITCHES if cleans else ():
-            added.add_argument("--" + switch.replace("_", "-"), action="store_true")
+        if cleans:
+            added.add_argument(
+                "--options", type=_options_file, default=STANDARD, help="a JSON file of options"
+            )
+            for switch in SWITCHES:
+                added.add_argument("--" + switch.replace("_", "-"), action="store_true")
         return added
 
     command(_list, cleans=False)
@@ -87,11 +100,19 @@ def _parser() -> ArgumentParser:
     stream = command(_stream, "landing", "target", cleans=True)
     stream.add_argument("--job", choices=[*_FEED_STREAMS, "exports"], default="clean")
     stream.add_argument("--every", help='keep running, with a batch at an interval like "1 minute"')
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such portions")
     return parser
 
 
+def _options_file(path: str) -> CleaningOptions:
+    try:
+        return CleaningOptions.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as problem:
+        raise ArgumentTypeError(problem) from problem
+
+
 def _options(args: Namespace) -> CleaningOptions:
-    return CleaningOptions(**{switch: getattr(args, switch) for switch in SWITCHES})
+    return replace(args.options, **{switch: True for switch in SWITCHES if getattr(args, switch)})
 
 
 def _session() -> SparkSession:
@@ -193,9 +214,10 @@ def _stream(args: Namespace) -> None:
     """Process the files that have landed since the last run, once or continuously."""
     spark = _session()
     if args.job == "exports":
-        job = CleanExports(watch_exports(spark, args.landing), args.target, _options(args))
+        lines = watch_exports(spark, args.landing, args.files_per_batch)
+        job = CleanExports(lines, args.target, _options(args))
     else:
-        feed = watch_table(spark, args.landing, "trip_feed")
+        feed = watch_table(spark, args.landing, "trip_feed", args.files_per_batch)
         job = _FEED_STREAMS[args.job](feed, args.target, _options(args))
     if args.every:
         job.start(args.every)

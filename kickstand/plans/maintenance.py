@@ -1,5 +1,7 @@
 """Keeping stored results current: merging corrections, refreshing counts, rebuilding months."""
 
+import logging
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from kickstand.sources.inputs import load
 from kickstand.sources.scratch import materialize, scratch_path
 from kickstand.sources.tables import MonthlyTable, NumberedFolders, create_table
 
+logger = logging.getLogger(__name__)
+
 _COUNTERS = ("count_before", "removed_rows", "added_rows")
 
 
@@ -37,6 +41,7 @@ def merge_feed(table: MonthlyTable, feed: DataFrame, options: CleaningOptions =
     outdated = materialize(stored_ids.join(latest, "ride_id", "semi").distinct())
     touched = outdated.select(table.MONTH).union(incoming.select(year_month("started_at")))
     months = [month for (month,) in touched.distinct().collect()]
+    logger.info("the feed changes %d months", len(months))
     staying = stored.where(F.col(table.MONTH).isin(months)).join(outdated, "ride_id", "anti")
     table.replace(months, staying.unionByName(incoming, allowMissingColumns=True), version)
 
@@ -44,7 +49,13 @@ def merge_feed(table: MonthlyTable, feed: DataFrame, options: CleaningOptions =
 def reclean_months(
     table: MonthlyTable, trips: DataFrame, months: Collection[str], options: CleaningOptions
 ) -> None:
-    """Replace `months` (yyyy-MM) of `table` with their raw rides, cleaned under `options`."""
+    """Replace `months` (yyyy-MM) of `table` with their raw rides, cleaned under `options`.
+
+    Corrections that were merged into these months are replaced too; merge the feed again for them.
+    """
+    misspelt = [month for month in months if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month)]
+    if misspelt:
+        raise ValueError(f"a month is written yyyy-MM, unlike {', '.join(misspelt)}")
     table.replace(months, clean(trips, options), table.version())
 
 

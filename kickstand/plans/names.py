@@ -68,8 +68,8 @@ def propose_affixes(
 def apply_rule_table(names: DataFrame, rules: DataFrame) -> DataFrame:
     """Run a table of rules over `names`, pass by pass, adding `final_name` and `rules_fired`.
 
-    The rules stay a table of any size. A name is cut at the affix lengths that a pass uses, the
-    pieces are joined to the pass's rules, and the match with the lowest `rule_id` fires.
+    The rules stay a table of any size; only each pass's affix lengths are collected. A name is cut
+    at these lengths, the pieces are joined to the pass's rules, and the lowest `rule_id` fires.
     """
     rules = rules.where(F.col("affix") != "")
     passes = rules.groupBy("pass_no").agg(F.collect_set(F.length("affix"))).collect()

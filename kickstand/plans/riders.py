@@ -54,6 +54,7 @@ def summarise_classes(cleaned: DataFrame) -> DataFrame:
         .select(
             RIDER,
             "rides",
+            # This window has no partitions, but sees only one row per rider class.
             share_within("rides").alias("ride_share"),
             *(f"{figure}_minutes" for figure in ("mean", "stddev", "median", "p90")),
             "weekend_share",

@@ -74,6 +74,7 @@ def estimate_frequent_routes(cleaned: DataFrame, one_in: int = 1000) -> DataFram
             F.call_function("approx_top_k_accumulate", F.col("route"), tracked).alias("sketch"),
             F.count("*").alias("rides"),
         )
+        # Unlike a global aggregate, a constant key gives no row if there are no sketches.
         .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),

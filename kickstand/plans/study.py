@@ -1,5 +1,6 @@
 """The whole study in one job: load the exports, audit, clean, store and rank."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from kickstand.sources.inputs import load
 from kickstand.sources.scratch import scratch_path
 from kickstand.sources.tables import create_table
 
+logger = logging.getLogger(__name__)
+
 
 def conduct_study(
     trips: DataFrame, lines: DataFrame, target: str, options: CleaningOptions = STANDARD
@@ -31,6 +34,7 @@ def conduct_study(
 
     def ensure(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         if (outputs / name).exists():
+            logger.info("keeping %s from an earlier run", name)
             return trips.sparkSession.read.parquet((outputs / name).path)
         return create_table(compute(), (outputs / name).path)
 

@@ -1,5 +1,6 @@
 """What counts as a usable ride and as a clean station name."""
 
+import json
 from dataclasses import dataclass
 from typing import Literal
 
@@ -102,6 +103,23 @@ class CleaningOptions:
     name_rules: tuple[NameRule, ...] = NAME_RULES
     rack_prefix: str = PUBLIC_RACK_PREFIX
 
+    @classmethod
+    def from_json(cls, text: str) -> "CleaningOptions":
+        """Options from a JSON object of attributes. A name rule is an [anchor, affix] pair."""
+        given = json.loads(text)
+        for name, value in given.items():
+            if name not in vars(STANDARD):
+                raise ValueError(f"{name} is no cleaning option")
+            default = getattr(STANDARD, name)
+            expected = list if isinstance(default, tuple) else type(default)
+            if type(value) is not expected:
+                raise ValueError(f"{name} must be of type {expected.__name__}")
+        if "name_rules" in given:
+            given["name_rules"] = tuple(NameRule(*rule) for rule in given["name_rules"])
+        if "service_patterns" in given:
+            given["service_patterns"] = tuple(given["service_patterns"])
+        return cls(**given)
+
 
 SWITCHES = ("keep_out_of_station", "longest_match", "elapsed_duration", "inclusive_minimum")
 

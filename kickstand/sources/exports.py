@@ -39,9 +39,10 @@ _FORMATS = {
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The `file_name` and `line_text` of all lines in a folder's CSV files, as a batch or stream.
 
+    The files may be compressed with gzip or bzip2; a gzip file is read by a single task.
     `split_start` is the offset of the piece of the file from which a task read the line.
     """
-    lines = reader.options(lineSep="\n", pathGlobFilter="*.csv").text(folder)
+    lines = reader.options(lineSep="\n", pathGlobFilter="*.{csv,csv.gz,csv.bz2}").text(folder)
     # Spark reports the name percent-encoded, but leaves plus signs as they are.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return lines.select(

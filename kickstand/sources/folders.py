@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and their all-or-nothing publication."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
@@ -8,6 +9,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A path, accessed through the Hadoop file system and credentials of the Spark session."""
@@ -95,3 +98,4 @@ class Folder:
         except BaseException:
             self._file_system.delete(staging._location, True)
             raise
+        logger.info("published %s", self.path)

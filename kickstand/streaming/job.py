@@ -27,6 +27,10 @@ LARGE_STATE = {
 }
 
 
+class OutOfOrderError(RuntimeError):
+    """Records came after a job had let go of the state that they belong to."""
+
+
 class StreamJob(ABC):
     """One or more streaming queries that keep results and checkpoints in a target folder."""
 
@@ -56,7 +60,10 @@ class StreamJob(ABC):
             ]
 
     def run(self) -> DataFrame:
-        """Process all input that has arrived, stop, and return the result."""
+        """Process all input that has arrived, stop, and return the result.
+
+        Fails rather than return a result from which a watermark has just kept records out.
+        """
         queries = self.start(every=None)
         try:
             for query in queries:
@@ -64,6 +71,10 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        batches = (batch for query in queries for batch in query.recentProgress)
+        states = (state for batch in batches for state in batch.stateOperators)
+        if any(state.numRowsDroppedByWatermark for state in states):
+            raise OutOfOrderError(f"{self.target.path} lacks records that were fed out of order")
         return self.result()
 
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:

@@ -1,8 +1,10 @@
-"""Stopping a job at the worst moment."""
+"""Stopping a job, or one of its tasks, at the worst moment."""
 
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from kickstand.sources.folders import Folder
 
@@ -23,3 +25,14 @@ def stopped_before(name: str):
         patch.setattr(Folder, "publish", publish_or_stop)
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task that reads them dies after doing so."""
+
+    def read_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost on purpose")
+
+    return rows.mapInArrow(read_then_fail, rows.schema)

@@ -64,6 +64,31 @@ def test_switches_reach_the_cleaning(run, spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "out")), "ride_id") == ["day", "night"]
 
 
+def test_rules_come_from_a_file_and_combine_with_switches(run, spark, tmp_path):
+    (tmp_path / "rules.json").write_text('{"name_rules": [["suffix", " St"]]}')
+    run("clean ~/trips.parquet ~/out --options ~/rules.json --elapsed-duration")
+    assert values(spark.read.parquet(str(tmp_path / "out")), "start_station_name_3") == ["Oak"] * 2
+
+
+@pytest.mark.parametrize(
+    "text, complaint",
+    [
+        ('{"longest": true}', "longest is no cleaning option"),
+        ('{"service_patterns": "%Depot"}', "service_patterns must be of type list"),
+    ],
+)
+def test_faulty_options_are_refused(run, tmp_path, capsys, text, complaint):
+    (tmp_path / "rules.json").write_text(text)
+    with pytest.raises(SystemExit):
+        run("audit ~/trips.parquet --options ~/rules.json")
+    assert complaint in capsys.readouterr().err
+
+
+def test_an_existing_target_ends_the_job_with_a_message(run):
+    with pytest.raises(SystemExit, match="exports already exists"):
+        run("clean ~/trips.parquet ~/exports")
+
+
 def test_a_table_is_created_merged_into_and_rebuilt(run, spark, tmp_path):
     run("clean ~/trips.parquet ~/table --by-month")
     run("merge ~/trip_feed.parquet ~/table")

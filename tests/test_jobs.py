@@ -12,7 +12,7 @@ from kickstand.sources.inputs import load
 from kickstand.sources.tables import MonthlyTable
 from tests.building import at, input_frame, record, ride, trips_frame, values
 from tests.comparing import assert_same_table, sql_result
-from tests.stopping import stopped_before
+from tests.stopping import failing_once, stopped_before
 
 
 def files_under(folder) -> dict[Path, int]:
@@ -86,6 +86,8 @@ def test_rebuilding_replaces_and_removes_only_the_chosen_months(spark, tmp_path)
     table.create(clean(trips_frame(spark, *rides)))
     january = files_under(table.month_folders()["2023-01"])
     trips = trips_frame(spark, rides[1], ride("night", "2023-02-01 23:55"), ride("not chosen"))
+    with pytest.raises(ValueError, match="unlike 2023-2"):
+        maintenance.reclean_months(table, trips, ["2023-2"], AS_INTENDED)
     with stopped_before("version=1"):
         maintenance.reclean_months(table, trips, ["2023-02", "2023-03"], AS_INTENDED)
     for _ in range(2):
@@ -106,6 +108,13 @@ def test_a_stopped_study_keeps_its_finished_outputs(spark, odd_dir, tmp_path):
     assert_same_table(cleaned, sql_result(odd_dir, "both_years_cleaned"))
 
 
+def test_a_study_survives_the_loss_of_its_tasks(spark, odd_dir, tmp_path):
+    inputs = (failing_once(load(spark, odd_dir, table)) for table in ("trips", "trip_file_lines"))
+    assert_same_table(study.conduct_study(*inputs, str(tmp_path)), sql_result(odd_dir, "run_study"))
+    cleaned = spark.read.parquet(str(tmp_path / "cleaned_data"))
+    assert_same_table(cleaned, sql_result(odd_dir, "both_years_cleaned"))
+
+
 def test_a_study_of_unfit_input_writes_nothing(spark, odd_dir, tmp_path):
     trips, lines = load(spark, odd_dir, "trips"), load(spark, odd_dir, "trip_file_lines")
     with pytest.raises(ValueError, match="ended_at is missing"):

@@ -1,5 +1,7 @@
 """Reading inputs and publishing outputs, also when a run fails or meets another."""
 
+import bz2
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -131,3 +133,10 @@ def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path):
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         found = values(read_export_folder(spark, str(tmp_path)))
     assert found == [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+
+
+def test_compressed_exports_are_read(spark, tmp_path):
+    (tmp_path / "a.csv.bz2").write_bytes(bz2.compress(b"first\n"))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"second\n"))
+    found = values(read_export_folder(spark, str(tmp_path)))
+    assert found == [("a.csv.bz2", 1, "first"), ("b.csv.gz", 1, "second")]

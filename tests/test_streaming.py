@@ -11,6 +11,7 @@ from kickstand.sources.inputs import load, table_path
 from kickstand.streaming.departures import BusySpells, HourlyDepartures
 from kickstand.streaming.inputs import watch_exports, watch_table
 from kickstand.streaming.intake import CleanExports, CleanFeed, DropRepeats
+from kickstand.streaming.job import OutOfOrderError
 from kickstand.streaming.leaderboard import DailyLeaderboard
 from kickstand.streaming.monitoring import HourlyAudit, NewStationNames, known_station_names
 from tests.building import arrow_table, at, record, values
@@ -114,6 +115,13 @@ def test_a_start_in_the_far_future_makes_no_other_record_late(spark, landing, ta
     assert values(job.late_records(), "record_id") == [2]
 
 
+def test_files_out_of_order_do_not_go_missing_silently(spark, landing, target):
+    for day in ("2023-02-01", "2023-02-02", "2023-01-01"):
+        deliver(landing, arrow_table("trip_feed", [record(1, f"{day} 11:00", start=day)]))
+    with pytest.raises(OutOfOrderError):
+        BusySpells(watch_table(spark, str(landing), "trip_feed", 1), target).run()
+
+
 def test_a_running_stream_joins_spells_and_drops_old_state(spark, landing, target):
     def arrive(received, *starts):
         records = [record(0, received, start=f"{received[:10]} {start}") for start in starts]
