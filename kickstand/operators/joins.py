@@ -1,4 +1,4 @@
-"""Joins beyond plain equality: null-safe keys and nearest neighbours."""
+"""Joins beyond the plain one: null-safe keys, checked broadcasts and nearest neighbours."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from kickstand.functions.geo import cartesian_km, great_circle_km, is_valid_point
 from kickstand.sources.scratch import materialize
 
+# The rows, of a few numbers each, up to which `broadcast_if_small` broadcasts a table.
+MAX_BROADCAST_ROWS = 2_000_000
+
 _POINT = ("lat", "lng")
 _AXES = ("_x", "_y", "_z")
 
@@ -21,6 +24,12 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(numbers: DataFrame) -> DataFrame | None:
+    """A table of a few numeric columns, marked for broadcasting; None if it has too many rows."""
+    stored = materialize(numbers)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else None
+
+
 class SiteIndex:
     """Finds the nearest of some `sites`, which have `lat` and `lng`, within `radius_m` of a point.
 

@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.conditions import all_of
-from kickstand.sources.scratch import materialize
+from kickstand.operators.joins import broadcast_if_small
 
 MAY_REPEAT = "_may_repeat"
 
-# The number of 64-bit hashes up to which they are broadcast.
-MAX_BROADCAST_HASHES = 2_000_000
-
 
 def flag_possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `MAY_REPEAT`, which is false only for rows that share their `columns` with no other.
@@ -22,10 +19,10 @@ def flag_possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     digest = F.xxhash64(*columns)
     hashes = rows.groupBy(digest.alias("_digest")).count()
-    recurring = materialize(hashes.where(F.col("count") > 1).select("_digest"))
-    if recurring.count() > MAX_BROADCAST_HASHES:
+    recurring = broadcast_if_small(hashes.where(F.col("count") > 1).select("_digest"))
+    if recurring is None:
         return rows.withColumn(MAY_REPEAT, F.lit(True))
-    looked_up = rows.join(F.broadcast(recurring), digest == F.col("_digest"), "left")
+    looked_up = rows.join(recurring, digest == F.col("_digest"), "left")
     return looked_up.withColumn(MAY_REPEAT, F.isnotnull("_digest")).drop("_digest")
 
 

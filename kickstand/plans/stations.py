@@ -11,7 +11,7 @@ from kickstand.functions.geo import distance_km, is_valid_point
 from kickstand.functions.names import cleaned_name
 from kickstand.functions.times import date_of, time_slot
 from kickstand.operators.graph import connected_components
-from kickstand.operators.joins import SiteIndex
+from kickstand.operators.joins import SiteIndex, broadcast_if_small
 from kickstand.operators.ordered import BLOCK, with_previous_value
 from kickstand.operators.quantiles import continuous_medians
 from kickstand.operators.reshape import ride_ends
@@ -104,26 +104,45 @@ def recover_names(trips: DataFrame) -> DataFrame:
     instant appears once per name, and which is worked through in blocks of an hour.
     """
     moment = ["station_id", "event_time"]
+    nameless = F.isnull("raw_name")
     ends = ride_ends(trips, "ride_id", "side", *moment, "raw_name").dropna(subset="station_id")
-    timeline = (
-        ends.where(F.isnotnull("event_time"))
-        .select(*moment, "raw_name")
-        .distinct()
-        .withColumn(BLOCK, time_slot("event_time", timedelta(hours=1)))
-    )
+    questions = materialize(ends.where(nameless))
+    timeline = _thin_out(ride_ends(trips, *moment, "raw_name").dropna(subset=moment), questions)
+    timeline = timeline.withColumn(BLOCK, time_slot("event_time", timedelta(hours=1)))
     # Within an instant the smallest name comes last, followed by the ends that need it.
     order = ["event_time", F.desc_nulls_last("raw_name")]
     sighting = F.when(
-        F.isnotnull("raw_name"),
+        ~nameless,
         F.struct(F.col("raw_name").alias("filled_name"), F.col("event_time").alias("name_seen_at")),
     )
-    nameless = F.isnull("raw_name")
     answers = with_previous_value(timeline, ["station_id"], order, "last", sighting, only=nameless)
-    answers = materialize(answers.select(*moment, "last.*"))
-    filled = ends.where(nameless).join(answers, moment, "left")
+    filled = questions.join(materialize(answers.select(*moment, "last.*")), moment, "left")
     return filled.select("ride_id", "side", *moment, "filled_name", "name_seen_at")
 
 
+def _thin_out(ends: DataFrame, questions: DataFrame) -> DataFrame:
+    """The distinct `ends`, less many that cannot be the last one before any of the `questions`.
+
+    In a stretch of a day's hours without a question about the id, only each name's last end counts.
+    """
+    day = date_of("event_time")
+    station_day = F.xxhash64("station_id", day)
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("event_time"))
+    asked = broadcast_if_small(
+        questions.groupBy(station_day.alias("station_day")).agg(F.bit_or(hour_bit).alias("hours"))
+    )
+    if asked is None:
+        return ends.distinct()
+    stretch = F.bit_count(F.col("hours").bitwiseAND(hour_bit - 1))
+    instant_if_asked = F.when(F.col("hours").bitwiseAND(hour_bit) != 0, F.col("event_time"))
+    return (
+        ends.join(asked, station_day == F.col("station_day"), "left")
+        .groupBy("station_id", "raw_name", day.alias("day"), stretch, instant_if_asked)
+        .agg(F.max("event_time").alias("event_time"))
+        .select(*ends.columns)
+    )
+
+
 def snap_loose_ends(trips: DataFrame, stations: DataFrame, radius_m: float = 150) -> DataFrame:
     """For each ride end outside any station, the nearest registered one within `radius_m`."""
     ends = ride_ends(trips, "ride_id", "side", *_POINT, "station_id", "raw_name")

@@ -27,7 +27,7 @@ from kickstand.session import temporary_settings
 from kickstand.sources.inputs import load
 from tests.building import frame, values
 from tests.comparing import assert_same_table, sql_result
-from tests.planning import plan_of
+from tests.planning import plan_of, recorded_writes
 
 
 @pytest.fixture
@@ -114,12 +114,16 @@ def test_very_long_texts_are_compared_whole(spark):
     assert values(lengths) == [(399_999, 1), (399_999, 2)]
 
 
-@pytest.mark.parametrize("name", ["audit_trips", "duplicate_rows", "conflicting_ride_ids"])
-def test_repeats_are_found_when_there_are_too_many_to_broadcast(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr("kickstand.operators.profiling.MAX_BROADCAST_HASHES", 1)
-    found = named_queries()[name](spark, odd_dir)
-    assert "Join" not in plan_of(found)
-    assert_same_table(found, sql_result(odd_dir, name))
+@pytest.mark.parametrize(
+    "name", ["audit_trips", "duplicate_rows", "conflicting_ride_ids", "backfill_station_names"]
+)
+def test_results_are_the_same_with_too_much_to_broadcast(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr("kickstand.operators.joins.MAX_BROADCAST_ROWS", 1)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with recorded_writes() as steps:
+            found = named_queries()[name](spark, odd_dir)
+        assert not any("Broadcast" in plan_of(step) for step in (*steps, found))
+        assert_same_table(found, sql_result(odd_dir, name))
 
 
 def test_similar_station_names(spark, odd_dir):
