@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.aggregates import total_if
 from kickstand.functions.times import date_of
 from kickstand.schema import ORIGIN
 from kickstand.sources.cleaned import load_cleaned
+from kickstand.sources.scratch import materialize
 
 # Rides that each weekday is credited with, so that a quiet station gets an even week.
 _WEEKDAY_PRIOR = 10
@@ -19,34 +20,40 @@ def forecast_departures(
     cutoff: date,
     days: int = 14,
     min_rides: int = 20,
-    half_life_days: float = 14,
+    station_half_life: float = 14,
+    town_half_life: float = 4,
 ) -> DataFrame:
     """Forecast and actual departures per station for `days` dates from `cutoff` on.
 
-    A forecast is the station's recent daily level, as an exponentially weighted mean, times its
-    own pattern over the week. Only rides before the cutoff enter into it.
+    A forecast is the station's daily level times its own pattern over the week. A single station
+    has to be averaged over many days, which lags behind the season. The whole town can be averaged
+    over few, and how far that is ahead of its long average corrects every station. Half-lives are
+    in days, and only rides before the cutoff enter into a forecast.
     """
-    decay = 0.5 ** (1 / half_life_days)
     age = F.datediff(F.lit(cutoff), "ride_date") - 1
     past, ahead = age >= 0, age.between(-days, -1)
     weekday = F.weekday("ride_date")
-    stations = (
-        cleaned.groupBy(ORIGIN, date_of("started_at").alias("ride_date"))
-        .count()
+
+    def level(half_life: float) -> Column:
+        decay = 0.5 ** (1 / half_life)
         # Decimals add up to the same total in any order, which keeps the forecast repeatable.
-        .withColumn("weighted", F.when(past, F.col("count") * decay**age).cast("decimal(24,9)"))
-        .groupBy(ORIGIN)
+        weighted = F.sum(F.when(past, F.col("count") * decay**age).cast("decimal(24,9)"))
+        days_open = F.greatest(F.max(age + 1), F.lit(7))
+        return weighted.cast("double") * (1 - decay) / (1 - decay**days_open)
+
+    daily = materialize(cleaned.groupBy(ORIGIN, date_of("started_at").alias("ride_date")).count())
+    lead = F.try_divide(level(town_half_life), level(station_half_life))
+    season = daily.agg(F.coalesce(lead, F.lit(1.0))).scalar()
+    stations = (
+        daily.groupBy(ORIGIN)
         .agg(
             total_if(past, "count").alias("history"),
-            F.max(age + 1).alias("days_open"),
-            F.sum("weighted").alias("recent"),
+            level(station_half_life).alias("level"),
             F.array(*(total_if(past & (weekday == d), "count") for d in range(7))).alias("week"),
             F.collect_list(F.when(ahead, F.struct("ride_date", "count"))).alias("actuals"),
         )
         .where(F.col("history") >= min_rides)
     )
-    level = F.col("recent").cast("double") * (1 - decay)
-    level /= 1 - decay ** F.greatest("days_open", F.lit(7))
     pattern = (F.get("week", weekday) + _WEEKDAY_PRIOR) / (F.col("history") / 7 + _WEEKDAY_PRIOR)
     actual = F.map_from_entries("actuals")[F.col("ride_date")]
     horizon = F.sequence(F.lit(cutoff), F.date_add(F.lit(cutoff), days - 1))
@@ -54,7 +61,7 @@ def forecast_departures(
         ORIGIN,
         "ride_date",
         F.coalesce(actual, F.lit(0)).alias("actual_rides"),
-        (level * pattern).alias("forecast_rides"),
+        (F.col("level") * season * pattern).alias("forecast_rides"),
     )
 
 

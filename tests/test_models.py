@@ -146,6 +146,18 @@ def test_the_forecast_beats_last_week_and_does_not_look_ahead(spark, data_root):
     assert [row[3] for row in values(blind)] == [row[3] for row in found]
 
 
+def test_the_forecast_follows_a_town_that_has_grown_busier(spark):
+    cutoff = date(2023, 5, 1)
+    rides_by_age = {age: 20 if age <= 12 else 10 for age in range(1, 85)}
+    rides = (
+        ride(start=f"{cutoff - timedelta(days=age)} 10:00")
+        for age, count in rides_by_age.items()
+        for _ in range(count)
+    )
+    forecast = demand.forecast_departures(clean(trips_frame(spark, *rides)), cutoff)
+    assert np.mean(values(forecast, "forecast_rides")) == pytest.approx(20, rel=0.1)
+
+
 def test_planted_anomalies_are_flagged_among_ordinary_rides(spark, sample_dir):
     in_town = {"start_lat": 43.33, "start_lng": -34.42, "end_lat": 43.34, "end_lng": -34.43}
     planted = {
