@@ -42,7 +42,7 @@ def close_pairs(texts: DataFrame, column: str, crowd: int = 100) -> DataFrame:
         candidates.append(_pair_up(entries.join(crowded, "bucket", "anti")))
         if crowded.isEmpty():
             break
-        entries = entries.join(crowded, "bucket", "semi")
+        entries = _without_common_ends(entries.join(crowded, "bucket", "semi"))
 
     is_short = F.length("text_a") <= _SHORT_TEXT
     distance = F.when(is_short, F.levenshtein("text_a", "text_b", MAX_EDITS))
@@ -112,6 +112,24 @@ def _crowded_buckets(entries: DataFrame, crowd: int) -> DataFrame:
     return sizes.where(F.col("n") > crowd).select("bucket")
 
 
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the start and end of `rest` that a whole bucket shares, which changes no distance.
+
+    Splitting would only halve such boilerplate, and multiply the entries each time.
+    """
+
+    def common_start(text: Column) -> Column:
+        return _shared_length(F.min(text), F.max(text), F.left)
+
+    rest, size, head, tail = map(F.col, ("rest", "size", "head", "tail"))
+    common = entries.groupBy("bucket").agg(
+        common_start(rest).alias("head"), common_start(F.reverse(rest)).alias("tail")
+    )
+    cut = F.least(head + tail, size)
+    shorter = {"rest": F.substring(rest, head + 1, F.length(rest) - cut), "size": size - cut}
+    return entries.join(materialize(common), "bucket").withColumns(shorter)
+
+
 def _pair_up(entries: DataFrame) -> DataFrame:
     filed = entries.where(~F.col("seeks")).select("bucket", F.col("text").alias("partner"))
     met = entries.where("seeks").join(filed, "bucket").where(F.col("text") != F.col("partner"))

@@ -106,6 +106,16 @@ def test_no_close_pair_is_missed(spark, crowd):
     assert values(found) == close_pairs_by_brute_force(texts)
 
 
+def test_long_shared_boilerplate_does_not_multiply_the_work(spark):
+    draw = random.Random(4)
+    stands = {"".join(draw.choices("abcdef", k=draw.randint(4, 6))) for _ in range(150)}
+    texts = {f"{'see note ' * 30}{stand}{' dock moved' * 200}" for stand in stands}
+    with recorded_writes() as steps:
+        found = close_pairs(frame(spark, "text string", [(text,) for text in texts]), "text", 20)
+    assert values(found) == close_pairs_by_brute_force(texts)
+    assert max(step.count() for step in steps) < 2000 * len(texts)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     text = "".join(random.Random(3).choices("ab é\U0001f6b2", k=200_000))
     texts = [text, text[:-1], f"x{text[1:150_000]}{text[150_001:]}", f"xy{text}z"]
