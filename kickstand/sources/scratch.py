@@ -1,26 +1,34 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names."""
 
-import tempfile
+import os
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kickstand.session import temporary_settings
 from kickstand.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "KICKSTAND_WORK_DIR"
+
+# Once a result is stored, nothing needs the shuffle files behind it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset. It then works in the folder that the environment
+    variable `KICKSTAND_WORK_DIR` names, or else in `_work` under its warehouse.
+    """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="kickstand-")
-    spark.conf.set(CHECKPOINT_SETTING, folder)
-    return folder
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{warehouse}/_work"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -43,5 +51,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = (_intermediates(spark, shared_folder(spark)) / uuid4().hex).path
-    rows.write.parquet(path)
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
