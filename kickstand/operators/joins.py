@@ -1,4 +1,4 @@
-"""Joins beyond the plain one: null-safe keys, checked broadcasts and nearest neighbours."""
+"""Joins beyond the plain one: null-safe keys and nearest neighbours."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from kickstand.functions.geo import cartesian_km, great_circle_km, is_valid_point
 from kickstand.sources.scratch import materialize
 
-# The rows, of a few numbers each, up to which `broadcast_if_small` broadcasts a table.
-MAX_BROADCAST_ROWS = 2_000_000
-
 _POINT = ("lat", "lng")
 _AXES = ("_x", "_y", "_z")
 
@@ -24,14 +21,8 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_if_small(numbers: DataFrame) -> DataFrame | None:
-    """A table of a few numeric columns, marked for broadcasting; None if it has too many rows."""
-    stored = materialize(numbers)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else None
-
-
 class SiteIndex:
-    """Finds the nearest of some `sites`, which have `lat` and `lng`, within `radius_m` of a point.
+    """Finds those of some `sites`, which have `lat` and `lng`, within `radius_m` of a point.
 
     Space is cut into cubes, and each cube lists the distinct site positions that reach into it.
     A point looks up its own cube and chooses from that list, so points are neither multiplied
@@ -56,16 +47,20 @@ class SiteIndex:
 
         A point's `lat` and `lng` must be valid or null. Ties go to the smaller id.
         """
+        found = self._look_up(points).withColumn("_nearest", F.array_min("_in_reach"))
+        return found.select(*points.columns, f"_nearest.{self._site_id}", "_nearest.distance_m")
+
+    def with_all_in_reach(self, points: DataFrame, name: str) -> DataFrame:
+        """Add `name`, the ids of the sites within reach; the smallest of those at one position."""
+        ids = F.coalesce(f"_in_reach.{self._site_id}", F.array())
+        return self._look_up(points).select(*points.columns, ids.alias(name))
 
+    def _look_up(self, points: DataFrame) -> DataFrame:
         def measure(site: Column) -> Column:
             metres = 1000 * great_circle_km(F.col("lat"), F.col("lng"), site["lat"], site["lng"])
             return F.struct(metres.alias("distance_m"), site["id"].alias(self._site_id))
 
         measured = F.transform("_sites", measure)
         in_reach = F.filter(measured, lambda site: site["distance_m"] <= self._radius_m)
-        return (
-            points.withColumns(self._cube)
-            .join(self._cubes, list(_AXES), "left")
-            .withColumn("_nearest", F.array_min(in_reach))
-            .select(*points.columns, f"_nearest.{self._site_id}", "_nearest.distance_m")
-        )
+        listed = points.withColumns(self._cube).join(self._cubes, list(_AXES), "left")
+        return listed.withColumn("_in_reach", in_reach)

@@ -6,33 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.conditions import all_of
-from kickstand.operators.joins import broadcast_if_small
-
-MAY_REPEAT = "_may_repeat"
-
-
-def flag_possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `MAY_REPEAT`, which is false only for rows that share their `columns` with no other.
-
-    Only a hash per row is shuffled, and the few hashes that recur are broadcast. If there are too
-    many for that, every row is flagged: grouping them all then costs less than a join would.
-    """
-    digest = F.xxhash64(*columns)
-    hashes = rows.groupBy(digest.alias("_digest")).count()
-    recurring = broadcast_if_small(hashes.where(F.col("count") > 1).select("_digest"))
-    if recurring is None:
-        return rows.withColumn(MAY_REPEAT, F.lit(True))
-    looked_up = rows.join(recurring, digest == F.col("_digest"), "left")
-    return looked_up.withColumn(MAY_REPEAT, F.isnotnull("_digest")).drop("_digest")
 
 
 def duplicate_rows(rows: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
     """The combinations of `columns` that occur more than once, with their `count`.
 
-    `id_column` is one of them that is nearly unique. It narrows the search and orders the result.
+    `id_column` is one of them, and orders the result. Copies are merged before the shuffle.
     """
-    suspects = flag_possible_repeats(rows, [id_column]).where(MAY_REPEAT)
-    repeated = suspects.groupBy(*columns).count().where(F.col("count") > 1)
+    repeated = rows.groupBy(*columns).count().where(F.col("count") > 1)
     # A sort reads its input twice. Behind a shuffle, that is the few repeats and not all groups.
     return repeated.hint("rebalance").orderBy(F.asc_nulls_last(id_column))
 

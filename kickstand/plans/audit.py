@@ -3,32 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.functions.aggregates import total
+from kickstand.functions.aggregates import total, total_if
 from kickstand.functions.rides import audit_findings
 from kickstand.operators import profiling
 from kickstand.rules import STANDARD, CleaningOptions
 from kickstand.schema import COORDINATE_COLUMNS, NAME_COLUMNS, START, STATION_COLUMNS, TRIP_COLUMNS
 from kickstand.sources.inputs import load
 
+NULL_COUNTERS = {f"{name}_count": name for name in TRIP_COLUMNS}
 
-def audit(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
-    """One row with all audit counters.
 
-    Rides whose id may repeat are grouped by all their columns, and the others into one group that
-    each task adds up by itself. So one scan of the whole rows gives every counter.
+def audit(
+    trips: DataFrame, options: CleaningOptions = STANDARD, count_nulls: bool = False
+) -> DataFrame:
+    """One row with all audit counters and, with `count_nulls`, the `NULL_COUNTERS` as well.
+
+    One scan groups the rides by all their columns, and each distinct ride is then judged once.
     """
     findings = dict(audit_findings(options))
-    counters = (F.count_if(found).alias(name) for name, found in findings.items())
-    version = F.when(F.col(profiling.MAY_REPEAT), F.struct(*TRIP_COLUMNS)).alias("version")
-    return (
-        profiling.flag_possible_repeats(trips, ["ride_id"])
-        .groupBy(version)
-        .agg(F.count("*").alias("rows"), *counters)
-        .agg(
-            total("rows").alias("total_rows"),
-            F.count_if(F.isnotnull("version") & (F.col("rows") > 1)).alias("duplicate_groups"),
-            *(total(name).alias(name) for name in findings),
-        )
+    if count_nulls:
+        findings |= {counter: F.isnull(name) for counter, name in NULL_COUNTERS.items()}
+    distinct = trips.groupBy(*TRIP_COLUMNS).count()
+    return distinct.agg(
+        total("count").alias("total_rows"),
+        F.count_if(F.col("count") > 1).alias("duplicate_groups"),
+        *(total_if(found, "count").alias(name) for name, found in findings.items()),
     )
 
 

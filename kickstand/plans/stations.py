@@ -11,7 +11,7 @@ from kickstand.functions.geo import distance_km, is_valid_point
 from kickstand.functions.names import cleaned_name
 from kickstand.functions.times import date_of, time_slot
 from kickstand.operators.graph import connected_components
-from kickstand.operators.joins import SiteIndex, broadcast_if_small
+from kickstand.operators.joins import SiteIndex
 from kickstand.operators.ordered import BLOCK, with_previous_value
 from kickstand.operators.quantiles import continuous_medians
 from kickstand.operators.reshape import ride_ends
@@ -108,7 +108,6 @@ def recover_names(trips: DataFrame) -> DataFrame:
     ends = ride_ends(trips, "ride_id", "side", *moment, "raw_name").dropna(subset="station_id")
     questions = materialize(ends.where(nameless))
     timeline = _thin_out(ride_ends(trips, *moment, "raw_name").dropna(subset=moment), questions)
-    timeline = timeline.withColumn(BLOCK, time_slot("event_time", timedelta(hours=1)))
     # Within an instant the smallest name comes last, followed by the ends that need it.
     order = ["event_time", F.desc_nulls_last("raw_name")]
     sighting = F.when(
@@ -121,25 +120,20 @@ def recover_names(trips: DataFrame) -> DataFrame:
 
 
 def _thin_out(ends: DataFrame, questions: DataFrame) -> DataFrame:
-    """The distinct `ends`, less many that cannot be the last one before any of the `questions`.
+    """The distinct `ends` with their hour as the block, less many that no question can need.
 
-    In a stretch of a day's hours without a question about the id, only each name's last end counts.
+    In an hour without a question about the id, only each name's last end counts.
     """
-    day = date_of("event_time")
-    station_day = F.xxhash64("station_id", day)
-    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("event_time"))
-    asked = broadcast_if_small(
-        questions.groupBy(station_day.alias("station_day")).agg(F.bit_or(hour_bit).alias("hours"))
-    )
-    if asked is None:
-        return ends.distinct()
-    stretch = F.bit_count(F.col("hours").bitwiseAND(hour_bit - 1))
-    instant_if_asked = F.when(F.col("hours").bitwiseAND(hour_bit) != 0, F.col("event_time"))
+    hour = time_slot("event_time", timedelta(hours=1))
+    asked = materialize(questions.groupBy("station_id", hour.alias(BLOCK)).count())
+    instant_if_asked = F.when(F.isnotnull("count"), F.col("event_time"))
+    # Grouping by the join's own key column would reuse its shuffle, and keep a hot hour in one task.
     return (
-        ends.join(asked, station_day == F.col("station_day"), "left")
-        .groupBy("station_id", "raw_name", day.alias("day"), stretch, instant_if_asked)
+        ends.withColumn(BLOCK, hour)
+        .join(asked, ["station_id", BLOCK], "left")
+        .groupBy("station_id", hour.alias(BLOCK), "raw_name", instant_if_asked)
         .agg(F.max("event_time").alias("event_time"))
-        .select(*ends.columns)
+        .select(*ends.columns, BLOCK)
     )
 
 

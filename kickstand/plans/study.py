@@ -2,19 +2,19 @@
 
 import logging
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.operators.cleaning import clean
-from kickstand.operators.profiling import null_counts
-from kickstand.plans.audit import audit
+from kickstand.plans.audit import NULL_COUNTERS, audit
 from kickstand.plans.loading import load_exports
 from kickstand.plans.rankings import rank_both_sides
 from kickstand.rules import STANDARD, CleaningOptions
 from kickstand.schema import CLEANED_TABLE, LINE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA, check_schema
 from kickstand.sources.folders import Folder
 from kickstand.sources.inputs import load
-from kickstand.sources.scratch import scratch_path
+from kickstand.sources.scratch import materialize, scratch_path
 from kickstand.sources.tables import create_table
 
 logger = logging.getLogger(__name__)
@@ -40,8 +40,9 @@ def conduct_study(
 
     exported = load_exports(lines, (outputs / "exports").path)
     raw = trips.select(*TRIP_COLUMNS).union(exported.select(*TRIP_COLUMNS))
-    ensure("audit", lambda: audit(raw, options))
-    ensure("null_counts", lambda: null_counts(raw, TRIP_COLUMNS))
+    counters = cache(lambda: materialize(audit(raw, options, count_nulls=True)))
+    ensure("audit", lambda: counters().drop(*NULL_COUNTERS))
+    ensure("null_counts", lambda: counters().select(*NULL_COUNTERS))
     cleaned = ensure(CLEANED_TABLE, lambda: clean(raw, options))
     return ensure("ranking", lambda: rank_both_sides(cleaned))
 

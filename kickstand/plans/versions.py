@@ -10,12 +10,10 @@ from kickstand.operators.ordered import (
     with_previous_value,
     with_running_totals,
 )
-from kickstand.operators.profiling import MAY_REPEAT, flag_possible_repeats
 from kickstand.operators.ranking import latest_per_key
-from kickstand.schema import TRIP_COLUMNS
+from kickstand.schema import ARRIVAL_ORDER, TRIP_COLUMNS
 from kickstand.sources.inputs import load
-
-ARRIVAL_ORDER = ("received_at", "record_id")
+from kickstand.sources.scratch import materialize
 
 _DETAILS = tuple(name for name in TRIP_COLUMNS if name != "ride_id")
 
@@ -34,9 +32,9 @@ def find_conflicts(trips: DataFrame) -> DataFrame:
     def disagrees(column: str) -> Column:
         return F.count(column).between(1, F.count("*") - 1) | (F.min(column) != F.max(column))
 
+    ids = trips.groupBy("ride_id").count()
     return (
-        flag_possible_repeats(trips.where(F.isnotnull("ride_id")), ["ride_id"])
-        .where(MAY_REPEAT)
+        trips.join(materialize(ids.where(F.col("count") > 1).select("ride_id")), "ride_id", "semi")
         .groupBy(*TRIP_COLUMNS)
         .count()
         .groupBy("ride_id")

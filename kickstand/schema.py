@@ -1,5 +1,6 @@
 """Schemas of the input tables, and the column names that the jobs share."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,8 @@ FEED_SCHEMA = StructType(
     ]
 )
 
+ARRIVAL_ORDER = ("received_at", "record_id")
+
 LINE_SCHEMA = StructType(
     [
         StructField("file_name", StringType()),
@@ -108,7 +111,14 @@ TOTAL_MINUTES_TYPE = "decimal(25,2)"
 
 
 class SchemaError(ValueError):
-    """A table lacks a required column or holds it with another type."""
+    """A table lacks a required column, holds it with another type, or uses a reserved name."""
+
+
+def refuse_columns(table: DataFrame, reserved: Collection[str], user: str) -> None:
+    """Fail if `table` has a column whose name, in any case, `user` needs for one of its own."""
+    taken = [name for name in table.columns if name.lower() in reserved]
+    if taken:
+        raise SchemaError(f"{user} would overwrite the input columns {', '.join(taken)}")
 
 
 def check_schema(table: DataFrame, expected: StructType, source: str) -> DataFrame:

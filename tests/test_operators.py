@@ -127,8 +127,7 @@ def test_very_long_texts_are_compared_whole(spark):
 @pytest.mark.parametrize(
     "name", ["audit_trips", "duplicate_rows", "conflicting_ride_ids", "backfill_station_names"]
 )
-def test_results_are_the_same_with_too_much_to_broadcast(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr("kickstand.operators.joins.MAX_BROADCAST_ROWS", 1)
+def test_results_are_the_same_with_too_much_to_broadcast(spark, odd_dir, name):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         with recorded_writes() as steps:
             found = named_queries()[name](spark, odd_dir)
