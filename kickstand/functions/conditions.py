@@ -18,6 +18,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, list(conditions) or [F.lit(True)])
 
 
+def one_if(condition: Column) -> Column:
+    """1 where the condition holds and 0 elsewhere, for counting by a sum."""
+    return F.when(condition, 1).otherwise(0)
+
+
 def is_true(condition: Column) -> Column:
     """The condition with null read as false, so that it can be negated safely."""
     return F.coalesce(condition, F.lit(False))

@@ -9,15 +9,17 @@ from pyspark.sql.types import StructType
 from kickstand.sources.folders import Folder
 from kickstand.sources.tables import NumberedFolders, read_folders
 
-SNAPSHOT_EVERY = 100
+# The number of folders that are compacted into one.
+FAN_IN = 10
 
 
 @dataclass(frozen=True)
 class ChangeLog:
     """One `part` of a stream's batch folders, whose entries `merge` reduces to the current rows.
 
-    A batch normally writes only its own entries. Every `SNAPSHOT_EVERY` batches the merged rows
-    are written as well, so a reader never goes further back, however long the stream has run.
+    A batch writes its own entries. Every tenth also writes the last ten batches merged, every
+    hundredth the last hundred, and so on. The digits of the number of batches thus name the few
+    folders to read, without listing any, and an entry is rewritten only once per digit.
     """
 
     batches: NumberedFolders
@@ -27,22 +29,29 @@ class ChangeLog:
 
     def append(self, entries: DataFrame, staging: Folder, number: int) -> DataFrame:
         """Write a batch's entries into its staging folder, and read them back."""
-        entries.write.parquet((staging / self.part).path)
-        stored = read_folders(self.batches.spark, [staging / self.part], self.schema)
-        if number % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
-            self.merge(self.entries().union(stored)).write.parquet(self._snapshot(staging).path)
+        entries.write.parquet(self._folder(staging, 1).path)
+        stored = read_folders(self.batches.spark, [self._folder(staging, 1)], self.schema)
+        span = _span(number + 1)
+        if span > 1:
+            merged = self.merge(self.entries(number, first=number + 1 - span).union(stored))
+            merged.write.parquet(self._folder(staging, span).path)
         return stored
 
-    def entries(self) -> DataFrame:
-        """The last published snapshot and all published entries since, not yet merged."""
+    def entries(self, stop: int, first: int = 0) -> DataFrame:
+        """The entries of the batches from `first` up to `stop`, not yet fully merged."""
         folders = []
-        for number in reversed(self.batches.numbers()):
-            snapshot = self._snapshot(self.batches[number])
-            if snapshot.exists():
-                folders.append(snapshot)
-                break
-            folders.append(self.batches[number] / self.part)
+        while stop > first:
+            folders.append(self._folder(self.batches[stop - 1], _span(stop)))
+            stop -= _span(stop)
         return read_folders(self.batches.spark, folders, self.schema)
 
-    def _snapshot(self, batch: Folder) -> Folder:
-        return batch / f"{self.part}_snapshot"
+    def _folder(self, batch: Folder, span: int) -> Folder:
+        return batch / (self.part if span == 1 else f"{self.part}_of_last_{span}")
+
+
+def _span(batches: int) -> int:
+    """How many batches the last of so many has merged: the highest power that divides them."""
+    span = 1
+    while batches % (span * FAN_IN) == 0:
+        span *= FAN_IN
+    return span

@@ -1,17 +1,18 @@
 """Streams that follow the departures at each station in the time of riding.
 
-The feed has to come in the order of `received_at`. A record is late if it arrives more than
-`MAX_DELAY` after its ride began, and that limit is what lets old state be dropped.
+A record is late if its `received_at` is more than `MAX_DELAY` after its ride began. That follows
+from the record alone, so every other record is counted in whatever order the files land.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kickstand.functions.conditions import one_if
 from kickstand.functions.rides import is_casual
-from kickstand.functions.times import hour_of, seconds_since, time_slot
+from kickstand.functions.times import hour_of, time_slot
 from kickstand.operators.cleaning import clean
 from kickstand.operators.timelines import label_runs
 from kickstand.rules import STANDARD, CleaningOptions
@@ -28,20 +29,18 @@ class HourlyDepartures(RunningTotals):
     """Counts the cleaned departures per station and hour, and sets late records aside."""
 
     def __init__(self, feed: DataFrame, target: str, options: CleaningOptions = STANDARD) -> None:
-        hours = _timely_departures(feed, options, hour_of("started_at").alias("hour_start"))
-        totals = hours.agg(
-            F.count("*").alias("rides"), F.count_if(is_casual()).alias("casual_rides")
+        departures = _timely_departures(feed, options).select(
+            hour_of("started_at").alias("hour_start"),
+            ORIGIN,
+            "rides",
+            one_if(is_casual()).alias("casual_rides"),
         )
-        super().__init__(totals, ["window", "hour_start", ORIGIN], target)
+        super().__init__(departures, {"rides": F.sum, "casual_rides": F.sum}, target)
         self._late = feed.where(_is_late())
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {**super().writers(), "late": self._append_to("late", self._late)}
 
-    def result(self) -> DataFrame:
-        hours = super().result().groupBy("hour_start", ORIGIN)
-        return hours.agg(F.sum("rides").alias("rides"), F.sum("casual_rides").alias("casual_rides"))
-
     def late_records(self) -> DataFrame:
         """The raw records that came too late to be counted."""
         return self._read_appended("late", self._late)
@@ -52,17 +51,19 @@ class BusySpells(RunningTotals):
 
     The stream keeps a summary per station and slot of that length, and reading links the slots.
     Unlike with session windows, a spell is visible while it is still open, a delayed record can
-    bridge two spells, and a station that is never idle does not pin its state to one task.
+    bridge two spells, and a station that is never idle does not pin its records to one task.
     """
 
     def __init__(self, feed: DataFrame, target: str, options: CleaningOptions = STANDARD) -> None:
-        slots = _timely_departures(feed, options, time_slot("started_at", SPELL_GAP).alias("slot"))
-        totals = slots.agg(
-            F.min("started_at").alias("first_start"),
-            F.max("started_at").alias("last_start"),
-            F.count("*").alias("rides"),
+        departures = _timely_departures(feed, options).select(
+            time_slot("started_at", SPELL_GAP).alias("slot"),
+            ORIGIN,
+            F.col("started_at").alias("first_start"),
+            F.col("started_at").alias("last_start"),
+            "rides",
         )
-        super().__init__(totals, ["window", "slot", ORIGIN], target)
+        measures = {"first_start": F.min, "last_start": F.max, "rides": F.sum}
+        super().__init__(departures, measures, target)
 
     def result(self) -> DataFrame:
         return (
@@ -82,19 +83,8 @@ def _is_late() -> Column:
     return F.col("received_at") - F.col("started_at") > F.lit(MAX_DELAY)
 
 
-def _timely_departures(feed: DataFrame, options: CleaningOptions, period: Column) -> GroupedData:
-    """Group the cleaned, timely records by station and `period`, in state that expires.
-
-    The watermark follows the start time, but never beyond the time of arrival. A start that is
-    wrongly stamped far in the future thus cannot make the records after it look late.
-    """
-    earlier = F.least("started_at", "received_at")
-    return (
-        clean(feed.where(~_is_late()), options)
-        .withColumn("event_time", F.timestamp_seconds(seconds_since("1970-01-01", earlier)))
-        .withWatermark("event_time", f"{MAX_DELAY.total_seconds() + 1:.0f} seconds")
-        .groupBy(F.window("event_time", "1 hour"), period, ORIGIN)
-    )
+def _timely_departures(feed: DataFrame, options: CleaningOptions) -> DataFrame:
+    return clean(feed.where(~_is_late()), options).withColumn("rides", F.lit(1))
 
 
 def stream_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from kickstand.operators.cleaning import clean
 from kickstand.rules import STANDARD, CleaningOptions
 from kickstand.schema import TRIP_COLUMNS
 from kickstand.sources.exports import bad_lines, good_rides, parse_lines
-from kickstand.sources.folders import Folder
 from kickstand.sources.scratch import scratch_path
+from kickstand.streaming.change_log import ChangeLog
 from kickstand.streaming.inputs import watch
 from kickstand.streaming.job import LARGE_STATE, StreamJob
 
@@ -52,7 +52,7 @@ class DropRepeats(StreamJob):
 
     `dropDuplicates` would shuffle every copy of a record to one task. An aggregation merges the
     copies first, and a record is new if only one batch has ever seen it. As repeats have no time
-    limit, the state keeps every record.
+    limit, the state keeps every record. Older batches are compacted into files of a useful size.
     """
 
     settings = LARGE_STATE
@@ -67,15 +67,15 @@ class DropRepeats(StreamJob):
             .where("is_new")
             .drop("is_new")
         )
+        self._log = ChangeLog(
+            self.batches, "records", self._first_seen.schema, lambda rows: rows.hint("rebalance")
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        def write(records: DataFrame, staging: Folder, number: int) -> None:
-            records.write.parquet((staging / "records").path)
-
-        return {"records": self._publish_batches(self._first_seen, write)}
+        return {"records": self._publish_batches(self._first_seen, self._log.append)}
 
     def result(self) -> DataFrame:
-        return self.batches.read("records", self._first_seen.schema)
+        return self._log.entries(self._published("records"))
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,17 @@
 """What all streaming jobs share: starting, draining, and storing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kickstand.operators.ranking import latest_per_key
 from kickstand.session import temporary_settings
 from kickstand.sources.folders import Folder
 from kickstand.sources.tables import NumberedFolders
 from kickstand.streaming.change_log import ChangeLog
 
-# No job holds output back until a watermark passes, so a batch without input has nothing to add.
+# No job has a watermark, so no record is ever too late, and a batch without input adds nothing.
 _SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # For state that grows with the feed: it is kept on disk, and a batch uploads only its changes.
@@ -27,10 +24,6 @@ LARGE_STATE = {
 }
 
 
-class OutOfOrderError(RuntimeError):
-    """Records came after a job had let go of the state that they belong to."""
-
-
 class StreamJob(ABC):
     """One or more streaming queries that keep results and checkpoints in a target folder."""
 
@@ -60,10 +53,7 @@ class StreamJob(ABC):
             ]
 
     def run(self) -> DataFrame:
-        """Process all input that has arrived, stop, and return the result.
-
-        Fails rather than return a result from which a watermark has just kept records out.
-        """
+        """Process all input that has arrived, stop, and return the result."""
         queries = self.start(every=None)
         try:
             for query in queries:
@@ -71,10 +61,6 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        batches = (batch for query in queries for batch in query.recentProgress)
-        states = (state for batch in batches for state in batch.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in states):
-            raise OutOfOrderError(f"{self.target.path} lacks records that were fed out of order")
         return self.result()
 
     def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
@@ -85,7 +71,7 @@ class StreamJob(ABC):
         return self.spark.read.schema(rows.schema).parquet((self.target / name).path)
 
     def _publish_batches(
-        self, rows: DataFrame, write: Callable[[DataFrame, Folder, int], None]
+        self, rows: DataFrame, write: Callable[[DataFrame, Folder, int], object]
     ) -> DataStreamWriter:
         """Have `write` fill one `batch=N` folder with each batch's new or updated rows."""
 
@@ -99,25 +85,42 @@ class StreamJob(ABC):
 
         return rows.writeStream.outputMode("update").foreachBatch(publish)
 
+    def _published(self, name: str) -> int:
+        """How many batches the named query has published, found without listing their folders.
+
+        Spark keeps only the latest commits, and at most one batch is published but not committed.
+        """
+        commits = (self.target / "_checkpoints" / name / "commits").names()
+        committed = max((int(number) for number in commits if number.isdigit()), default=-1) + 1
+        return committed + self.batches[committed].exists()
+
 
 class RunningTotals(StreamJob):
-    """A job that stores the changed rows of a streaming aggregation with every batch."""
+    """A job that stores the totals of each batch, and adds the batches up on reading.
 
-    def __init__(self, totals: DataFrame, keys: Sequence[str], target: str) -> None:
-        super().__init__(totals, target)
-        self._totals = totals
-        newest = partial(latest_per_key, keys=keys, order=["batch_no"])
-        self._log = ChangeLog(self.batches, "totals", _stamped(totals, 0).schema, newest)
+    `contributions` has a row per record. `measures` names its columns to be totalled, each with an
+    aggregate that can also combine its own results, such as a sum or a minimum. The other columns
+    are the key. The stream itself has no state, so records may come in any order and at any time.
+    """
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        def write(changed: DataFrame, staging: Folder, number: int) -> None:
-            self._log.append(_stamped(changed, number), staging, number)
+    def __init__(
+        self, contributions: DataFrame, measures: Mapping[str, Callable[[str], Column]], target: str
+    ) -> None:
+        super().__init__(contributions, target)
+        keys = [name for name in contributions.columns if name not in measures]
 
-        return {"totals": self._publish_batches(self._totals, write)}
+        def add_up(rows: DataFrame) -> DataFrame:
+            totals = (aggregate(name).alias(name) for name, aggregate in measures.items())
+            return rows.groupBy(*keys).agg(*totals)
 
-    def result(self) -> DataFrame:
-        return self._log.merge(self._log.entries()).drop("batch_no")
+        self._contributions = contributions
+        self._log = ChangeLog(self.batches, "totals", add_up(contributions).schema, add_up)
 
+    def writers(self) -> dict[str, DataStreamWriter]:
+        def write(batch: DataFrame, staging: Folder, number: int) -> None:
+            self._log.append(self._log.merge(batch), staging, number)
+
+        return {"totals": self._publish_batches(self._contributions, write)}
 
-def _stamped(totals: DataFrame, number: int) -> DataFrame:
-    return totals.withColumn("batch_no", F.lit(number).cast("long"))
+    def result(self) -> DataFrame:
+        return self._log.merge(self._log.entries(self._published("totals")))

@@ -9,9 +9,9 @@ from kickstand.functions.rides import is_kept
 from kickstand.functions.times import date_of
 from kickstand.operators.cleaning import with_clean_names
 from kickstand.operators.ranking import top_per_group
-from kickstand.plans.versions import ARRIVAL_ORDER, latest_records
+from kickstand.plans.versions import latest_records
 from kickstand.rules import STANDARD, CleaningOptions
-from kickstand.schema import ORIGIN
+from kickstand.schema import ARRIVAL_ORDER, ORIGIN
 from kickstand.sources.folders import Folder
 from kickstand.sources.scratch import scratch_path
 from kickstand.sources.tables import read_folders
@@ -47,39 +47,56 @@ class DailyLeaderboard(StreamJob):
         # A record that fails cleaning still takes part, without a date, to withdraw its ride.
         ride_date = F.when(is_kept(options), date_of("started_at")).alias("ride_date")
         votes = with_clean_names(feed, options).select("ride_id", *ARRIVAL_ORDER, ride_date, ORIGIN)
-        self._latest = latest_records(votes, F.min(date_of("received_at")).alias("known_since"))
-        self._rides = ChangeLog(self.batches, "rides", self._latest.schema, latest_records)
+        # In a stream this is the batch's logged start time, which a repeated batch keeps.
+        votes = votes.withColumn("batch_time", F.current_timestamp())
+        first_seen = F.min(F.struct("batch_time", date_of("received_at").alias("date")))
+        self._latest = latest_records(
+            votes,
+            first_seen["date"].alias("known_since"),
+            (first_seen["batch_time"] < F.max("batch_time")).alias("seen_before"),
+        ).drop("batch_time")
+        self._rides = ChangeLog(self.batches, "rides", self._latest.schema, _compact_rides)
         self._counts = ChangeLog(self.batches, "counts", _COUNT_SCHEMA, _net_counts)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"ranking": self._publish_batches(self._latest, self._apply)}
 
     def result(self) -> DataFrame:
-        latest = [self.batches[number] / "ranking" for number in self.batches.numbers()[-1:]]
+        return self._ranking_after(self._published("ranking"))
+
+    def _ranking_after(self, batches: int) -> DataFrame:
+        latest = [self.batches[batches - 1] / "ranking"] if batches else []
         return read_folders(self.spark, latest, RANKING_SCHEMA)
 
     def _apply(self, touched: DataFrame, staging: Folder, number: int) -> None:
         current = self._rides.append(touched, staging, number)
         added = current.withColumn("count_station", F.lit(1))
-        withdrawn = self._superseded_by(current).withColumn("count_station", F.lit(-1))
+        withdrawn = self._superseded_by(current, number).withColumn("count_station", F.lit(-1))
         changes = self._counts.append(_net_counts(added.union(withdrawn)), staging, number)
 
         dates = changes.select("ride_date").distinct()
-        counts = _net_counts(self._counts.entries().join(dates, "ride_date", "semi").union(changes))
+        earlier = self._counts.entries(number).join(dates, "ride_date", "semi")
+        counts = _net_counts(earlier.union(changes))
         order = [F.desc("count_station"), ORIGIN]
         reranked = top_per_group(counts, ["ride_date"], order, self._k, "station_rank")
-        ranking = self.result().join(dates, "ride_date", "anti").unionByName(reranked)
+        ranking = self._ranking_after(number).join(dates, "ride_date", "anti").unionByName(reranked)
         ranking.write.parquet((staging / "ranking").path)
 
-    def _superseded_by(self, current: DataFrame) -> DataFrame:
-        """The records under which these rides were counted so far.
+    def _superseded_by(self, current: DataFrame, number: int) -> DataFrame:
+        """The records under which these rides were counted before the batch `number`.
 
-        A ride's `known_since` only ever moves back, which lets the scan skip the files of older
-        rides. It is a date because Spark pushes no filter on a wall-clock time into Parquet.
+        Only rides seen before are looked up. A ride's `known_since` never changes, so the scan
+        skips the files of all other dates, and with no such ride there is no scan.
         """
-        since = current.agg(F.min("known_since")).first()[0]
-        recent = self._rides.entries().where(F.col("known_since") >= F.lit(since))
-        return latest_records(recent.join(current, "ride_id", "semi")).select(*current.columns)
+        returning = current.where("seen_before")
+        dates = [date for (date,) in returning.select("known_since").distinct().collect()]
+        logged = self._rides.entries(number).where(F.col("known_since").isin(dates))
+        return latest_records(logged.join(returning, "ride_id", "semi")).select(*current.columns)
+
+
+def _compact_rides(entries: DataFrame) -> DataFrame:
+    by_age = latest_records(entries).repartitionByRange("known_since", "ride_id")
+    return by_age.sortWithinPartitions("known_since")
 
 
 def _net_counts(changes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.functions.conditions import one_if
 from kickstand.functions.names import cleaned_name
 from kickstand.functions.rides import audit_findings
 from kickstand.functions.times import hour_of
@@ -15,13 +16,14 @@ from kickstand.streaming.job import RunningTotals
 
 
 class HourlyAudit(RunningTotals):
-    """Keeps the audit counters for each hour of arrival. The state is one row per hour."""
+    """Keeps the audit counters for each hour of arrival."""
 
     def __init__(self, feed: DataFrame, target: str, options: CleaningOptions = STANDARD) -> None:
-        counters = (F.count_if(found).alias(name) for name, found in audit_findings(options))
-        hours = feed.groupBy(hour_of("received_at").alias("received_hour"))
-        totals = hours.agg(F.count("*").alias("total_rows"), *counters)
-        super().__init__(totals, ["received_hour"], target)
+        counters = {"total_rows": F.lit(1)}
+        counters |= {name: one_if(found) for name, found in audit_findings(options)}
+        hour = hour_of("received_at").alias("received_hour")
+        counted = feed.withColumns(counters).select(hour, *counters)
+        super().__init__(counted, dict.fromkeys(counters, F.sum), target)
 
 
 class NewStationNames(RunningTotals):
@@ -32,13 +34,13 @@ class NewStationNames(RunningTotals):
     """
 
     def __init__(self, feed: DataFrame, target: str, known_names: DataFrame) -> None:
-        totals = (
+        uses = (
             ride_ends(feed, "raw_name", "received_at")
-            .where(F.isnotnull("raw_name"))
-            .groupBy(F.col("raw_name").alias("station_name"))
-            .agg(F.count("*").alias("uses"), F.min("received_at").alias("first_received"))
+            .toDF("station_name", "first_received")
+            .where(F.isnotnull("station_name"))
+            .withColumn("uses", F.lit(1))
         )
-        super().__init__(totals, ["station_name"], target)
+        super().__init__(uses, {"uses": F.sum, "first_received": F.min}, target)
         self._known_names = known_names
 
     def result(self) -> DataFrame:

@@ -1,17 +1,20 @@
 """The streams give their batch result however the input is cut, and across stops and restarts."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from kickstand.session import temporary_settings
+from kickstand.sources.folders import Folder
 from kickstand.sources.inputs import load, table_path
+from kickstand.sources.tables import NumberedFolders
+from kickstand.streaming import change_log
 from kickstand.streaming.departures import BusySpells, HourlyDepartures
 from kickstand.streaming.inputs import watch_exports, watch_table
 from kickstand.streaming.intake import CleanExports, CleanFeed, DropRepeats
-from kickstand.streaming.job import OutOfOrderError
 from kickstand.streaming.leaderboard import DailyLeaderboard
 from kickstand.streaming.monitoring import HourlyAudit, NewStationNames, known_station_names
 from tests.building import arrow_table, at, record, values
@@ -27,14 +30,14 @@ STREAMS = [
     (NewStationNames, "stream_new_station_names", BACKWARDS),
     (DailyLeaderboard, "stream_top_stations", BACKWARDS),
     (DailyLeaderboard, "stream_top_stations", IN_ORDER),
-    (HourlyDepartures, "stream_hourly_departures", IN_ORDER),
-    (BusySpells, "stream_busy_spells", IN_ORDER),
+    (HourlyDepartures, "stream_hourly_departures", BACKWARDS),
+    (BusySpells, "stream_busy_spells", BACKWARDS),
 ]
 
 
 @pytest.fixture(autouse=True)
 def small_scale(spark, monkeypatch):
-    monkeypatch.setattr("kickstand.streaming.change_log.SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr("kickstand.streaming.change_log.FAN_IN", 3)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -115,14 +118,41 @@ def test_a_start_in_the_far_future_makes_no_other_record_late(spark, landing, ta
     assert values(job.late_records(), "record_id") == [2]
 
 
-def test_files_out_of_order_do_not_go_missing_silently(spark, landing, target):
-    for day in ("2023-02-01", "2023-02-02", "2023-01-01"):
-        deliver(landing, arrow_table("trip_feed", [record(1, f"{day} 11:00", start=day)]))
-    with pytest.raises(OutOfOrderError):
-        BusySpells(watch_table(spark, str(landing), "trip_feed", 1), target).run()
+def test_the_folders_to_read_follow_from_the_number_of_batches(spark, monkeypatch):
+    monkeypatch.setattr(change_log, "FAN_IN", 10)
+    monkeypatch.setattr(change_log, "read_folders", lambda _, found, __: [f.path for f in found])
+    log = change_log.ChangeLog(NumberedFolders(spark, "/job", "batch"), "rows", None, None)
+    assert log.entries(100) == ["/job/batch=99/rows_of_last_100"]
+    assert log.entries(10_000) == ["/job/batch=9999/rows_of_last_10000"]
+    recent = ["/job/batch=10010/rows", "/job/batch=10009/rows_of_last_10"]
+    assert log.entries(10_011) == recent + log.entries(10_000)
 
 
-def test_a_running_stream_joins_spells_and_drops_old_state(spark, landing, target):
+@pytest.mark.parametrize("job_class", [DailyLeaderboard, DropRepeats])
+def test_old_batches_are_compacted_and_never_listed(spark, landing, target, monkeypatch, job_class):
+    def names(folder, names=Folder.names):
+        assert folder.path != target
+        return names(folder)
+
+    monkeypatch.setattr(change_log, "FAN_IN", 2)
+    monkeypatch.setattr(Folder, "names", names)
+    for day in (1, 2, 3, 4):
+        entry = record(day, f"2023-02-0{day}", f"R{day % 3}", f"2023-01-0{day} 10:00")
+        deliver(landing, arrow_table("trip_feed", [entry]))
+    job = job_class(watch_table(spark, str(landing), "trip_feed", 1), target)
+    job.run()
+    for number in (0, 1, 2):
+        shutil.rmtree(f"{target}/batch={number}")
+    deliver(landing, arrow_table("trip_feed", [record(5, "2023-02-05", "R2", "2023-01-03 10:00")]))
+    if job_class is DropRepeats:
+        assert values(job.run(), "ride_id") == ["R0", "R1", "R1", "R2", "R2"]
+        assert len(list(Path(target).glob("batch=3/records_of_last_4/*.parquet"))) == 1
+    else:
+        counted = values(job.run().selectExpr("day(ride_date)", "count_station"))
+        assert counted == [(3, 2), (4, 1)]
+
+
+def test_a_running_stream_joins_spells_with_a_file_that_lands_days_late(spark, landing, target):
     def arrive(received, *starts):
         records = [record(0, received, start=f"{received[:10]} {start}") for start in starts]
         pq.write_table(arrow_table("trip_feed", records), landing / "_incoming")
@@ -134,11 +164,10 @@ def test_a_running_stream_joins_spells_and_drops_old_state(spark, landing, targe
     try:
         arrive("2023-01-03 11:00", "10:00", "10:05", "10:25", "10:30")
         assert values(job.result(), "rides") == [2, 2]
-        arrive("2023-01-03 12:00", "10:15")
         arrive("2023-01-09 11:00", "10:00")
         arrive("2023-01-09 12:00", "10:01")
+        arrive("2023-01-03 12:00", "10:15")
         assert values(job.result(), "rides") == [2, 5]
-        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
     finally:
         query.stop()
 
