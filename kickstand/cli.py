@@ -19,7 +19,8 @@ from kickstand.sources.cleaned import register_views
 from kickstand.sources.exports import read_export_folder
 from kickstand.sources.extracts import current_extract
 from kickstand.sources.inputs import read_table, read_trips
-from kickstand.sources.tables import MonthlyTable, create_table
+from kickstand.sources.monthly import TARGET_FILE_BYTES, MonthlyTable
+from kickstand.sources.tables import create_table
 from kickstand.streaming.departures import BusySpells, HourlyDepartures
 from kickstand.streaming.inputs import watch_exports, watch_table
 from kickstand.streaming.intake import CleanExports, CleanFeed, DropRepeats
@@ -96,6 +97,9 @@ def _parser() -> ArgumentParser:
     command(_merge, "feed", "table", cleans=True)
     rebuild = command(_rebuild, "trips", "table", cleans=True)
     rebuild.add_argument("months", nargs="+", metavar="yyyy-MM")
+    compact = command(_compact, "table", cleans=False)
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size to aim at")
+    compact.add_argument("--keep-versions", type=int, default=1, help="versions to keep readable")
     command(_export, "trips", "target", cleans=True)
     stream = command(_stream, "landing", "target", cleans=True)
     stream.add_argument("--job", choices=[*_FEED_STREAMS, "exports"], default="clean")
@@ -204,6 +208,14 @@ def _rebuild(args: Namespace) -> None:
     maintenance.reclean_months(table, _trips(args), args.months, _options(args))
 
 
+def _compact(args: Namespace) -> None:
+    """Compact a table's months, and print the folders that can then be deleted."""
+    table = MonthlyTable(_session(), args.table)
+    table.compact(args.file_bytes)
+    for folder in table.superseded_folders(args.keep_versions):
+        print(folder)
+
+
 def _export(args: Namespace) -> None:
     """Replace the dashboard's CSV extract, and print the folder of the new files."""
     dashboard.export_totals(clean(_trips(args), _options(args)), args.target)

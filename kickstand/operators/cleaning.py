@@ -15,7 +15,7 @@ from kickstand.functions.names import first_pass, strip_prefix
 from kickstand.functions.rides import is_located, is_regular, ride_minutes
 from kickstand.functions.times import month_label, weekday_label
 from kickstand.rules import OUT_OF_STATION, STANDARD, CleaningOptions
-from kickstand.schema import ENDS, MINUTES, NAME_COLUMNS, STATION_COLUMNS, RideEnd
+from kickstand.schema import ENDS, MINUTES, NAME_COLUMNS, STATION_COLUMNS, RideEnd, refuse_columns
 
 FILLED_COLUMNS = tuple(f"{column}_1" for column in STATION_COLUMNS)
 FIRST_PASS_COLUMNS = tuple(f"{column}_2" for column in NAME_COLUMNS)
@@ -74,7 +74,11 @@ def regular_rides(trips: DataFrame, options: CleaningOptions = STANDARD) -> Data
 
 
 def clean(trips: DataFrame, options: CleaningOptions = STANDARD) -> DataFrame:
-    """Drop the unusable rides and append the 13 `ADDED_COLUMNS`. Repeated rows stay."""
+    """Drop the unusable rides and append the 13 `ADDED_COLUMNS`. Repeated rows stay.
+
+    Extra input columns pass through, and one with the name of an added column is refused.
+    """
+    refuse_columns(trips, ADDED_COLUMNS, "cleaning")
     return (
         trips.transform(regular_rides, options)
         .transform(with_clean_names, options)

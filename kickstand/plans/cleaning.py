@@ -16,13 +16,13 @@ from kickstand.functions.rides import (
     rejection_reason,
     ride_minutes,
 )
-from kickstand.operators.cleaning import ADDED_COLUMNS, clean
+from kickstand.operators.cleaning import clean
 from kickstand.operators.quantiles import histogram, quantile
 from kickstand.operators.reshape import constant_rows, stack
 from kickstand.rules import AS_INTENDED, STANDARD, SWITCHES, CleaningOptions
-from kickstand.schema import CLEANED_TABLE, END, START, SchemaError
+from kickstand.schema import CLEANED_TABLE, END, START
 from kickstand.sources.folders import Folder
-from kickstand.sources.inputs import load, read_trips, table_path
+from kickstand.sources.inputs import load, load_whole_trips
 from kickstand.sources.scratch import scratch_path
 from kickstand.sources.tables import create_catalog_table, create_table
 
@@ -48,9 +48,6 @@ def store_cleaned(
     Extra input columns pass through. With a `catalog_name`, the table is entered in the session's
     catalog. If the table exists, the job fails and changes nothing.
     """
-    taken = [name for name in trips.columns if name.lower() in ADDED_COLUMNS]
-    if taken:
-        raise SchemaError(f"cleaning would overwrite the input columns {', '.join(taken)}")
     if catalog_name:
         return create_catalog_table(clean(trips, options), catalog_name, target)
     return create_table(clean(trips, options), target)
@@ -163,13 +160,12 @@ def _naming(options: CleaningOptions) -> CleaningOptions:
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop unusable rides, tidy station names, add calendar fields, and store the result."""
-    trips = read_trips(spark, table_path(data_dir, "trips"))
-    return store_cleaned(trips, scratch_path(spark, CLEANED_TABLE))
+    return store_cleaned(load_whole_trips(spark, data_dir), scratch_path(spark, CLEANED_TABLE))
 
 
 def clean_trips_as_intended(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned table with out-of-station, overnight and one-minute rides kept."""
-    trips = read_trips(spark, table_path(data_dir, "trips"))
+    trips = load_whole_trips(spark, data_dir)
     return store_cleaned(trips, scratch_path(spark, CLEANED_TABLE), AS_INTENDED)
 
 

@@ -27,7 +27,10 @@ DELIVERY_LOG_SCHEMA = (
     .add("received_rows", LongType())
     .add("appended_rows", LongType())
     .add("late_rows", LongType())
+    .add("id_checksum", LongType())
 )
+_RECEIPT_SCHEMA = StructType().add("delivery_date", DateType()).add("record_id", LongType())
+_DELIVERY_COUNTS = ("received_rows", "appended_rows", "late_rows")
 
 
 def account_for_lines(lines: DataFrame) -> DataFrame:
@@ -73,30 +76,44 @@ def read_bad_lines(spark: SparkSession, target: str) -> DataFrame:
 def append_deliveries(
     feed: DataFrame, target: str, options: CleaningOptions = STANDARD
 ) -> DataFrame:
-    """Clean and append the deliveries that `target` has not logged yet, and return its load log.
+    """Clean and append the records that `target` has not taken in yet, and return its load log.
 
-    A delivery is everything received on one date, and must be complete when it is offered.
+    A delivery is everything received on one date. It may be offered in parts, and again. Only if
+    the number or checksum of its record ids differs from the log are the ids compared one by one.
     """
     loads = NumberedFolders(feed.sparkSession, target, "load")
     number = loads.next_number()
-    waiting = feed.withColumn("delivery_date", date_of("received_at")).join(
-        loads.read("log", DELIVERY_LOG_SCHEMA), "delivery_date", "anti"
+    dated = feed.withColumn("delivery_date", date_of("received_at"))
+    tally = (
+        F.count("*").alias("received_rows"),
+        F.bit_xor(F.xxhash64("record_id")).alias("id_checksum"),
     )
-    kept = is_kept(options)
-    entries = materialize(
-        waiting.groupBy("delivery_date").agg(
-            F.count("*").alias("received_rows"),
+    offered = dated.groupBy("delivery_date").agg(*tally)
+    differing = offered.join(_delivery_log(loads), offered.columns, "anti").collect()
+    is_open = F.col("delivery_date").isin([row.delivery_date for row in differing])
+    taken = loads.read("receipts", _RECEIPT_SCHEMA).where(is_open)
+    waiting = materialize(dated.where(is_open).join(taken, "record_id", "anti"))
+    if not waiting.isEmpty():
+        kept = is_kept(options)
+        entries = waiting.groupBy("delivery_date").agg(
+            *tally,
             F.count_if(kept).alias("appended_rows"),
             F.count_if(kept & (date_of("started_at") < F.col("delivery_date"))).alias("late_rows"),
         )
-    )
-    if not entries.isEmpty():
         with loads[number].publish() as staging:
             clean(waiting, options).write.parquet((staging / "rides").path)
+            waiting.select(*_RECEIPT_SCHEMA.names).write.parquet((staging / "receipts").path)
             entries.write.parquet((staging / "log").path)
     # This window has no partitions, but sees only one row per calendar date.
     stored_rows = F.sum("appended_rows").over(Window.orderBy("delivery_date"))
-    return loads.read("log", DELIVERY_LOG_SCHEMA).withColumn("stored_rows", stored_rows)
+    return _delivery_log(loads).drop("id_checksum").withColumn("stored_rows", stored_rows)
+
+
+def _delivery_log(loads: NumberedFolders) -> DataFrame:
+    """One row per date, however many loads took a part of it."""
+    totals = (F.sum(name).alias(name) for name in _DELIVERY_COUNTS)
+    dates = loads.read("log", DELIVERY_LOG_SCHEMA).groupBy("delivery_date")
+    return dates.agg(*totals, F.bit_xor("id_checksum").alias("id_checksum"))
 
 
 def read_delivered(spark: SparkSession, target: str) -> DataFrame:

@@ -1,6 +1,5 @@
-"""Keeping stored results current: merging corrections, refreshing counts, rebuilding months."""
+"""Keeping stored results current: merging, refreshing counts, rebuilding and compacting months."""
 
-import logging
 import re
 from collections.abc import Collection
 
@@ -8,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.aggregates import total, total_minutes
-from kickstand.functions.conditions import any_null
-from kickstand.functions.times import year_month
+from kickstand.functions.conditions import any_null, first_case
+from kickstand.functions.times import date_of
 from kickstand.operators.cleaning import clean
 from kickstand.plans.versions import latest_records
 from kickstand.rules import AS_INTENDED, STANDARD, CleaningOptions
-from kickstand.schema import CLEANED_TABLE, NAME_COLUMNS, ORIGIN
+from kickstand.schema import ARRIVAL_ORDER, CLEANED_TABLE, NAME_COLUMNS, ORIGIN
 from kickstand.sources.cleaned import load_cleaned
-from kickstand.sources.inputs import load
+from kickstand.sources.inputs import load, load_whole_trips
+from kickstand.sources.monthly import TARGET_FILE_BYTES, MonthlyTable
 from kickstand.sources.scratch import materialize, scratch_path
-from kickstand.sources.tables import MonthlyTable, NumberedFolders, create_table
-
-logger = logging.getLogger(__name__)
+from kickstand.sources.tables import NumberedFolders, create_table
 
 _COUNTERS = ("count_before", "removed_rows", "added_rows")
 
@@ -27,23 +25,30 @@ _COUNTERS = ("count_before", "removed_rows", "added_rows")
 def merge_feed(table: MonthlyTable, feed: DataFrame, options: CleaningOptions = STANDARD) -> None:
     """Let each ride's latest record in `feed` replace whatever `table` holds for that ride.
 
-    A record that fails cleaning removes its ride. Merged rows carry their `record_id`. Only the
-    months that lose or gain a row are rewritten. Portions of a feed go in order of arrival.
+    A record that fails cleaning removes its ride. Merged rows carry their `record_id`. A record
+    that is older than one already merged for its ride is skipped, so portions of a feed may come
+    in any order and more than once. Only the changes are written, and no stored ride is read.
     """
     version = table.version()
-    stored = table.read(version)
-    latest = materialize(latest_records(feed))
-    incoming = clean(latest, options).drop("received_at")
+    arrival = F.struct(*ARRIVAL_ORDER)
+    merged = table.merged_records(version).select(
+        F.col("ride_id").alias("merged_ride"), arrival.alias("merged_arrival")
+    )
+    overtaken = (F.col("ride_id") == F.col("merged_ride")) & (arrival < F.col("merged_arrival"))
+    records = materialize(latest_records(feed).join(merged, overtaken, "anti"))
+    table.merge(clean(records, options).drop("received_at"), records, version)
 
-    # Most records are new rides. A pass over the ids finds the few that are stored already, so
-    # that the whole rows are joined to those alone.
-    stored_ids = stored.select("ride_id", table.MONTH)
-    outdated = materialize(stored_ids.join(latest, "ride_id", "semi").distinct())
-    touched = outdated.select(table.MONTH).union(incoming.select(year_month("started_at")))
-    months = [month for (month,) in touched.distinct().collect()]
-    logger.info("the feed changes %d months", len(months))
-    staying = stored.where(F.col(table.MONTH).isin(months)).join(outdated, "ride_id", "anti")
-    table.replace(months, staying.unionByName(incoming, allowMissingColumns=True), version)
+
+def append_by_day(
+    table: MonthlyTable, feed: DataFrame, options: CleaningOptions = STANDARD
+) -> None:
+    """Append the feed's cleaned records to `table`, those of each day in files of their own."""
+    day = date_of("received_at")
+    days = [date for (date,) in feed.select(day).distinct().collect()]
+    if days:
+        number = (F.array_position(F.lit(days), day) - 1).cast("int")
+        deliveries = clean(feed, options).repartitionById(len(days), number)
+        table.append(deliveries.drop(*ARRIVAL_ORDER), table.version())
 
 
 def reclean_months(
@@ -109,7 +114,7 @@ def _add_up(tallies: DataFrame) -> DataFrame:
 
 def _new_cleaned_table(spark: SparkSession, data_dir: str) -> MonthlyTable:
     table = MonthlyTable(spark, scratch_path(spark, CLEANED_TABLE))
-    table.create(load_cleaned(spark, data_dir))
+    table.create(clean(load_whole_trips(spark, data_dir)))
     return table
 
 
@@ -140,3 +145,16 @@ def rebuild_months(
     table = _new_cleaned_table(spark, data_dir)
     reclean_months(table, load(spark, data_dir, "trips"), months, AS_INTENDED)
     return summarise_months(table)
+
+
+def compact_cleaned_table(
+    spark: SparkSession, data_dir: str, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Store the cleaned table with its daily deliveries, then merge each month's small files."""
+    table = _new_cleaned_table(spark, data_dir)
+    append_by_day(table, load(spark, data_dir, "trip_feed"))
+    table.compact(file_bytes)
+    table.discard_own_superseded()
+    counts = ((F.col(table.MONTH) == month, n) for month, (n, _) in table.month_files().items())
+    totals = summarise_months(table).drop("out_of_station_rides")
+    return totals.withColumn("data_files", first_case(counts).cast("long"))

@@ -18,8 +18,7 @@ from kickstand.operators.cleaning import (
 )
 from kickstand.rules import DOCKED_BIKE, SERVICE_PATTERNS, STANDARD
 from kickstand.schema import MINUTES, NAME_COLUMNS, TIME_COLUMNS
-from kickstand.sources.cleaned import load_cleaned
-from kickstand.sources.inputs import load
+from kickstand.sources.inputs import load_whole_trips
 
 
 def trace_names(trips: DataFrame, longest_match: bool = False) -> DataFrame:
@@ -36,7 +35,7 @@ def trace_times(trips: DataFrame) -> DataFrame:
 
 def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw rides, after checking their columns and types."""
-    return load(spark, data_dir, "trips")
+    return load_whole_trips(spark, data_dir)
 
 
 def require_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +63,12 @@ def keep_out_of_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain, which ends by dropping rides of a minute or less, without storing."""
-    return load_cleaned(spark, data_dir)
+    return cleaning.clean(scan_trips(spark, data_dir))
 
 
 def min_duration_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain, but keep rides of exactly one minute."""
-    return load_cleaned(spark, data_dir, replace(STANDARD, inclusive_minimum=True))
+    return cleaning.clean(scan_trips(spark, data_dir), replace(STANDARD, inclusive_minimum=True))
 
 
 def fill_placeholder(spark: SparkSession, data_dir: str) -> DataFrame:

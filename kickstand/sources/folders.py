@@ -49,6 +49,15 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
 
+    def usage(self) -> tuple[int, int]:
+        """The number and total bytes of the files in the folder."""
+        summary = self._file_system.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
+
+    def delete(self) -> None:
+        """Remove the folder with all in it. This is only for folders that the same run has made."""
+        self._file_system.delete(self._location, True)
+
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file in the folder."""
         stream = self._file_system.create((self / name)._location, False)
@@ -96,6 +105,6 @@ class Folder:
                 staging = self / attempt
                 raise FileExistsError(f"{self.path} was created by another run")
         except BaseException:
-            self._file_system.delete(staging._location, True)
+            staging.delete()
             raise
         logger.info("published %s", self.path)

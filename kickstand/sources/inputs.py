@@ -45,3 +45,8 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read the declared columns of the named table from a data folder."""
     return read_table(spark, table_path(data_dir, table), table)
+
+
+def load_whole_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a data folder's raw rides with any extra columns, for jobs that pass whole rows on."""
+    return read_trips(spark, table_path(data_dir, "trips"))

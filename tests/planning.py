@@ -13,6 +13,12 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def executed_plan_of(rows: DataFrame) -> str:
+    """The plan as adaptive execution has left it after a run."""
+    rows.toArrow()
+    return plan_of(rows, "simple")
+
+
 @contextmanager
 def recorded_writes():
     """Collect every DataFrame that is written as Parquet inside the block."""

@@ -2,12 +2,13 @@
 
 import shlex
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from kickstand.catalog import named_queries
 from kickstand.cli import main
-from kickstand.sources.tables import MonthlyTable
+from kickstand.sources.monthly import MonthlyTable
 from tests.building import HEADER, arrow_table, csv_line, record, ride, station, values
 
 
@@ -89,9 +90,19 @@ def test_an_existing_target_ends_the_job_with_a_message(run):
         run("clean ~/trips.parquet ~/exports")
 
 
-def test_a_table_is_created_merged_into_and_rebuilt(run, spark, tmp_path):
+def test_a_table_is_created_merged_into_rebuilt_and_compacted(run, spark, tmp_path):
     run("clean ~/trips.parquet ~/table --by-month")
     run("merge ~/trip_feed.parquet ~/table")
     run("rebuild ~/trips.parquet ~/table 2023-02 --elapsed-duration")
+    assert run("compact ~/table").count("start_month=2023-01") == 2
     stored = MonthlyTable(spark, str(tmp_path / "table")).read()
     assert values(stored, "ride_id") == ["day", "fed", "night"]
+
+
+@pytest.mark.parametrize("name", ["month", "start_month", "Version"])
+def test_a_monthly_table_refuses_an_input_column_that_it_would_alter(run, tmp_path, name):
+    trips = arrow_table("trips", [ride()]).append_column(name, pa.array([7]))
+    pq.write_table(trips, tmp_path / "trips.parquet")
+    with pytest.raises(SystemExit, match=f"would overwrite the input columns {name}"):
+        run("clean ~/trips.parquet ~/table --by-month")
+    assert not (tmp_path / "table").exists()

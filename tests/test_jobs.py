@@ -1,5 +1,6 @@
 """The jobs that store results: run twice, run in portions, or stopped halfway."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from kickstand import AS_INTENDED, clean
 from kickstand.plans import cleaning, loading, maintenance, study
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load
-from kickstand.sources.tables import MonthlyTable
+from kickstand.sources.monthly import MonthlyTable
 from tests.building import at, input_frame, record, ride, trips_frame, values
 from tests.comparing import assert_same_table, sql_result
 from tests.stopping import failing_once, stopped_before
@@ -46,6 +47,16 @@ def test_deliveries_are_appended_once_in_any_order(spark, odd_dir, tmp_path):
     assert_same_table(stored, sql_result(odd_dir, "stream_clean_trips"))
 
 
+def test_a_delivery_offered_in_parts_is_completed(spark, tmp_path):
+    morning = record(1, "2023-01-03 11:00", "A")
+    dropped, evening = record(2, "2023-01-03 12:00", minutes=0), record(3, "2023-01-03 20:00", "B")
+    for offer in ([morning, dropped], [dropped, evening], [evening], [morning, dropped, evening]):
+        log = loading.append_deliveries(input_frame(spark, "trip_feed", offer), str(tmp_path))
+    assert values(log) == [(at("2023-01-03").date(), 3, 2, 0, 2)]
+    assert values(loading.read_delivered(spark, str(tmp_path)), "ride_id") == ["A", "B"]
+    assert len(list(tmp_path.glob("load=*"))) == 2
+
+
 def test_a_merge_gives_the_same_table_in_portions_repeated_or_stopped(spark, odd_dir, tmp_path):
     table, feed = MonthlyTable(spark, str(tmp_path)), load(spark, odd_dir, "trip_feed")
     table.create(load_cleaned(spark, odd_dir))
@@ -61,15 +72,46 @@ def test_a_merge_gives_the_same_table_in_portions_repeated_or_stopped(spark, odd
         assert_same_table(table.read().drop("start_month"), expected)
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
+def test_an_old_portion_undoes_no_newer_one_even_after_compacting(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
-    table.create(clean(trips_frame(spark, ride("moves"), ride("stays", "2023-02-01 10:00"))))
-    february = table.month_folders()["2023-02"]
-    correction = record(9, "2023-08-01", "moves", "2023-03-01 10:00")
-    maintenance.merge_feed(table, input_frame(spark, "trip_feed", [correction]))
-    stored = values(table.read(), "start_month", "ride_id", "record_id")
-    assert stored == [("2023-02", "stays", None), ("2023-03", "moves", 9)]
-    assert table.month_folders()["2023-02"] == february
+    rides = [ride("moves"), ride("goes"), ride("stays", "2023-02-01 10:00")]
+    table.create(clean(trips_frame(spark, *rides)))
+    first = [record(1, "2023-08-01", "moves"), record(2, "2023-08-01", "goes")]
+    second = [record(3, "2023-08-02", "moves", "2023-03-01")]
+    second += [record(4, "2023-08-02", "goes", minutes=0)]
+    expected = [("2023-02", "stays", None), ("2023-03", "moves", 3)]
+    for portion in (first, second, first):
+        maintenance.merge_feed(table, input_frame(spark, "trip_feed", portion))
+    assert values(table.read(), "start_month", "ride_id", "record_id") == expected
+    assert [folder.name for folder in tmp_path.glob("version=2/*=*")] == ["start_month=2023-03"]
+
+    table.compact()
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    maintenance.merge_feed(table, input_frame(spark, "trip_feed", first))
+    assert values(table.read(), "start_month", "ride_id", "record_id") == expected
+    months = sorted(str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("*/*=*"))
+    assert months == ["version=0/start_month=2023-02", "version=2/start_month=2023-03"]
+
+
+def test_compacting_merges_small_files_and_deletes_only_its_own(spark, tmp_path):
+    rides = [ride(f"R{n}", f"2023-0{n % 2 + 1}-03 10:00") for n in range(32)]
+    MonthlyTable(spark, str(tmp_path)).create(clean(trips_frame(spark, *rides).repartition(16)))
+    created, table = files_under(tmp_path), MonthlyTable(spark, str(tmp_path))
+    feed = [record(day, f"2023-08-0{day}", None) for day in (1, 2, 3)]
+    maintenance.append_by_day(table, input_frame(spark, "trip_feed", feed))
+    assert [files for _, (files, _) in sorted(table.month_files().items())] == [4, 1]
+
+    before = table.read().toArrow()
+    with stopped_before("version=2"):
+        table.compact()
+    for _ in range(2):
+        table.compact()
+        table.discard_own_superseded()
+    assert_same_table(table.read(), before)
+    assert table.version() == 2 and [files for files, _ in table.month_files().values()] == [1, 1]
+    assert created.items() < files_under(tmp_path).items() and len(files_under(tmp_path)) == 3
+    assert table.superseded_folders() == [f"{tmp_path}/version=0/start_month=2023-01"]
 
 
 def test_refreshing_the_counts_again_changes_nothing(spark, odd_dir, tmp_path):
@@ -84,7 +126,7 @@ def test_rebuilding_replaces_and_removes_only_the_chosen_months(spark, tmp_path)
     rides = [ride(f"R{month}", f"2023-0{month}-01 10:00") for month in (1, 2, 3)]
     table = MonthlyTable(spark, str(tmp_path))
     table.create(clean(trips_frame(spark, *rides)))
-    january = files_under(table.month_folders()["2023-01"])
+    (january,) = files_under(tmp_path / "version=0/start_month=2023-01")
     trips = trips_frame(spark, rides[1], ride("night", "2023-02-01 23:55"), ride("not chosen"))
     with pytest.raises(ValueError, match="unlike 2023-2"):
         maintenance.reclean_months(table, trips, ["2023-2"], AS_INTENDED)
@@ -93,7 +135,7 @@ def test_rebuilding_replaces_and_removes_only_the_chosen_months(spark, tmp_path)
     for _ in range(2):
         maintenance.reclean_months(table, trips, ["2023-02", "2023-03"], AS_INTENDED)
         assert values(table.read(), "ride_id") == ["R1", "R2", "night"]
-    assert files_under(table.month_folders()["2023-01"]) == january
+    assert any(file.endswith(str(january)) for file in table.read().inputFiles())
 
 
 def test_a_stopped_study_keeps_its_finished_outputs(spark, odd_dir, tmp_path):

@@ -6,28 +6,39 @@ import pytest
 from pyspark.sql import functions as F
 
 from kickstand import AS_INTENDED, STANDARD
+from kickstand.models import destinations, rider_class
 from kickstand.plans import (
     audit,
+    campaigns,
     cleaning,
     loading,
     maintenance,
     quality,
     rankings,
     riders,
+    sketches,
     stations,
+    study,
 )
-from kickstand.schema import STATION_COLUMNS, TRIP_COLUMNS
+from kickstand.schema import STATION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from kickstand.session import temporary_settings
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load, table_path
-from kickstand.sources.tables import MonthlyTable
-from tests.building import input_frame, record
+from kickstand.sources.monthly import MonthlyTable
+from tests.building import input_frame, record, ride
 from tests.comparing import assert_same_table, sql_result
-from tests.planning import plan_of, recorded_writes
+from tests.planning import executed_plan_of, plan_of, recorded_writes
 
 # The JVM interprets methods with more bytes of code than this instead of compiling them.
 HUGE_METHOD = 8000
 
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 
 def nodes(plan: str, kind: str) -> int:
     return len(re.findall(rf"^\(\d+\) {kind}", plan, flags=re.MULTILINE))
@@ -76,11 +87,18 @@ def test_many_figures_come_from_one_scan(spark, odd_dir):
     assert nodes(plan_of(riders.rider_class_summary(spark, odd_dir)), "Scan parquet") == 1
 
 
-def test_the_audit_scans_the_ids_once_and_the_whole_rows_once(spark, odd_dir):
+@pytest.mark.parametrize("query", [audit.audit_trips, audit.duplicate_rows])
+def test_repeats_are_found_in_one_scan(spark, odd_dir, query):
     with recorded_writes() as steps:
-        counters = audit.audit_trips(spark, odd_dir)
-    assert [columns_read(plan_of(step)) for step in steps] == [[["ride_id"]]]
-    assert columns_read(plan_of(counters)) == [list(TRIP_COLUMNS), ["_digest"]]
+        found = query(spark, odd_dir)
+    assert steps == [] and columns_read(plan_of(found)) == [list(TRIP_COLUMNS)]
+
+
+def test_the_study_scans_the_raw_rides_twice(spark, odd_dir):
+    with recorded_writes() as steps:
+        study.run_study(spark, odd_dir)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert sum(plan_of(step).count("/trips.parquet]") for step in steps) == 2
 
 
 def test_snapping_to_a_small_register_shuffles_no_ride(spark, odd_dir):
@@ -94,13 +112,21 @@ def test_a_filter_on_the_month_skips_folders(spark, odd_dir, tmp_path):
     assert re.search(r"PartitionFilters: .*= 2023-01", plan)
 
 
-def test_a_merge_reads_whole_rows_only_from_the_months_that_it_touches(spark, odd_dir, tmp_path):
+def test_a_merge_reads_no_stored_ride(spark, odd_dir, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
     table.create(load_cleaned(spark, odd_dir))
     feed = input_frame(spark, "trip_feed", [record(1, "2023-08-01", "new", "2023-01-03 10:00")])
     with recorded_writes() as steps:
         maintenance.merge_feed(table, feed)
-    assert re.search(r"PartitionFilters: .*= 2023-01", plan_of(steps[-1]))
+    assert steps and not any("version=0" in file for step in steps for file in step.inputFiles())
+
+
+def test_a_rebuild_bounds_the_start_times_at_the_scan(spark, odd_dir):
+    with recorded_writes() as steps:
+        maintenance.rebuild_months(spark, odd_dir, ["2023-12"])
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(steps[-1]))
+    assert "GreaterThanOrEqual(started_at,2023-12-01" in pushed
+    assert "LessThan(started_at,2024-01-01" in pushed
 
 
 @pytest.fixture(scope="module")
@@ -123,13 +149,55 @@ def hot_dir(spark, data_root, tmp_path_factory):
     ],
 )
 def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, hot_dir, query):
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with temporary_settings(spark, scaled_down):
+    with temporary_settings(spark, SCALED_DOWN):
         result = query(spark, hot_dir)
         assert_same_table(result, sql_result(hot_dir, query.__name__))
         assert "skew=true" in plan_of(result, "simple")
+
+
+@pytest.fixture(scope="module")
+def rush_dir(spark, odd_dir, tmp_path_factory):
+    """A data folder in which nearly all rides share one route and second, half without an end name."""
+    folder = str(tmp_path_factory.mktemp("rush"))
+    fields = {name: F.lit(str(value)) for name, value in ride(start="2023-01-05 10:00").items()}
+    fields["ride_id"] = F.md5(F.col("id").cast("string"))
+    fields["end_station_name"] = F.when(F.col("id") % 2 == 0, "Elm St")
+    fields["member_casual"] = F.lit("casual")
+    fields["started_at"] = F.format_string("2023-01-05 10:00:00.%06d", "id")
+    fields["end_station_id"] = fields["start_station_id"]
+    fields["start_lat"] = 41.5 + F.col("id") / 1e12
+    rush = spark.range(0, 40_000, numPartitions=8).select(
+        *(fields[field.name].cast(field.dataType) for field in TRIP_SCHEMA)
+    )
+    load(spark, odd_dir, "trips").union(rush).write.parquet(table_path(folder, "trips"))
+    return folder
+
+
+def screen_one_hot_id(spark, data_dir):
+    trips = load(spark, data_dir, "trips")
+    known = sketches.store_known_ids(trips, f"{data_dir}/known_ids")
+    feed = trips.select(F.xxhash64("ride_id"), "end_station_id").toDF("record_id", "ride_id")
+    return sketches.screen_feed(feed, known)
+
+
+@pytest.mark.parametrize(
+    "query, key",
+    [
+        (campaigns.group_rides, "slot"),
+        (destinations.predict_end_station, "station"),
+        (rider_class.rider_class_model, "start_station_name_3"),
+        (stations.backfill_station_names, "_block"),
+        (stations.backfill_station_names, "event_time"),
+        (stations.station_directory, "_bucket"),
+        (screen_one_hot_id, "block"),
+    ],
+)
+def test_the_join_of_single_rides_on_a_hot_key_is_split(spark, rush_dir, query, key):
+    def splits(step) -> bool:
+        joined_on_key = rf"SortMergeJoin\(skew=true\) .*\b{key}#"
+        return "Join" in plan_of(step) and re.search(joined_on_key, executed_plan_of(step))
+
+    with temporary_settings(spark, SCALED_DOWN):
+        with recorded_writes() as steps:
+            result = query(spark, rush_dir)
+        assert any(map(splits, (*steps, result)))

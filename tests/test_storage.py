@@ -16,8 +16,8 @@ from kickstand.session import temporary_settings
 from kickstand.sources.exports import parse_lines, read_export_folder
 from kickstand.sources.extracts import read_extract, write_extract
 from kickstand.sources.folders import Folder
+from kickstand.sources.monthly import MonthlyTable
 from kickstand.sources.scratch import materialize, shared_folder
-from kickstand.sources.tables import MonthlyTable
 from tests.building import frame, ride, trips_frame, values
 from tests.odd_rows import ODD_LINES, ODD_NAMES
 
@@ -102,6 +102,15 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///work"
 
 
+def test_a_local_session_works_where_it_is_told_to_or_in_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/tables"}, sparkContext=context)
+    monkeypatch.setenv("KICKSTAND_WORK_DIR", "/scratch")
+    assert shared_folder(session) == "/scratch"
+    monkeypatch.delenv("KICKSTAND_WORK_DIR")
+    assert shared_folder(session) == "/tables/_work"
+
+
 @settings(max_examples=8, deadline=None, derandomize=True)
 @given(st.lists(st.none() | st.text(' \t\n\r\0",\\#﻿x') | st.text(), min_size=25))
 @example([None, *ODD_NAMES])
