@@ -1,49 +1,46 @@
 """A Bloom filter that is itself a table, so it can outgrow the memory of any one machine.
 
-A key sets all of its bits within one 64-bit word. Building the filter is thus one aggregation
-by word, and looking a key up is one equi-join.
+A row is a block of eight 64-bit words. A key belongs to one block and sets one bit in each of its
+words. Building the filter is thus one aggregation by block, and looking a key up is one equi-join.
+See Putze, Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters", 2007.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.functions.conditions import is_true
+from kickstand.functions.conditions import all_of, is_true
 
-# About 21 bits per key, at which some 0.15% of unknown keys pass for known.
-_KEYS_PER_WORD = 3
-_BITS_SET_PER_KEY = 7
+# Just under 13 bits per key, at which some 0.4% of unknown keys pass for known.
+_KEYS_PER_BLOCK = 40
+_WORDS = tuple(f"word_{number}" for number in range(8))
 
 
 def build_filter(rows: DataFrame, column: str) -> DataFrame:
-    """Summarise the non-null values of `column` as rows of `word`, `bits` and `word_count`."""
+    """Summarise the non-null values of `column` as rows of `block`, its words and `block_count`."""
     keys = rows.select(column).dropna()
-    distinct = keys.agg(F.approx_count_distinct(column)).first()[0]
-    word_count = distinct // _KEYS_PER_WORD + 1
-    words = keys.groupBy(_word(column, word_count).alias("word"))
-    return words.agg(
-        F.bit_or(_bits(column)).alias("bits"), F.lit(word_count).cast("long").alias("word_count")
+    distinct = keys.agg(F.approx_count_distinct(column, 0.03)).first()[0]
+    block_count = distinct // _KEYS_PER_BLOCK + 1
+    return keys.groupBy(_block(column, block_count).alias("block")).agg(
+        *(F.bit_or(bit).alias(word) for word, bit in _bits(column).items()),
+        F.lit(block_count).cast("long").alias("block_count"),
     )
 
 
 def screen(rows: DataFrame, column: str, bloom_filter: DataFrame, name: str) -> DataFrame:
     """Add the flag `name`: true for every key in the filter, false for null and most others."""
-    sample = bloom_filter.select("word_count").first()
-    word = _word(column, sample.word_count if sample else 1)
-    bits = _bits(column)
-    present = F.isnotnull(column) & is_true(F.col("bits").bitwiseAND(bits) == bits)
-    looked_up = rows.withColumn("word", word).join(bloom_filter, "word", "left")
-    return looked_up.select(*rows.columns, present.alias(name))
+    sample = bloom_filter.select("block_count").first()
+    block = _block(column, sample.block_count if sample else 1)
+    present = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(column).items())
+    looked_up = rows.where(F.isnotnull(column)).join(bloom_filter, block == F.col("block"), "left")
+    keyless = rows.where(F.isnull(column)).withColumn(name, F.lit(False))
+    return looked_up.select(*rows.columns, is_true(present).alias(name)).union(keyless)
 
 
-def _word(column: str, word_count: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit("word"), column), F.lit(word_count))
+def _block(column: str, block_count: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), column), F.lit(block_count))
 
 
-def _bits(column: str) -> Column:
-    digest = F.xxhash64(F.lit("bits"), column)
-    places = (F.shiftright(digest, 6 * i).bitwiseAND(63) for i in range(_BITS_SET_PER_KEY))
-    one = F.lit(1).cast("long")
-    masks = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
-    return reduce(lambda left, right: left.bitwiseOR(right), masks)
+def _bits(column: str) -> dict[str, Column]:
+    digest, one = F.xxhash64(F.lit("bits"), column), F.lit(1).cast("long")
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(len(_WORDS)))
+    return {word: F.call_function("shiftleft", one, place) for word, place in zip(_WORDS, places)}

@@ -82,8 +82,10 @@ def test_known_rides_are_never_missed(spark, data_dir):
     assert len(mistaken) <= len(set(feed["ride_id"]) - history) / 100
 
 
-def test_the_filter_is_smaller_than_its_keys(spark):
-    words = bloom.build_filter(spark.range(30_000), "id")
-    assert words.count() < 12_000
-    strangers = bloom.screen(spark.range(30_000, 60_000), "id", words, "known")
-    assert strangers.where("known").count() < 150
+def test_the_stored_filter_takes_under_two_bytes_per_id(spark, tmp_path):
+    ids = spark.range(300_000).selectExpr("id < 200000 AS stored", "md5(string(id)) AS ride_id")
+    known = sketches.store_known_ids(ids.where("stored"), str(tmp_path / "known"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2 * 200_000
+    passed = bloom.screen(ids, "ride_id", known, "hit").where("hit")
+    hits = dict(values(passed.groupBy("stored").count()))
+    assert hits[True] == 200_000 and hits[False] < 700
