@@ -1,88 +1,121 @@
 """Finding test, repair and faulty rides among those that cleaning keeps."""
 
+import math
+from dataclasses import dataclass
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.functions.conditions import any_null, any_of, first_case
-from kickstand.functions.geo import grid_cell, is_valid_point
+from kickstand.functions.conditions import any_null, any_of, first_case, is_true
+from kickstand.functions.geo import great_circle_km, is_valid_point
 from kickstand.functions.times import elapsed_hours
-from kickstand.models.features import with_geometry
-from kickstand.operators.quantiles import histogram
-from kickstand.operators.reshape import compute_once
+from kickstand.models.features import BIKE_TYPES, RIDER_CLASSES, with_geometry
+from kickstand.operators.profiling import value_counts
+from kickstand.operators.quantiles import histogram, quantile
+from kickstand.operators.reshape import compute_once, stack
 from kickstand.rules import SERVICE_PATTERNS
-from kickstand.schema import END, NAME_COLUMNS, ROUTE, START, TIME_COLUMNS, RideEnd
+from kickstand.schema import ENDS, NAME_COLUMNS, ROUTE, START, TIME_COLUMNS
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.scratch import materialize
 
-TRAITS = ("duration", "speed", "start_position", "end_position", "bike_and_rider")
+# No real ride lasts longer or goes faster than this.
+MAX_HOURS = 24
+MAX_KMH = 45
 
+_STANDARD_KINDS = {"rideable_type": BIKE_TYPES, "member_casual": RIDER_CLASSES}
+# The share of the rides from which another bike type or rider class counts as ordinary too.
+_ORDINARY_SHARE = 0.1
+# The quartiles of a normal distribution are this many standard deviations apart.
+_QUARTILE_SPAN = 1.349
+_LEAST_SPREAD = 0.25
 
-def learn_rarities(cleaned: DataFrame) -> DataFrame:
-    """The `rarity` of each `band` of each `trait`: the share of rides in bands at least as rare.
 
-    The commonest band of a trait has a rarity of 1. This assumes no shape for a distribution, and
-    makes traits with few and with many bands comparable.
-    """
-    counts = (
-        _with_traits(cleaned)
-        .groupBy(*TRAITS)
-        .count()
-        .unpivot("count", list(TRAITS), "trait", "band")
-        .where(F.isnotnull("band"))
-        .groupBy("trait", "band")
-        .agg(F.sum("count").alias("rides"))
-    )
-    tails = histogram(counts, ["trait"], "rides", weight="rides")
-    rarity = (F.col("cumulative") / F.col("group_size")).alias("rarity")
-    return materialize(counts.join(tails, ["trait", "rides"]).select("trait", "band", rarity))
+@dataclass(frozen=True)
+class Norms:
+    """What ordinary rides look like. Medians and quartiles hardly move when a fault spreads.
 
+    `traits` holds the centre and spread, on a logarithmic scale, of a ride's duration, its speed,
+    and the distance of each end from the `town_centre`.
+    """
 
-def score_anomalies(cleaned: DataFrame, rarities: DataFrame, threshold: float = 0.002) -> DataFrame:
+    town_centre: tuple[float, float]
+    traits: dict[str, tuple[float, float]]
+    kinds: dict[str, list[str]]
+
+    @classmethod
+    def learn(cls, cleaned: DataFrame) -> "Norms":
+        """Learn from all rides, faulty ones included."""
+        point = {name: F.when(is_valid_point(START.point), F.col(name)) for name in START.point}
+        middle = _quartiles(cleaned, point)
+        town_centre = tuple(middle[name][1] if middle else 0.0 for name in START.point)
+        quartiles = _quartiles(_with_motion(cleaned), _traits(town_centre))
+        traits = {
+            name: (median, max((high - low) / _QUARTILE_SPAN, _LEAST_SPREAD))
+            for name, (low, median, high) in quartiles.items()
+        }
+        counts = materialize(value_counts(cleaned, list(_STANDARD_KINDS)))
+        rides = counts.agg(F.sum("count") / len(_STANDARD_KINDS)).scalar()
+        kinds = {name: list(values) for name, values in _STANDARD_KINDS.items()}
+        for name, value, _ in counts.where(F.col("count") >= _ORDINARY_SHARE * rides).collect():
+            kinds[name].append(value)
+        return cls(town_centre, traits, kinds)
+
+
+def score_anomalies(cleaned: DataFrame, norms: Norms, threshold: float = 3.5) -> DataFrame:
     """Each ride's `anomaly_score`, and a `reason` if it `is_anomaly`.
 
-    The score adds up, over the traits, by how many powers of ten the ride is rare. A ride is an
-    anomaly if one trait is rarer than `threshold`, or if a station name is a service name in
-    disguise, which counts as much as a trait at the threshold. A band that was never seen counts
-    as a hundred times rarer than that, and a missing trait not at all.
+    The score is by how many spreads the ride's most unusual trait exceeds its centre, and from
+    `threshold` on the ride is an anomaly. An impossible time, speed or position, an unknown bike
+    type or rider class, and a service name in disguise score at least that, however common they
+    are. A missing trait does not count. The reason is the first trait, in the order in which one
+    fault causes the next, that reaches the threshold.
     """
-    rides = _with_traits(cleaned)
-    evidence = {"service_name": F.when(_resembles_service_site(), threshold).otherwise(1.0)}
-    for trait in TRAITS:
-        known = rarities.where(F.col("trait") == trait).drop("trait")
-        rides = rides.join(known.toDF(trait, f"{trait}_rarity"), trait, "left")
-        unlisted = F.when(F.isnull(trait), 1.0).otherwise(threshold / 100)
-        evidence[trait] = F.coalesce(f"{trait}_rarity", unlisted)
-    rides = rides.withColumns(evidence).withColumn("rarest", F.least(*evidence))
-    is_anomaly = F.col("rarest") <= threshold
-    reason = first_case((F.col(name) == F.col("rarest"), name) for name in evidence)
-    return rides.select(
+    hours = F.col("hours")
+    faults = {
+        "service_name": _resembles_service_site(),
+        **{f"{e.side}_position": ~any_null(e.point) & ~is_valid_point(e.point) for e in ENDS},
+        "duration": (hours <= 0) | (hours > MAX_HOURS),
+        "speed": F.col("km") > MAX_KMH * hours,
+        "bike_and_rider": any_of(
+            ~is_true(F.col(name).isin(values)) for name, values in norms.kinds.items()
+        ),
+    }
+    evidence = {name: F.when(fault, threshold).otherwise(0.0) for name, fault in faults.items()}
+    traits = _traits(norms.town_centre)
+    for name, (centre, spread) in norms.traits.items():
+        evidence[name] = F.greatest(evidence[name], (traits[name] - centre) / spread)
+    score = F.greatest(*evidence)
+    return compute_once(_with_motion(cleaned), **evidence).select(
         "ride_id",
         *TIME_COLUMNS,
         *ROUTE,
-        sum(F.log10(1 / F.col(name)) for name in evidence).alias("anomaly_score"),
-        is_anomaly.alias("is_anomaly"),
-        F.when(is_anomaly, reason).alias("reason"),
+        score.alias("anomaly_score"),
+        (score >= threshold).alias("is_anomaly"),
+        first_case((F.col(name) >= threshold, name) for name in evidence).alias("reason"),
     )
 
 
-def _with_traits(cleaned: DataFrame) -> DataFrame:
-    """Add the band of each trait, as text; null where the ride does not tell."""
+def _with_motion(cleaned: DataFrame) -> DataFrame:
+    return compute_once(with_geometry(cleaned), hours=elapsed_hours(*TIME_COLUMNS))
 
-    def doubling(amount: Column) -> Column:
-        return F.when(amount <= 0, "none").otherwise(F.floor(F.log2(amount)).cast("string"))
 
-    def area(end: RideEnd) -> Column:
-        square = F.concat_ws(",", *grid_cell(end.point, 4))
-        return F.when(is_valid_point(end.point), square).when(~any_null(end.point), "nowhere")
+def _traits(town_centre: tuple[float, float]) -> dict[str, Column]:
+    """The logarithm of each trait; null where the ride does not tell."""
+    traits = {"duration": F.log("hours"), "speed": F.log(F.try_divide("km", "hours"))}
+    for end in ENDS:
+        km = great_circle_km(*map(F.col, end.point), *map(F.lit, town_centre))
+        traits[f"{end.side}_position"] = F.when(is_valid_point(end.point), F.log1p(km))
+    return traits
 
-    return compute_once(
-        with_geometry(cleaned).withColumn("hours", elapsed_hours(*TIME_COLUMNS)),
-        duration=doubling(F.col("hours")),
-        speed=doubling(F.try_divide("km", "hours")),
-        start_position=area(START),
-        end_position=area(END),
-        bike_and_rider=F.concat_ws(",", "rideable_type", "member_casual"),
-    )
+
+def _quartiles(rows: DataFrame, values: dict[str, Column]) -> dict[str, tuple[float, ...]]:
+    """The three quartiles of each value that occurs, to two places, which bounds the histogram."""
+    records = ({"name": F.lit(name), "value": value} for name, value in values.items())
+    finite = rows.select(stack(*records)).where(F.abs("value") < math.inf)
+    counts = histogram(finite.withColumn("value", F.rint(F.col("value") * 100)), ["name"], "value")
+    quartiles = (quantile("value", Fraction(number, 4)) / 100 for number in (1, 2, 3))
+    return {row[0]: row[1:] for row in counts.groupBy("name").agg(*quartiles).collect()}
 
 
 def _resembles_service_site() -> Column:
@@ -94,4 +127,4 @@ def _resembles_service_site() -> Column:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every cleaned ride by how unlike the ordinary ones it is, and flag the worst."""
     cleaned = load_cleaned(spark, data_dir)
-    return score_anomalies(cleaned, learn_rarities(cleaned))
+    return score_anomalies(cleaned, Norms.learn(cleaned))

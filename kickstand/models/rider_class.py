@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.functions.conditions import one_if
 from kickstand.functions.rides import is_casual
 from kickstand.models.features import (
     BIKE_TYPES,
@@ -50,13 +51,8 @@ class RiderClassModel:
                 F.count_if(~is_casual()).alias("station_member"),
             )
         )
-        # A ride is taken out of its station's counts, or it would give its own class away.
         casual = is_casual().cast("int")
-        others = {
-            "station_casual": F.col("station_casual") - casual,
-            "station_member": F.col("station_member") - (1 - casual),
-        }
-        examples = with_geometry(rides).join(stations, ORIGIN).withColumns(others)
+        examples = _without_own_ride(with_geometry(rides).join(stations, ORIGIN))
         estimator = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-5)
         return cls(stations, Scorecard.fit(examples, _features(), casual, estimator, (0.0, 1.0)))
 
@@ -73,22 +69,27 @@ class RiderClassModel:
         scorecard = Scorecard.from_json(folder.read_note("scorecard.json"))
         return cls(spark.read.parquet((folder / "stations").path), scorecard)
 
-    def predict(self, cleaned: DataFrame) -> DataFrame:
-        """Add each ride's `casual_probability`."""
+    def predict(self, cleaned: DataFrame, trained_on: bool = False) -> DataFrame:
+        """Add each ride's `casual_probability`. Say if the model was `trained_on` these rides."""
         probability = 1 / (1 + F.exp(-self.scorecard.score(_features())))
         rides = with_geometry(cleaned).join(self.stations, ORIGIN, "left")
+        if trained_on:
+            rides = _without_own_ride(rides)
         return rides.select(*cleaned.columns, probability.alias("casual_probability"))
 
 
-def rank_likely_converts(cleaned: DataFrame, model: RiderClassModel) -> DataFrame:
+def rank_likely_converts(
+    cleaned: DataFrame, model: RiderClassModel, trained_on: bool = True
+) -> DataFrame:
     """Rank every start station and hour by how member-like its casual rides are in total.
 
     A casual ride's likeness is the model's probability that a member made it, and
     `likely_converts` is the sum of these. `member_like_rides` counts those above one half.
+    `trained_on` says whether these are the rides that the model learnt from.
     """
     likeness = (1 - F.col("casual_probability")).cast("decimal(7,6)")
     slots = (
-        model.predict(cleaned.where(is_casual()))
+        model.predict(cleaned.where(is_casual()), trained_on)
         .groupBy(ORIGIN, "start_hour")
         .agg(
             F.count("*").alias("casual_rides"),
@@ -103,6 +104,12 @@ def rank_likely_converts(cleaned: DataFrame, model: RiderClassModel) -> DataFram
     return ranked.select("target_rank", *slots.columns)
 
 
+def _without_own_ride(rides: DataFrame) -> DataFrame:
+    """Take each ride out of its station's counts, where it would give its own class away."""
+    own = {f"station_{name}": one_if(F.col("member_casual") == name) for name in RIDER_CLASSES}
+    return rides.withColumns({count: F.col(count) - ride for count, ride in own.items()})
+
+
 def _classified(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("member_casual").isin(*RIDER_CLASSES))
 

@@ -1,8 +1,9 @@
 """Sorting stations into kinds of use, by when and by whom they are used."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.rides import is_casual, is_weekend
@@ -14,6 +15,9 @@ _DAY_PARTS = {f"from_{hour}h": (hour, hour + 3) for hour in range(0, 24, 4)}
 PROFILE = (*_DAY_PARTS, "weekend", "casual")
 
 _STATIONS_PER_TASK = 200_000
+_MAX_STEPS = 200
+
+Centre = tuple[float, ...]
 
 
 def profile_stations(cleaned: DataFrame, min_rides: int = 20) -> DataFrame:
@@ -47,14 +51,39 @@ def _assign(profiles: DataFrame, segments: int, attempts: int) -> DataFrame:
     laid_out = profiles.repartition(stations // _STATIONS_PER_TASK + 2, ORIGIN)
     assembler = VectorAssembler(inputCols=list(PROFILE), outputCol="features")
     points = assembler.transform(laid_out.sortWithinPartitions(ORIGIN))
-    k_means = KMeans(k=k, maxIter=200, tol=1e-9, solver="row")
+    k_means = KMeans(k=k, maxIter=_MAX_STEPS, tol=1e-9, solver="row")
     models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
+    centres = _fill_up(profiles, [tuple(centre.tolist()) for centre in best.clusterCenters()], k)
+    centres.sort(key=lambda centre: centre[PROFILE.index("casual")])
+    return profiles.withColumn("segment", _nearest(centres)["segment"])
+
+
+def _fill_up(profiles: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
+    """Settled centres of which `k` have stations, since k-means may end with fewer.
+
+    While one is missing, the profile farthest from all centres becomes one, and all move again.
+    """
+    for _ in range(_MAX_STEPS):
+        segments = profiles.groupBy(_nearest(centres)["segment"]).avg(*PROFILE)
+        means = [row[1:] for row in sorted(segments.collect())]
+        if len(means) < k:
+            by_distance = profiles.orderBy(_nearest(means)["squared"].desc(), ORIGIN)
+            means.append(tuple(by_distance.select(*PROFILE).first()))
+        elif np.allclose(means, centres, rtol=0, atol=1e-9):
+            break
+        centres = means
+    return centres
+
+
+def _nearest(centres: list[Centre]) -> Column:
+    """The `squared` distance to the nearest centre, and its number as `segment`."""
+
+    def option(number: int, centre: Centre) -> Column:
+        squared = sum(F.pow(F.col(name) - value, 2) for name, value in zip(PROFILE, centre))
+        return F.struct(squared.alias("squared"), F.lit(number).alias("segment"))
 
-    casual_shares = [centre[PROFILE.index("casual")] for centre in best.clusterCenters()]
-    by_casual_share = sorted(range(len(casual_shares)), key=casual_shares.__getitem__)
-    segment = F.array_position(F.lit(by_casual_share), F.col("prediction")) - 1
-    return best.transform(assembler.transform(profiles)).withColumn("segment", segment.cast("int"))
+    return F.array_min(F.array(*(option(*numbered) for numbered in enumerate(centres))))
 
 
 def station_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from kickstand.models import anomalies, demand, destinations, duration, rider_cl
 from kickstand.schema import DESTINATION, MINUTES, ORIGIN
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load, table_path
-from tests.building import ride, trips_frame, values
+from kickstand.sources.scratch import materialize
+from tests.building import frame, ride, trips_frame, values
 from tests.comparing import sql_result
 
 
@@ -64,6 +65,15 @@ def test_casual_commuters_are_the_likeliest_converts(spark):
     assert values(ranked, *columns) == [(1, "Office", 8, 8, 8), (2, "Beach", 14, 30, 0)]
 
 
+def test_a_training_ride_is_scored_without_its_own_class(spark, odd_dir):
+    loner = clean(trips_frame(spark, ride(start_station_name="Lonely")))
+    model = rider_class.RiderClassModel.train(load_cleaned(spark, odd_dir).union(loner))
+    unseen = loner.withColumn(ORIGIN, F.lit("Unseen"))
+    scored = (model.predict(loner, trained_on=True), model.predict(unseen), model.predict(loner))
+    fair, blind, leaked = (values(rides, "casual_probability") for rides in scored)
+    assert fair == blind != leaked
+
+
 def test_durations_beat_the_median(spark, sample_dir, cleaned, training):
     predicted = duration.ride_duration_model(spark, sample_dir).toPandas()
     assert len(predicted) == len(cleaned) - len(training)
@@ -126,6 +136,17 @@ def test_there_are_as_many_segments_as_few_profiles_allow(spark, hours):
     assert found == {(segment, 0.0) for segment in range(len(set(hours)))}
 
 
+def test_four_barely_distinct_profiles_give_four_segments(spark):
+    def profile(number, casual, at_night=0.0):
+        return (f"Dock {number}", 20, at_night, 0.0, 1 - at_night, 0.0, 0.0, 0.0, at_night, casual)
+
+    rows = [profile(n, 0.0) for n in range(50)]
+    rows += [profile(50, 0.001), profile(51, 0.05), profile(52, 1.0, at_night=1.0)]
+    ddl = f"{ORIGIN} string, rides long, " + ", ".join(f"{x} double" for x in segments.PROFILE)
+    found = values(segments.segment_stations(frame(spark, ddl, rows)), "segment")
+    assert found == [0] * 50 + [1, 2, 3]
+
+
 def test_the_forecast_beats_last_week_and_does_not_look_ahead(spark, data_root):
     cutoff = date(2023, 7, 18)
     cleaned = load_cleaned(spark, str(data_root / "sf0.1"))
@@ -169,9 +190,32 @@ def test_planted_anomalies_are_flagged_among_ordinary_rides(spark, sample_dir):
         "service_name": {"end_station_name": "Elm - test*"},
     }
     rides = trips_frame(spark, *(ride(why, **in_town | how) for why, how in planted.items()))
-    history = load_cleaned(spark, sample_dir)
-    rarities = anomalies.learn_rarities(history)
-    reasons = values(anomalies.score_anomalies(clean(rides), rarities), "ride_id", "reason")
+    norms = anomalies.Norms.learn(load_cleaned(spark, sample_dir))
+    reasons = values(anomalies.score_anomalies(clean(rides), norms), "ride_id", "reason")
     assert dict(reasons) == {why: why for why in planted}
-    flags = values(anomalies.score_anomalies(history, rarities), "is_anomaly")
-    assert 0 < sum(flags) < 0.02 * len(flags)
+
+
+@pytest.mark.parametrize("share", [0.001, 0.01, 0.05])
+def test_faults_are_flagged_however_often_they_occur_in_training(spark, sample_dir, share):
+    # Made-up faults. Each is planted in that share of the rides, all at the same time.
+    faults = {
+        "no fix": {"start_lat": F.lit(0.0), "start_lng": F.lit(0.0)},
+        "wrong sign": {"start_lng": -F.col("start_lng"), "end_lng": -F.col("end_lng")},
+        "left out for hours": {"ended_at": F.expr("started_at + INTERVAL 15 HOURS")},
+        "backwards": {"ended_at": F.expr("ended_at - INTERVAL 2 DAYS")},
+        "on a van": {"end_lat": F.col("start_lat") + 0.5, DESTINATION: F.lit("Far")},
+        "unknown bike": {"rideable_type": F.lit("tandem")},
+        "test site": {"end_station_name": F.lit("Elm - test*")},
+    }
+    rides = load_cleaned(spark, sample_dir)
+    rides = rides.withColumn("lot", F.floor(F.pmod(F.xxhash64("ride_id"), 10**6) / 10**6 / share))
+    for lot, (fault, changes) in enumerate(faults.items()):
+        changes, chosen = {**changes, "ride_id": F.lit(fault)}, F.col("lot") == lot
+        planted = {name: F.when(chosen, new).otherwise(F.col(name)) for name, new in changes.items()}
+        rides = rides.withColumns(planted)
+    rides = materialize(rides)
+    scored = anomalies.score_anomalies(rides, anomalies.Norms.learn(rides)).toPandas()
+    planted = scored["ride_id"].isin(faults)
+    caught = scored[planted].groupby("ride_id")["is_anomaly"].mean()
+    assert len(caught) == len(faults) and caught.min() >= 0.9
+    assert 0 < scored[~planted]["is_anomaly"].mean() < 0.02
