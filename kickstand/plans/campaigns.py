@@ -4,18 +4,28 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from kickstand.functions.aggregates import total, total_if
+from kickstand.functions.geo import is_valid_point
 from kickstand.functions.rides import is_casual, is_round_trip, is_weekend
 from kickstand.functions.times import time_slot
+from kickstand.operators.joins import SiteIndex
 from kickstand.operators.ordered import in_range_blocks, with_running_totals
 from kickstand.operators.ranking import top_per_group
+from kickstand.operators.reshape import constant_rows
 from kickstand.operators.timelines import label_runs
-from kickstand.schema import ORIGIN, ROUTE
+from kickstand.rules import AS_INTENDED
+from kickstand.schema import ENDS, ORIGIN, ROUTE
 from kickstand.sources.cleaned import load_cleaned
+from kickstand.sources.inputs import load
 from kickstand.sources.scratch import materialize
+from kickstand.sources.tables import no_rows
 
 COMMUTE_HOURS = (7, 8, 9, 16, 17, 18)
 
+_CHOICE = "site_rank int, station_id string, reached_rides long, added_rides long, covered long"
+
 
 def rank_commuter_stations(cleaned: DataFrame) -> DataFrame:
     """All start stations with casual commutes, ranked by them, with the share covered so far."""
@@ -106,6 +116,46 @@ def find_parties(cleaned: DataFrame, gap: timedelta = timedelta(seconds=120)) ->
     )
 
 
+def choose_sites(
+    rides: DataFrame, stations: DataFrame, radius_m: float = 300, sites: int = 10
+) -> DataFrame:
+    """Choose stations in turn, each reaching the most rides that none before it reaches.
+
+    A station reaches a ride that starts or ends within `radius_m` of it. Ties go to the smaller
+    id, and choosing stops early if no station adds a ride. The rides are read once and counted by
+    the set of stations that reach them. Every turn then works on those counts.
+    """
+    index = SiteIndex(stations, "station_id", radius_m)
+    for end in ENDS:
+        valid = (F.when(is_valid_point(end.point), F.col(name)) for name in end.point)
+        rides = index.with_all_in_reach(rides.withColumns(dict(zip(("lat", "lng"), valid))), end.side)
+    reach = F.sort_array(F.array_union(*(end.side for end in ENDS))).alias("reach")
+    audiences = materialize(rides.groupBy(reach).count())
+
+    chosen, ids, covered = [], [], 0
+    while len(chosen) < sites:
+        is_new = ~F.arrays_overlap("reach", F.lit(ids).cast("array<string>"))
+        best = (
+            audiences.select(F.explode("reach").alias("station_id"), "count", is_new.alias("is_new"))
+            .groupBy("station_id")
+            .agg(total("count"), total_if(F.col("is_new"), "count").alias("added"))
+            .orderBy(F.desc("added"), "station_id")
+            .first()
+        )
+        if not best or not best.added:
+            break
+        ids, covered = [*ids, best.station_id], covered + best.added
+        chosen.append((len(ids), *best, covered))
+
+    spark, schema = rides.sparkSession, StructType.fromDDL(_CHOICE)
+    listed = constant_rows(spark, schema.names, chosen) if chosen else no_rows(spark, schema)
+    share = (F.col("covered") / audiences.agg(F.sum("count")).scalar()).alias("covered_share")
+    named = listed.to(schema).join(stations, "station_id")
+    return named.select(
+        "site_rank", "station_id", "station_name", "reached_rides", "added_rides", share
+    )
+
+
 def conversion_target_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the stations by casual rides at commuting hours, whose riders gain most by joining."""
     return rank_commuter_stations(load_cleaned(spark, data_dir))
@@ -119,3 +169,9 @@ def lookalike_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people who ride together, and might take a group membership."""
     return find_parties(load_cleaned(spark, data_dir))
+
+
+def choose_campaign_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose ten stations at which advertising together reaches many casual rides."""
+    casual = load_cleaned(spark, data_dir, AS_INTENDED).where(is_casual())
+    return choose_sites(casual, load(spark, data_dir, "stations"))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kickstand.functions.aggregates import most_frequent
 from kickstand.functions.geo import grid_cell, is_valid_point
 from kickstand.functions.rides import is_casual, is_out_of_station
 from kickstand.functions.times import date_of
@@ -54,29 +55,72 @@ def find_outages(trips: DataFrame, chance: float = 1e-4) -> DataFrame:
 
     `expected_rides` is the station's usual share of all rides from stations on those days, so bad
     weather or a gap in the data is no outage. A run is reported if a Poisson count with that mean
-    is zero with less than `chance`.
+    is zero with less than `chance`. One that lasts to the table's last date `is_ongoing`. If
+    another id took over the station's name and a good part of its rides, the station was
+    `renumbered_as` that id rather than closed.
     """
-    daily = materialize(
+    named = materialize(
         trips.dropna(subset=[START.id, START.time])
-        .groupBy(F.col(START.id).alias("station_id"), date_of(START.time).alias("day"))
+        .groupBy(
+            F.col(START.id).alias("station_id"),
+            date_of(START.time).alias("day"),
+            F.col(START.name).alias("name"),
+        )
         .count()
     )
+    daily = named.groupBy("station_id", "day").agg(
+        F.sum("count").alias("rides"), most_frequent("name", "count").alias("name")
+    )
     # This window has no partitions, but sees only one row per calendar date.
-    through = F.sum(F.sum("count")).over(Window.orderBy("day"))
-    before = through - F.sum("count")
-    town = daily.groupBy("day").agg(before.alias("town_before"), through.alias("town_through"))
+    dates = Window.orderBy("day")
+    all_dates = dates.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    through = F.sum(F.sum("count")).over(dates)
+    town = named.groupBy("day").agg(
+        (through - F.sum("count")).alias("town_before"),
+        through.alias("town_through"),
+        F.sum(F.sum("count")).over(all_dates).alias("town_total"),
+        F.max("day").over(all_dates).alias("final_day"),
+    )
 
     calendar = Window.partitionBy("station_id").orderBy("day")
     in_use = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     town_rides = F.max("town_through").over(in_use) - F.min("town_before").over(in_use)
-    missed = F.lead("town_before").over(calendar) - F.col("town_through")
+    missed = F.coalesce(F.lead("town_before").over(calendar), "town_total") - F.col("town_through")
+    resumed = F.lead("day").over(calendar)
     silences = daily.join(town, "day").select(
         "station_id",
         F.date_add("day", 1).alias("first_date"),
-        F.date_sub(F.lead("day").over(calendar), 1).alias("last_date"),
-        (F.sum("count").over(in_use) / town_rides * missed).alias("expected_rides"),
+        F.coalesce(F.date_sub(resumed, 1), "final_day").alias("last_date"),
+        (F.sum("rides").over(in_use) / town_rides * missed).alias("expected_rides"),
+        F.isnull(resumed).alias("is_ongoing"),
+        F.sum("rides").over(in_use).alias("own_rides"),
+        "name",
+    )
+    # An id that was seen only briefly has no usual share to go by. It counts as closed for good
+    # only if the rides between its first and last would hardly all have come that early by luck.
+    own, expected = F.col("own_rides"), F.col("expected_rides")
+    established = ~F.col("is_ongoing") | (F.pow(own / (own + expected), own - 2) < chance)
+    return _with_successors(silences.where((F.exp(-expected) < chance) & established), named)
+
+
+def _with_successors(outages: DataFrame, named: DataFrame) -> DataFrame:
+    """Add the busiest other id that first used the station's name as or after it fell silent."""
+    newcomers = (
+        named.groupBy("station_id", "name")
+        .agg(F.min("day"), F.sum("count"))
+        .toDF("new_id", "new_name", "since", "new_rides")
+    )
+    takes_over = [
+        F.col("new_name") == F.col("name"),
+        F.col("new_id") != F.col("station_id"),
+        F.col("since").between(F.date_sub("first_date", 1), F.col("last_date")),
+        4 * F.col("new_rides") >= F.col("expected_rides"),
+    ]
+    return (
+        outages.join(newcomers, takes_over, "left")
+        .groupBy("station_id", "first_date", "last_date", "expected_rides", "is_ongoing")
+        .agg(most_frequent("new_id", "new_rides").alias("renumbered_as"))
     )
-    return silences.where(F.exp(-F.col("expected_rides")) < chance)
 
 
 def map_loose_parking(trips: DataFrame, cells_per_degree: int = 256) -> DataFrame:
