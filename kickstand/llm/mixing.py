@@ -10,11 +10,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kickstand.llm.documents import attach, word_count
+from kickstand.llm.documents import attach, unused_name, word_count
 from kickstand.operators.joins import join_null_safe
+from kickstand.operators.ordered import BLOCK, with_running_totals
 from kickstand.sources.scratch import materialize
 
 _LOT_BITS = 60
+_CUT = ["threshold", "tied"]
 
 
 def weights_by_name(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
@@ -51,7 +53,7 @@ def plan_mix(
 
     Adds `size`, `source_size`, `target`, `threshold` and `copies`. Null is a source of its own,
     and a null size is 0. A source without size or weight gets nothing. Rows with the same id and
-    text draw the same lot, and are taken or left together like one large document.
+    text draw the same lot. If it is the threshold, as many of them are taken as fit.
     """
     size = word_count() if size is None else F.coalesce(size, F.lit(0)).cast("long")
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _LOT_BITS)
@@ -61,12 +63,17 @@ def plan_mix(
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.greatest(F.col("target") - passes * F.col("source_size"), F.lit(0))
     thresholds = _thresholds(lots, targets.select("source", rest.alias("budget")), bucket_bits)
-    plan = join_null_safe(targets, thresholds, ["source"], "left").fillna({"threshold": 0})
+    plan = materialize(join_null_safe(targets, thresholds, ["source"], "left").fillna(0, _CUT))
 
+    tied = unused_name(docs, "tied")
+    by_source = plan.withColumnsRenamed({"source": "key", "tied": tied})
     copies = F.least(passes + (lot < F.col("threshold")).cast("int"), F.lit(max_copies))
-    by_source = materialize(plan.withColumnRenamed("source", "key"))
     planned = attach(docs.withColumn("size", size), F.col("source"), by_source)
-    return planned.withColumn("copies", copies.cast("int"))
+    planned = planned.withColumn("copies", copies.cast("int"))
+    if not plan.where(F.col("tied") > 0).isEmpty():
+        is_tied = (lot == F.col("threshold")) & (F.col(tied) > 0)
+        planned = planned.where(~is_tied).union(_take_some(planned.where(is_tied), tied))
+    return planned.drop(tied)
 
 
 def take_mix(planned: DataFrame) -> DataFrame:
@@ -105,11 +112,17 @@ def _targets(lots: DataFrame, weight: Column, share: float, max_copies: int) ->
 
 
 def _thresholds(lots: DataFrame, budgets: DataFrame, bucket_bits: int) -> DataFrame:
-    """For each source, the lot below which the sizes add up most nearly to its budget."""
+    """Where each source's sizes, in the order of their lots, add up most nearly to its budget.
+
+    That is after all lots below `threshold`, and `tied` of the rows with that very lot.
+    """
     spent = F.sum("size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("size")
     for shift in [*range(_LOT_BITS - bucket_bits, 0, -bucket_bits), 0]:
         histogram = lots.groupBy("source", F.shiftright("lot", shift).alias("bucket")).agg(
-            F.sum("size").alias("size"), F.min("lot").alias("low"), F.max("lot").alias("high")
+            F.sum("size").alias("size"),
+            F.count("*").alias("rows"),
+            F.min("lot").alias("low"),
+            F.max("lot").alias("high"),
         )
         boundaries = materialize(
             join_null_safe(histogram, budgets, ["source"])
@@ -124,5 +137,20 @@ def _thresholds(lots: DataFrame, budgets: DataFrame, bucket_bits: int) -> DataFr
             .where(F.col("lot").between(F.col("low"), F.col("high")))
             .select(*lots.columns)
         )
-    nearer_with_it = (2 * F.col("budget") >= F.col("size")).cast("long")
-    return boundaries.select("source", (F.col("low") + nearer_with_it).alias("threshold"))
+    fitting = F.round(F.col("budget") / F.col("size") * F.col("rows")).cast("long")
+    threshold = F.col("low") + (fitting == F.col("rows")).cast("long")
+    return boundaries.select("source", threshold, fitting % F.col("rows")).toDF("source", *_CUT)
+
+
+def _take_some(repeats: DataFrame, wanted: str) -> DataFrame:
+    """Give one more copy to `wanted` of each source's equal rows, counted off block by block."""
+    blocks = materialize(
+        repeats.select(
+            F.struct("*").alias("doc"),
+            F.struct("source").alias("tie"),
+            F.spark_partition_id().alias(BLOCK),
+        )
+    )
+    numbered = with_running_totals(blocks, ["tie"], [BLOCK], {"number": F.lit(1)})
+    copies = F.col("doc.copies") + (F.col("number") <= F.col("doc")[wanted]).cast("int")
+    return numbered.select(F.col("doc").withField("copies", copies).alias("doc")).select("doc.*")

@@ -9,7 +9,7 @@ from kickstand.llm.mixing import plan_mix, take_mix, weights_by_name, weights_in
 from tests.llm.corpora import bag, documents, odd_documents, prose, words
 from tests.planning import plan_of, recorded_writes
 
-SOURCES = {"B": 300, "a": 2, "b": 40, "é": 25, "￿": 60, "\U0001f6b2": 9, None: 50}
+SOURCES = {"B": 300, "a": 2, "b": 40, "é": 25, "\uffff": 60, "\U0001f6b2": 9, None: 50}
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ def test_targets_are_reshared_and_met_within_half_a_document(spark, rows):
         assert abs(row.copies - row.target / (row.source_size or 1)) <= 1 and row.key == "extra"
         taken[row.source] += row.size * row.copies
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= (90 if source == "B" else 18)
+        assert abs(taken[source] - target) <= (45 if source == "B" else 18)
     assert not any(node in plan_of(s) for s in [*steps, planned] for node in ("Python", "InArrow"))
     assert "Exchange hash" not in plan_of(planned, "simple") and "Sort" not in plan_of(planned)
 
@@ -64,6 +64,19 @@ def test_a_larger_budget_keeps_the_smaller_ones_documents_at_any_resolution(spar
     assert {source for source, _, _ in large} == {"B", None}
 
 
+def test_a_row_repeated_throughout_a_source_is_taken_only_as_often_as_fits(spark):
+    rows = [(None, "a b", None)] * 100 + [(1, "a b", "x")] * 10 + [(2, "c " * 20, "y")]
+    docs = documents(spark, rows).repartition(4).withColumn("tied", F.lit("extra"))
+    planned = plan_mix(docs, weights_by_name({None: 15, "x": 5, "y": 4}))
+    assert bag(planned, "source", "copies", "tied") == {
+        (None, 0, "extra"): 25,
+        (None, 1, "extra"): 75,
+        ("x", 2, "extra"): 5,
+        ("x", 3, "extra"): 5,
+        ("y", 2, "extra"): 1,
+    }
+
+
 def test_a_budget_beyond_all_limits_takes_every_allowed_copy(spark):
     docs = documents(spark, [(*row, None) for row in odd_documents()])
     planned = plan_mix(docs, F.sqrt("source_size"), share=9, max_copies=2, size=F.length("text"))
