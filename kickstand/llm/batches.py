@@ -11,8 +11,6 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-_ROWS_PER_BATCH = 8192
-
 
 def in_batches(items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Group consecutive items so that a group's sizes add up to at most `limit`, or it has one."""
@@ -29,9 +27,16 @@ def in_batches(items: Iterable[T], size: Callable[[T], int], limit: int) -> Iter
 
 
 def map_rows(
-    rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+    rows: DataFrame,
+    work: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    large_rows: bool = False,
 ) -> DataFrame:
-    """Stream each partition's rows through `work` as tuples, moved both ways in Arrow batches."""
+    """Stream each partition's rows through `work` as tuples, moved both ways in Arrow batches.
+
+    Results are held until a batch is full, so `large_rows` go back in much smaller batches.
+    """
+    batch_rows = 32 if large_rows else 8192
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -40,7 +45,7 @@ def map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = iter(work(unpack(batches)))
-        while some := list(islice(results, _ROWS_PER_BATCH)):
+        while some := list(islice(results, batch_rows)):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)

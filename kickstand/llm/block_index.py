@@ -71,11 +71,13 @@ def with_hit_tags(texts: DataFrame, blocks: Blocks, crowd: int) -> DataFrame:
         in_order,
         lambda rows: _parcels(rows, blocks, shards, crowd),
         "shard int, kind int, tags binary, values binary",
+        large_rows=True,
     )
     answers = map_rows(
         parcels.repartition("shard").sortWithinPartitions("shard", "kind"),
         lambda rows: _answers(rows, crowd),
         "address array<int>, tag array<int>, crowded array<boolean>",
+        large_rows=True,
     )
 
     def listed(condition: Column) -> Column:

@@ -152,7 +152,7 @@ class MultiIndex:
 
         schema = "shard long, query_id long, query array<double>, cells array<int>"
         block = F.pmod(F.hash("query_id"), F.lit(blocks))
-        visitors = map_rows(asked, visits, schema).withColumn("block", block)
+        visitors = map_rows(asked, visits, schema, large_rows=True).withColumn("block", block)
         sharded = self.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
         hosts = sharded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         found = (

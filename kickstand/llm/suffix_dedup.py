@@ -125,6 +125,7 @@ def _repeated_spans(texts: DataFrame, anchors: _Anchors, crowd: int) -> DataFram
         candidates.select("key", "text", "seeds", "crowded_seeds"),
         lambda rows: _sorted_runs(_suffixes(rows, anchors), buckets),
         "bucket long, depth int, run binary, settled array<struct<key binary, start int, end int>>",
+        large_rows=True,
     )
     return map_rows(
         runs.repartition("bucket").sortWithinPartitions("bucket", "depth"),
