@@ -26,7 +26,7 @@ def test_lines_go_exactly_when_enough_documents_have_them(spark, min_documents,
     rows += [(n, f"own {n}\n\n{' ' * n}Sign UP \r\nÄb Ä\nab\n") for n in range(5)]
     rows += [(n, f"\tsign up\nown {n}\n \näb ä\nAB\nÖl X") for n in range(5, 10)]
     rows += [(n, "only nine\nonly nine\nÖL x") for n in range(10, 19)]
-    rows += [(19, "sign up"), (20, "sign up "), (21, "sign up\nstays\n" * 30_000)]
+    rows += [(19, "sign up"), (20, "sign up\u00a0"), (21, "sign up\nstays\n" * 30_000)]
     cleaned = drop_common_lines(documents(spark, rows), min_documents, min_length)
     found = bag(cleaned.selectExpr("doc_id", "text", "n_lines", "size(dropped)"), "*")
     assert found == Counter(brute_force(rows, min_documents, min_length))

@@ -15,7 +15,7 @@ UNUSABLE = [None, [], [0.0] * 16, [1.0, None], [float("nan"), 1.0], [1.0, float(
 
 def table(spark, rows):
     vectors = frame(spark, "vec_id long, embedding array<float>", rows)
-    return vectors.withColumns({name: F.lit("extra") for name in ("cell", "shard", "score", "rank")})
+    return vectors.withColumns(dict.fromkeys(("cell", "shard", "score", "rank"), F.lit("extra")))
 
 
 def lists(found):

@@ -14,7 +14,7 @@ from tests.llm.corpora import bag, documents, odd_documents, prose, words
 
 
 def padding(histogram, boundaries):
-    return sum(n * (min(b for b in boundaries if b >= size) - size) for size, n in histogram.items())
+    return sum(n * min(b - size for b in boundaries if b >= size) for size, n in histogram.items())
 
 
 def least_padding(histogram, buckets):
@@ -39,7 +39,8 @@ def test_every_token_is_in_one_full_batch_of_the_best_bucket(spark):
     docs, options = documents(spark, rows), {"max_length": 40, "buckets": 3, "batch_tokens": 130}
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         packed = pack_into_batches(docs, **options).collect()
-    assert bag(pack_into_batches(docs.repartition(4), **options), "*") == Counter(map(tuple, packed))
+    again = pack_into_batches(docs.repartition(4), **options)
+    assert bag(again, "*") == Counter(map(tuple, packed))
 
     sizes = [(doc_id, len(words(text))) for doc_id, text in rows]
     pieces = [(i, at, min(40, size - at)) for i, size in sizes for at in range(0, size or 1, 40)]
@@ -61,5 +62,5 @@ def test_every_token_is_in_one_full_batch_of_the_best_bucket(spark):
 
 def test_lengths_can_come_from_a_column(spark):
     docs = frame(spark, "doc_id long, n_tokens int", [(1, 5), (2, None), (3, -4)])
-    packed = pack_into_batches(docs, F.col("n_tokens"))
-    assert set(bag(packed, "doc_id", "n_tokens", "batch_id")) == {(1, 5, 0), (2, 0, None), (3, 0, None)}
+    packed = bag(pack_into_batches(docs, F.col("n_tokens")), "doc_id", "n_tokens", "batch_id")
+    assert set(packed) == {(1, 5, 0), (2, 0, None), (3, 0, None)}

@@ -54,7 +54,7 @@ def test_a_ranker_learns_from_preferences_alone(spark, docs):
     preferences = [(text(n + 1), text(n)) for n in range(0, 200, 4)] + [(None, None)]
     ranker = rank_by_preferences(frame(spark, "better string, worse string", preferences))
     _, scored = classify_quality(docs, frame(spark, LABELS, []), 0.25, ranker)
-    scores = dict(scored.where(F.col("doc_id").between(200, 399)).select("doc_id", "score").collect())
+    scores = dict(row[:2] for row in scored.where(F.col("doc_id").between(200, 399)).collect())
     assert max(scores[n] for n in scores if not n % 4) < min(scores[n] for n in scores if n % 4)
 
 

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +73,18 @@ def test_a_query_matches_its_sql(spark, corpus_dir, query, sql):
         assert_same_table(query(spark, corpus_dir), connection.sql(sql).to_arrow_table())
 
 
+def test_nine_in_ten_true_neighbours_are_found(spark, data_root):
+    table = pq.read_table(table_path(data_root / "sf0.1", "embeddings"))
+    ids, vectors = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
+    truth = {
+        (query, other)
+        for query, vector in zip(ids[ids % 20 == 0], vectors[ids % 20 == 0])
+        for other in ids[np.lexsort((ids, -(vectors @ vector), ids == query))[:20]]
+    }
+    found = bag(queries.nearest_neighbours(spark, str(data_root / "sf0.1")), "query_id", "vec_id")
+    assert found.total() == len(truth) and len(truth & set(found)) >= 0.9 * len(truth)
+
+
 def test_held_out_labels_are_predicted_without_being_seen(spark, data_root, tmp_path):
     sample = data_root / "sf0.01"
     labels = pq.read_table(table_path(sample, "labels"))

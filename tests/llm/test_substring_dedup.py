@@ -29,7 +29,7 @@ def brute_force(rows, window):
 
 def check(spark, rows, window, **options):
     found = Counter(
-        (r.doc_id, r.n_words, r.n_removed, (*map(tuple, r.removed),), " ".join(r.kept_words), r.text)
+        (r.doc_id, r.n_words, r.n_removed, tuple(r.removed), " ".join(r.kept_words), r.text)
         for r in remove_repeated_passages(documents(spark, rows), window, **options).collect()
     )
     assert found == Counter(brute_force(rows, window))

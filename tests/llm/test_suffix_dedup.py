@@ -58,7 +58,7 @@ def test_a_character_that_is_cut_through_leaves_valid_text(spark):
     shared = "0123456789abcdefghij"
     docs = documents(spark, [(1, f"A{shared}é!"), (2, f"B{shared}è?"), (3, None)])
     rows = remove_repeated_bytes(docs, window=16).orderBy("doc_id").collect()
-    assert [row.text for row in rows] == ["A�!", "B�?", None]
+    assert [row.text for row in rows] == ["A\ufffd!", "B\ufffd?", None]
     assert bytes(rows[0].kept_bytes) == b"A\xa9!" and rows[0].key == rows[0].start == "extra"
 
 

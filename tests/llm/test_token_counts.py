@@ -19,7 +19,7 @@ BOUNDARIES = {
     "byte_bpe_50k.json": BEFORE_SPACE,
     "piece_bpe_32k.model": AT_SPACE,
 }
-PARTS = [" ", " ", " ", "\n", "\t", " ", "the", "Σ", "'s", "́", "7", "_", "<|endoftext|>", "語"]
+PARTS = [" ", " ", " ", "\n", "\t", "\u00a0", "the", "Σ", "'s", "\u0301", "7", "_", "<|endoftext|>", "語"]
 
 
 def path_of(name):
@@ -56,7 +56,8 @@ def test_a_tokenizer_without_safe_boundaries_gets_whole_texts_and_never_truncate
     expected = len(tokenizer.encode(text).ids)
     tokenizer.enable_truncation(8)
     tokenizer.save(str(tmp_path / "blocks.json"))
-    counted = with_token_counts(documents(spark, [(1, text)]), "blocks.json", tmp_path, piece_chars=5)
+    docs = documents(spark, [(1, text)])
+    counted = with_token_counts(docs, "blocks.json", tmp_path, piece_chars=5)
     assert counted.first().n_tokens == expected
 
 
