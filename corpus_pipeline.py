@@ -32,7 +32,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that ten or more documents have. All documents stay, with `n_chars` updated."""
+    """Drop the lines that ten or more documents have. All rows stay, with `n_chars` updated."""
     cleaned = _with_own_columns(docs, drop_common_lines)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -45,7 +45,7 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights. Repeats keep their id."""
+    """Leave out and repeat documents to give the sources their weights. Repeats keep their id."""
     weights = weights_in_turn(*SOURCE_WEIGHTS)
     return _with_own_columns(docs, lambda rows: take_mix(plan_mix(rows, weights)))
 
