@@ -127,8 +127,8 @@ def choose_sites(
     """
     index = SiteIndex(stations, "station_id", radius_m)
     for end in ENDS:
-        valid = (F.when(is_valid_point(end.point), F.col(name)) for name in end.point)
-        rides = index.with_all_in_reach(rides.withColumns(dict(zip(("lat", "lng"), valid))), end.side)
+        lat, lng = (F.when(is_valid_point(end.point), F.col(name)) for name in end.point)
+        rides = index.with_all_in_reach(rides.withColumns({"lat": lat, "lng": lng}), end.side)
     reach = F.sort_array(F.array_union(*(end.side for end in ENDS))).alias("reach")
     audiences = materialize(rides.groupBy(reach).count())
 
@@ -136,9 +136,9 @@ def choose_sites(
     while len(chosen) < sites:
         is_new = ~F.arrays_overlap("reach", F.lit(ids).cast("array<string>"))
         best = (
-            audiences.select(F.explode("reach").alias("station_id"), "count", is_new.alias("is_new"))
+            audiences.withColumn("station_id", F.explode("reach"))
             .groupBy("station_id")
-            .agg(total("count"), total_if(F.col("is_new"), "count").alias("added"))
+            .agg(total("count"), total_if(is_new, "count").alias("added"))
             .orderBy(F.desc("added"), "station_id")
             .first()
         )

@@ -127,7 +127,7 @@ def _thin_out(ends: DataFrame, questions: DataFrame) -> DataFrame:
     hour = time_slot("event_time", timedelta(hours=1))
     asked = materialize(questions.groupBy("station_id", hour.alias(BLOCK)).count())
     instant_if_asked = F.when(F.isnotnull("count"), F.col("event_time"))
-    # Grouping by the join's own key column would reuse its shuffle, and keep a hot hour in one task.
+    # Grouping by the join's key column would reuse its shuffle, and keep a hot hour in one task.
     return (
         ends.withColumn(BLOCK, hour)
         .join(asked, ["station_id", BLOCK], "left")

@@ -116,7 +116,7 @@ class MonthlyTable:
             self._publish(version + 1, kept, self._in_files(self.read(version), files), records)
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """The folders that none of the last `keep_versions` needs, which housekeeping may delete."""
+        """The folders that none of the last `keep_versions` needs, and that can be deleted."""
         numbers = self._versions.numbers()
         needed = set()
         for contents in map(self._contents, numbers[-max(keep_versions, 1) :]):
@@ -167,7 +167,7 @@ class MonthlyTable:
         return self._versions[version] / f"{self.MONTH}={month}"
 
     def _month_folders(self, contents: _Contents) -> list[Folder]:
-        return [self._month(n, month) for month, numbers in contents.months.items() for n in numbers]
+        return [self._month(n, month) for month, held in contents.months.items() for n in held]
 
     def _contents(self, version: int | None) -> _Contents:
         folder = self._versions[self.version() if version is None else version]

@@ -211,8 +211,8 @@ def test_faults_are_flagged_however_often_they_occur_in_training(spark, sample_d
     rides = rides.withColumn("lot", F.floor(F.pmod(F.xxhash64("ride_id"), 10**6) / 10**6 / share))
     for lot, (fault, changes) in enumerate(faults.items()):
         changes, chosen = {**changes, "ride_id": F.lit(fault)}, F.col("lot") == lot
-        planted = {name: F.when(chosen, new).otherwise(F.col(name)) for name, new in changes.items()}
-        rides = rides.withColumns(planted)
+        spoilt = {name: F.when(chosen, new).otherwise(F.col(name)) for name, new in changes.items()}
+        rides = rides.withColumns(spoilt)
     rides = materialize(rides)
     scored = anomalies.score_anomalies(rides, anomalies.Norms.learn(rides)).toPandas()
     planted = scored["ride_id"].isin(faults)

@@ -157,7 +157,7 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, hot_dir, query)
 
 @pytest.fixture(scope="module")
 def rush_dir(spark, odd_dir, tmp_path_factory):
-    """A data folder in which nearly all rides share one route and second, half without an end name."""
+    """A data folder in which most rides share one route and second, half without an end name."""
     folder = str(tmp_path_factory.mktemp("rush"))
     fields = {name: F.lit(str(value)) for name, value in ride(start="2023-01-05 10:00").items()}
     fields["ride_id"] = F.md5(F.col("id").cast("string"))

@@ -35,11 +35,11 @@ def test_an_extra_column_passes_through(spark, tmp_path, name):
 
 
 def test_duplicates_come_in_code_point_order_with_null_last(run):
-    ids = ["b", None, "\U0001f6b2", "", "B", "￿"]
+    ids = ["b", None, "\U0001f6b2", "", "B", "\uffff"]
     rides = [ride(ride_id, end_lat=float("nan"), end_lng=None) for ride_id in ids] * 2
     rides += [rides[0], ride("once"), ride("once", member_casual="Member")]
     found = [(row.ride_id, row["count"]) for row in run("duplicate_rows", *rides).collect()]
-    assert found == [("", 2), ("B", 2), ("b", 3), ("￿", 2), ("\U0001f6b2", 2), (None, 2)]
+    assert found == [("", 2), ("B", 2), ("b", 3), ("\uffff", 2), ("\U0001f6b2", 2), (None, 2)]
 
 
 def test_the_fullest_and_then_smallest_version_of_a_ride_stays(run):
