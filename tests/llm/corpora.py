@@ -40,7 +40,8 @@ def odd_documents() -> list[Doc]:
         (9002, ""),
         (9003, " \t\r\n\v\f"),
         (9004, "one"),
-        (9005, "Ünï\u00a0cödé ΟΔΟΣ İ 日本語\u2028\U0001f6b2 nul\x00byte\x1c\x85 e\u0301 <|endoftext|>"),
+        (9005, "Ünï\u00a0cödé ΟΔΟΣ İ 日本語\u2028\U0001f6b2"),
+        (9010, "nul\x00byte\x1c\x85 e\u0301 <|endoftext|>"),
         (9006, prose("long", 70_000)),
         (9007, "x" * 3000),
         (9008, prose("first under this id", 90)),

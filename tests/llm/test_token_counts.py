@@ -19,7 +19,7 @@ BOUNDARIES = {
     "byte_bpe_50k.json": BEFORE_SPACE,
     "piece_bpe_32k.model": AT_SPACE,
 }
-PARTS = [" ", " ", " ", "\n", "\t", "\u00a0", "the", "Σ", "'s", "\u0301", "7", "_", "<|endoftext|>", "語"]
+PARTS = [*"   \n\t\u00a0\u0301Σ7_語", "the", "'s", "<|endoftext|>"]
 
 
 def path_of(name):
