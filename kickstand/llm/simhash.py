@@ -101,15 +101,22 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = 2, crowd: int = C
     # Equal segments agree on all their variants, and only the first needs to tell.
     once = (F.col("first.value") != F.col("second.value")) | (F.col("first.number") == 0)
     links = (
-        first.join(second, ["wildcard", "variant"])
+        _join_exploded(first, second, ["wildcard", "variant"])
         .where((src < dst) & once & (F.bit_count(src.bitwiseXOR(dst)) <= max_distance))
         .select(src.alias("src"), dst.alias("dst"))
     )
 
     flips = crowded.select(*place, F.explode(F.array_append(wildcards, 0)).alias("flip"))
     nearby = flips.select("segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
-    in_crowds = materialize(values.join(nearby, place, "semi").select("fingerprint").distinct())
-    return links.unionByName(_links_by_midpoints(in_crowds, max_distance)).distinct()
+    in_crowds = _join_exploded(values, nearby, place, "semi").select("fingerprint").distinct()
+    return links.unionByName(_links_by_midpoints(materialize(in_crowds), max_distance)).distinct()
+
+
+def _join_exploded(
+    left: DataFrame, right: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join by shuffling. Spark sizes a side as it was before exploding, and might broadcast it."""
+    return left.join(right.hint("merge"), on, how)
 
 
 def _links_by_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -121,7 +128,7 @@ def _links_by_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame
         return moves.select(name, F.col(name).bitwiseXOR(F.col("flip")).alias("midpoint"))
 
     half = max_distance // 2
-    met = reach("src", half).join(reach("dst", max_distance - half), "midpoint")
+    met = _join_exploded(reach("src", half), reach("dst", max_distance - half), ["midpoint"])
     return met.where(F.col("src") < F.col("dst")).select("src", "dst")
 
 
