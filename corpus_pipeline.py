@@ -5,6 +5,7 @@ the stage before it kept. All but the last return the columns that they were giv
 included. Nulls, empty texts and repeated rows are treated as each stage's operator describes.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from kickstand.llm.queries import (
     read_training_labels,
 )
 from kickstand.llm.simhash import drop_near_duplicates
+from kickstand.session import build_session
 from kickstand.sources.folders import Folder
 from kickstand.sources.scratch import scratch_path
 from kickstand.sources.tables import create_table
@@ -85,3 +87,11 @@ def _with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame
     shown = ["doc_id", "text", "source"]
     hidden = [name if name in shown else f"column_{n}" for n, name in enumerate(docs.columns)]
     return operator(docs.toDF(*hidden)).select(*hidden).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="the folder that gets one subfolder per stage")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir, args.target)
