@@ -1,8 +1,10 @@
 """The jobs that store results: run twice, run in portions, or stopped halfway."""
 
 import shutil
+from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,17 @@ def test_compacting_merges_small_files_and_deletes_only_its_own(spark, tmp_path)
     assert table.superseded_folders() == [f"{tmp_path}/version=0/start_month=2023-01"]
 
 
+def test_the_compacted_table_holds_history_and_deliveries_in_one_file_a_month(spark, odd_dir):
+    columns = ["started_at", "trip_duration_minutes"]
+    parts = (sql_result(odd_dir, name) for name in ("clean_trips", "stream_clean_trips"))
+    rides = pa.concat_tables(part.select(columns) for part in parts)
+    minutes = defaultdict(list)
+    for start, duration in zip(*rides.to_pydict().values()):
+        minutes[start.isoformat()[:7]].append(duration)
+    expected = sorted((month, len(each), sum(each), 1) for month, each in minutes.items())
+    assert values(maintenance.compact_cleaned_table(spark, odd_dir)) == expected
+
+
 def test_refreshing_the_counts_again_changes_nothing(spark, odd_dir, tmp_path):
     history, feed = load_cleaned(spark, odd_dir), load(spark, odd_dir, "trip_feed")
     maintenance.store_counts(history, str(tmp_path))

@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, combinations, product
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,11 +22,12 @@ from kickstand.operators.ordered import (
     with_running_totals,
 )
 from kickstand.operators.quantiles import continuous_quantile
+from kickstand.plans.campaigns import choose_campaign_sites
 from kickstand.plans.names import merge_misspelt_stations, similar_station_names
 from kickstand.plans.versions import trace_versions
 from kickstand.schema import ENDS
 from kickstand.session import temporary_settings
-from kickstand.sources.inputs import load
+from kickstand.sources.inputs import load, table_path
 from tests.building import frame, values
 from tests.comparing import assert_same_table, sql_result
 from tests.planning import plan_of, recorded_writes
@@ -173,3 +176,27 @@ def test_the_nearest_site_is_found_across_the_pole_and_the_date_line(spark):
     index = SiteIndex(frame(spark, "site string, lat double, lng double", sites), "site", 150)
     found = index.with_nearest(frame(spark, "lat double, lng double", points))
     assert [site for _, site in values(found, "lat", "site")] == ["a", None, "east", "pole"]
+
+
+def test_campaign_sites_are_those_of_a_greedy_search_over_all_distances(spark, odd_dir):
+    rides = sql_result(odd_dir, "clean_trips_as_intended").to_pandas()
+    rides = rides[rides["member_casual"] == "casual"]
+    stations = pd.read_parquet(table_path(odd_dir, "stations")).sort_values("station_id")
+
+    def directions(lat, lng):
+        valid = lat.between(-90, 90) & lng.between(-180, 180) & ((lat != 0) | (lng != 0))
+        lat, lng = np.radians(lat.where(valid)), np.radians(lng.where(valid))
+        return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], 1)
+
+    sites = directions(stations["lat"], stations["lng"])[:, None]
+    ends = (directions(rides[end.lat], rides[end.lng]) for end in ENDS)
+    chords = np.fmin(*(np.linalg.norm(sites - end, axis=2) for end in ends))
+    reaches = chords <= 2 * np.sin(300 / 6_371_000 / 2)
+    expected, covered = [], np.zeros(len(rides), bool)
+    for rank in range(1, 11):
+        added = (reaches & ~covered).sum(axis=1)
+        best = added.argmax()
+        covered |= reaches[best]
+        site = stations.iloc[best][["station_id", "station_name"]]
+        expected.append((rank, *site, reaches[best].sum(), added[best], covered.mean()))
+    assert values(choose_campaign_sites(spark, odd_dir)) == expected
