@@ -6,6 +6,7 @@ are reranked exactly. See Babenko and Lempitsky, "The inverted multi-index", 201
 """
 
 import heapq
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -13,13 +14,15 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kickstand.llm.batches import map_rows
 from kickstand.llm.documents import bounded_sample
+from kickstand.sources.folders import Folder
 from kickstand.sources.scratch import materialize
 
+_NOTE = "index.json"
 _LLOYD_STEPS = 12
 _TRIAL_QUERIES = 256
 _QUERIES_PER_STEP = 256
@@ -106,6 +109,22 @@ class MultiIndex:
         probes = _probes_needed(codebooks, sample, cell_sizes > 0, neighbours, recall)
         return cls(codebooks, entries, cell_sizes, probes)
 
+    def save(self, path: str) -> None:
+        """Store the index as a new folder, all or nothing."""
+        parts = (self.codebooks.first, self.codebooks.second, self.cell_sizes)
+        with Folder(self.entries.sparkSession, path).publish() as staging:
+            self.entries.write.parquet((staging / "entries").path)
+            staging.write_note(_NOTE, json.dumps([self.probes, *(part.tolist() for part in parts)]))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MultiIndex":
+        """The index that `save` stored."""
+        folder = Folder(spark, path)
+        probes, *parts = json.loads(folder.read_note(_NOTE))
+        first, second, cell_sizes = map(np.array, parts)
+        entries = spark.read.parquet((folder / "entries").path)
+        return cls(Codebooks(first, second), entries, cell_sizes, probes)
+
     def search(
         self,
         queries: DataFrame,

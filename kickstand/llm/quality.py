@@ -6,10 +6,11 @@ drawn at a quantile of the corpus's merits.
 See Wettig and others, "QuRating: selecting high-quality data for training language models", 2024.
 """
 
+import json
 import math
 import string
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from operator import eq
 
 import numpy as np
@@ -97,6 +98,17 @@ class QualityModel:
         """Whether the text is good enough to keep."""
         return self.score(self.ranker.merit(text_features(text))) >= PASS_MARK
 
+    def to_json(self) -> str:
+        """The model as text, to be applied to other corpora in later jobs."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "QualityModel":
+        """The model that `to_json` described."""
+        fields = json.loads(text)
+        ranker = fields.pop("ranker")
+        return cls(Ranker([*map(np.array, ranker["knots"])], np.array(ranker["weights"])), **fields)
+
 
 def text_features(text: Column | str = "text") -> Column:
     """Measures of the whole text that suit any language: kinds of bytes, word sizes and repeats."""
@@ -134,7 +146,7 @@ def classify_quality(
     kinds nothing can be preferred, and every document passes. Null and empty texts get the score
     of a text whose measures are all 0.
     """
-    verdicts = materialize(
+    known = materialize(
         labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("highest"))
@@ -142,9 +154,9 @@ def classify_quality(
         .drop("highest")
     )
     measured = materialize(docs.select("doc_id", text_features().alias("features")))
-    ranker = ranker or _rank_by_labels(materialize(measured.join(verdicts, "doc_id")), max_examples)
+    ranker = ranker or _rank_by_labels(materialize(measured.join(known, "doc_id")), max_examples)
     merits = materialize(measured.select("doc_id", ranker.merit(F.col("features")).alias("merit")))
-    model = QualityModel(ranker, *_cut(merits.join(verdicts, "doc_id", "left"), reject_share))
+    model = QualityModel(ranker, *_cut(merits.join(known, "doc_id", "left"), reject_share))
     scored = merits.select("doc_id", model.score(F.col("merit")).alias("score"))
     return model, scored.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
 

@@ -77,9 +77,10 @@ def test_visiting_every_cell_is_exact_with_ties_to_the_smaller_id(index, vectors
     assert {query: list(dict(nearest)) for query, nearest in found.items()} == truth
 
 
-def test_few_candidates_are_all_returned_and_short_vectors_are_padded(spark):
+def test_a_stored_index_returns_all_of_few_candidates_and_pads_short_vectors(spark, tmp_path):
     vectors = table(spark, [(0, [1.0, 2.0, 3.0]), (1, [-1.0]), (2, [0.0, 1.0]), (2, [5.0, 5.0])])
-    found = lists(MultiIndex.build(vectors).search(vectors.where("vec_id = 0")))
+    MultiIndex.build(vectors).save(f"{tmp_path}/index")
+    found = lists(MultiIndex.load(spark, f"{tmp_path}/index").search(vectors.where("vec_id = 0")))
     assert found == {0: [(2, 2.0), (1, -1.0)]}
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kickstand.llm.quality import (
     PASS_MARK,
+    QualityModel,
     classify_quality,
     drop_low_quality,
     rank_by_preferences,
@@ -38,10 +39,11 @@ def test_unlabelled_documents_are_told_apart_despite_a_wrong_label(docs, labels)
     rows = scored.collect()
     assert len(rows) == docs.count()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= PASS_MARK) for row in rows)
-    verdicts = {row.doc_id: row.predicted for row in rows}
-    assert [verdicts[n] for n in range(200, 400)] == [int(n % 4 > 0) for n in range(200, 400)]
+    guesses = {row.doc_id: row.predicted for row in rows}
+    assert [guesses[n] for n in range(200, 400)] == [int(n % 4 > 0) for n in range(200, 400)]
     assert model.reject_share == pytest.approx(np.mean([not row.predicted for row in rows]))
-    assert bag(docs.where(model.passes()), "doc_id") == bag(scored.where("predicted = 1"), "doc_id")
+    passed = docs.where(QualityModel.from_json(model.to_json()).passes())
+    assert bag(passed, "doc_id") == bag(scored.where("predicted = 1"), "doc_id")
 
 
 def test_a_given_quantile_rejects_that_share_of_all_documents(docs, labels):
