@@ -94,6 +94,7 @@ def find_outages(trips: DataFrame, chance: float = 1e-4) -> DataFrame:
         (F.sum("rides").over(in_use) / town_rides * missed).alias("expected_rides"),
         F.isnull(resumed).alias("is_ongoing"),
         F.sum("rides").over(in_use).alias("own_rides"),
+        F.min("day").over(in_use).alias("opened"),
         "name",
     )
     # An id that was seen only briefly has no usual share to go by. It counts as closed for good
@@ -104,7 +105,7 @@ def find_outages(trips: DataFrame, chance: float = 1e-4) -> DataFrame:
 
 
 def _with_successors(outages: DataFrame, named: DataFrame) -> DataFrame:
-    """Add the busiest other id that first used the station's name as or after it fell silent."""
+    """Add the busiest newer id that first used the station's name as or after it fell silent."""
     newcomers = (
         named.groupBy("station_id", "name")
         .agg(F.min("day"), F.sum("count"))
@@ -113,6 +114,7 @@ def _with_successors(outages: DataFrame, named: DataFrame) -> DataFrame:
     takes_over = [
         F.col("new_name") == F.col("name"),
         F.col("new_id") != F.col("station_id"),
+        F.col("since") > F.col("opened"),
         F.col("since").between(F.date_sub("first_date", 1), F.col("last_date")),
         4 * F.col("new_rides") >= F.col("expected_rides"),
     ]

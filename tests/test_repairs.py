@@ -72,4 +72,4 @@ def test_only_a_busy_station_that_is_silent_alone_has_an_outage(spark):
     )
     silence = ("closed", at("2023-01-02").date(), at("2023-01-03").date())
     outages = find_outages(trips_frame(spark, *rides))
-    assert values(outages) == [(*silence, pytest.approx(60 / 162 * 40))]
+    assert values(outages) == [(*silence, pytest.approx(60 / 162 * 40), False, None)]
