@@ -2,7 +2,8 @@
 
 Every document draws a lot, which is a hash of its id and text. A source is taken in whole passes,
 and the rest of its target is filled with the documents whose lot is below a threshold. Histograms
-over the leading bits of the lots locate that threshold.
+over the leading bits of the lots locate that threshold. All that meets in one task is a source's
+histogram and, for the targets, one row per source.
 """
 
 from collections.abc import Mapping

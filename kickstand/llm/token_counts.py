@@ -61,7 +61,7 @@ def with_token_counts(
     the tokenizer unless it is given. A text without one is encoded whole. Pieces are worked on in
     batches of `batch_bytes`, however many texts that is. If the tokenizer takes each word on its
     own, a batch's distinct words are encoded just once. None of this changes a count, and nothing
-    is shuffled. A null or empty text has 0 tokens.
+    is shuffled. A null or empty text has 0 tokens, and malformed UTF-8 is read as U+FFFD.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", "")) / tokenizer_file
     kind, vocabulary = path.suffix, path.read_bytes()
@@ -83,7 +83,7 @@ def with_token_counts(
                 np.add.at(counts, rows, measure(encode, strings))
             yield pa.array(counts)
 
-    return docs.withColumn("n_tokens", token_count(text_of()))
+    return docs.withColumn("n_tokens", token_count(F.make_valid_utf8(text_of())))
 
 
 def _encoder(kind: str, vocabulary: bytes) -> Encode:

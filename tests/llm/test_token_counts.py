@@ -61,5 +61,12 @@ def test_a_tokenizer_without_safe_boundaries_gets_whole_texts_and_never_truncate
     assert counted.first().n_tokens == expected
 
 
+def test_malformed_bytes_count_as_the_replacement_character(spark):
+    # A deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT string(X'6120FF') AS text")
+    expected = plain_counter(path_of("word_bpe_49k.json"))("a \N{REPLACEMENT CHARACTER}")
+    assert with_token_counts(docs, "word_bpe_49k.json").select("n_tokens").first()[0] == expected
+
+
 def test_batches_are_filled_by_size_not_by_count():
     assert list(in_batches([1, 1, 1, 9, 2, 2], int, 4)) == [[1, 1, 1], [9], [2, 2]]
