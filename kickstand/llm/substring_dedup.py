@@ -8,22 +8,24 @@ maximal repeats. See Bentley and McIlroy, "Data compression using long common st
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from kickstand.llm.batches import common_prefix, map_rows
+from kickstand.llm.batches import map_rows
 from kickstand.llm.block_index import Blocks, tags_of, with_hit_tags
 from kickstand.llm.documents import document_key, let, utf8_of, words_of
 from kickstand.llm.spans import kept_pieces, with_removed_spans
+from kickstand.operators.reshape import compute_once
 from kickstand.sources.scratch import materialize
 
 # The number of different surroundings of a block up to which a hit is compared with each.
 CROWD = 16
 
+_SIDES = ("before", "after")
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = CROWD) -> DataFrame:
     """Remove each word in a run of `window` words that a document with a smaller id also holds.
@@ -48,10 +50,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = CRO
     hits = map_rows(
         suspects.select("key", "doc_id", "text", "tags", "crowded_tags"),
         lambda rows: _hits(rows, blocks),
-        "key binary, doc_id long, anchor binary, width int, before binary, after binary,"
-        " positions array<int>, is_block boolean",
+        "key binary, doc_id long, anchor array<binary>, before array<binary>, after array<binary>,"
+        " positions array<array<int>>, blocks int",
+        large_rows=True,
     )
-    marked = with_removed_spans(docs, _extend_hits(materialize(hits), window))
+    marked = with_removed_spans(docs, _extend_hits(materialize(hits), blocks))
 
     def remainder(words: Column) -> Column:
         return F.flatten(kept_pieces(F.size(words), lambda at, size: F.slice(words, at, size)))
@@ -66,64 +69,76 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = CRO
 
 
 def _hits(rows: Iterator[tuple], blocks: Blocks) -> Iterator[tuple]:
-    """Each hit's anchor, with the words before it, spelt backwards, and the words after it.
+    """Each text's anchors, first blocks and then whole windows, with the words before and after.
 
-    On both sides every word is followed by a space. Hits of a text that are alike make one row.
+    On both sides the nearest word comes first, and every word is followed by a space. Hits that
+    are alike are listed once, with all their positions.
     """
     size, window = blocks.size, blocks.window
     for key, doc_id, text, tags, crowded_tags in rows:
         words = text.split()
         own_tags = tags_of(blocks.rolling_hashes(words))
-        spaced = b" ".join([b"", *words, b""])
-        spaces = list(accumulate((len(word) + 1 for word in words), initial=0))
-        found = defaultdict(list)
+        forwards, backwards = (b" ".join([*order, b""]) for order in (words, words[::-1]))
+        offsets = np.append(0, np.flatnonzero(np.frombuffer(forwards, np.uint8) == ord(" ")) + 1)
+        found, total = defaultdict(list), len(forwards)
 
         positions = np.flatnonzero(np.isin(own_tags, tags))
         starts, ends = blocks.surroundings(positions, len(words))
-        for at, start, end in zip(positions.tolist(), starts.tolist(), ends.tolist()):
-            first, last = spaces[at], spaces[at + size]
-            before, after = spaced[spaces[start] : first][::-1], spaced[last + 1 : spaces[end] + 1]
-            found[xxh3_128_digest(spaced[first:last]), size, before, after].append(at)
+        edges = offsets[[starts, positions, positions + size, ends]].tolist()
+        for at, start, first, last, end in zip(positions.tolist(), *edges):
+            before, after = backwards[total - first : total - start], forwards[last:end]
+            found[xxh3_128_digest(forwards[first:last]), before, after].append(at)
+        block_count = len(found)
 
         crowded_so_far = np.append(0, np.isin(own_tags, crowded_tags).cumsum())
-        windows = np.arange(len(words) - window + 1)
-        for at in windows[crowded_so_far[windows + size] > crowded_so_far[windows]].tolist():
-            anchor = xxh3_128_digest(spaced[spaces[at] : spaces[at + window]])
-            found[anchor, window, b"", b""].append(at)
+        positions = np.flatnonzero(crowded_so_far[size:] > crowded_so_far[:-size])
+        positions = positions[positions + window <= len(words)]
+        edges = offsets[[positions, positions + window]].tolist()
+        for at, first, last in zip(positions.tolist(), *edges):
+            found[xxh3_128_digest(forwards[first:last]), b"", b""].append(at)
 
-        for (anchor, width, before, after), places in found.items():
-            is_block = width == window or any(at % size == 0 for at in places)
-            yield key, doc_id, anchor, width, before, after, places, is_block
+        if found:
+            yield key, doc_id, *zip(*found), list(found.values()), block_count
 
 
-def _extend_hits(hits: DataFrame, window: int) -> DataFrame:
+def _extend_hits(listed: DataFrame, blocks: Blocks) -> DataFrame:
     """The `key`, `start` and `end` of the hits that extend to a window of an earlier document."""
+    each = F.posexplode(F.arrays_zip("anchor", "before", "after", "positions"))
+    width = F.when(F.col("pos") < F.col("blocks"), blocks.size).otherwise(blocks.window)
+    hits = listed.select("key", "doc_id", "blocks", each)
+    hits = hits.select("key", "doc_id", "col.*", width.alias("width"))
+    on_block = F.exists("positions", lambda position: position % blocks.size == 0)
     sources = materialize(
-        hits.where("is_block")
+        hits.where((F.col("width") == blocks.window) | on_block)
         .groupBy("anchor", "before", "after")
         .agg(F.min("doc_id").alias("first_id"))
         .groupBy("anchor")
-        .agg(
-            F.min("first_id").alias("first_id"),
-            F.collect_list(F.struct("first_id", "before", "after")).alias("sources"),
-        )
+        .agg(F.collect_list(F.struct("first_id", "before", "after")).alias("sources"))
     )
-    earlier = F.filter("sources", lambda source: source["first_id"] < F.col("doc_id"))
-    met = hits.join(sources, "anchor").where(F.col("first_id") < F.col("doc_id"))
 
-    def extend(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, positions, width, before, after, candidates in rows:
-            extensions = [
-                (_common_words(before, source["before"]), _common_words(after, source["after"]))
-                for source in candidates
-            ]
-            if long_enough := [sides for sides in extensions if width + sum(sides) >= window]:
-                left, right = map(max, zip(*long_enough))
-                yield from ((key, at - left, at + width + right) for at in positions)
+    def extend(source: Column) -> Column:
+        sides = (_common_words(F.col(side), source[side]).alias(side) for side in _SIDES)
+        return F.struct(*sides)
+
+    def long_enough(reach: Column) -> Column:
+        return reach["before"] + F.col("width") + reach["after"] >= blocks.window
 
-    compared = met.select("key", "positions", "width", "before", "after", earlier.alias("earlier"))
-    return map_rows(compared, extend, "key binary, start int, end int")
+    earlier = F.filter("sources", lambda source: source["first_id"] < F.col("doc_id"))
+    # Spark sizes the hits as they were before exploding, and might otherwise broadcast them.
+    met = hits.join(sources.hint("merge"), "anchor")
+    extended = compute_once(met, reach=F.filter(F.transform(earlier, extend), long_enough))
+    repeats = extended.where(F.size("reach") > 0).withColumn("at", F.explode("positions"))
+    return repeats.select(
+        "key",
+        (F.col("at") - F.array_max("reach.before")).alias("start"),
+        (F.col("at") + F.col("width") + F.array_max("reach.after")).alias("end"),
+    )
 
 
-def _common_words(first: bytes, second: bytes) -> int:
-    return first.count(b" ", 0, common_prefix(first, second))
+def _common_words(first: Column, second: Column) -> Column:
+    """How many words two sides have in common before the first difference."""
+    first, second = first.cast("string"), second.cast("string")
+    all_words = F.octet_length(first) - F.octet_length(F.replace(first, F.lit(" ")))
+    agree = F.zip_with(F.split(first, " "), F.split(second, " "), lambda a, b: a.eqNullSafe(b))
+    until_difference = F.array_position(agree, False).cast("int") - 1
+    return F.when(first == second, all_words).otherwise(until_difference)
