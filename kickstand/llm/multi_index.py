@@ -14,11 +14,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kickstand.llm.batches import map_rows
-from kickstand.llm.documents import bounded_sample
+from kickstand.llm.documents import bounded_sample, shuffle_partitions
 from kickstand.sources.folders import Folder
 from kickstand.sources.scratch import materialize
 
@@ -140,10 +140,11 @@ class MultiIndex:
 
         Entries are laid out by cell and cut into shards of about `shard_size`, which splits even
         a cell that holds most of them. One task takes one shard and at most about `block_size` of
-        the queries that visit it. Neither size has an effect on the result.
+        the queries that visit it, so a shard is sent only as often as its visitors require. Neither
+        size has an effect on the result.
         """
-        asked = materialize(usable_vectors(queries))
-        blocks = max(math.ceil(asked.count() / block_size), 1)
+        # A walk costs far more than a query's bytes suggest, so the queries are kept spread out.
+        asked = usable_vectors(queries).repartition(shuffle_partitions(queries), "vec_id")
         codebooks, sizes, probes = self.codebooks, self.cell_sizes, self.probes
         starts = sizes.cumsum() - sizes
 
@@ -170,13 +171,18 @@ class MultiIndex:
             return _rerank(visitors, entries, codebooks.dimension, neighbours)
 
         schema = "shard long, query_id long, query array<double>, cells array<int>"
-        block = F.pmod(F.hash("query_id"), F.lit(blocks))
-        visitors = map_rows(asked, visits, schema, large_rows=True).withColumn("block", block)
+        visitors = materialize(map_rows(asked, visits, schema, large_rows=True))
+        needed = F.ceil(F.count("*") / block_size).cast("int")
+        demand = materialize(visitors.groupBy("shard").agg(needed.alias("blocks")))
+
+        def in_blocks(rows: DataFrame, block: Column) -> GroupedData:
+            placed = rows.join(demand, "shard").select(*rows.columns, block.alias("block"))
+            return placed.groupBy("shard", "block")
+
         sharded = self.entries.withColumn("shard", shard_of("cell", F.xxhash64("vec_id")))
-        hosts = sharded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         found = (
-            visitors.groupBy("shard", "block")
-            .cogroup(hosts.groupBy("shard", "block"))
+            in_blocks(visitors, F.pmod(F.hash("query_id"), "blocks"))
+            .cogroup(in_blocks(sharded, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
             .applyInArrow(rerank, "query_id long, vec_id long, score double")
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
