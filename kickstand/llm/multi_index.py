@@ -144,7 +144,7 @@ class MultiIndex:
         size has an effect on the result.
         """
         # A walk costs far more than a query's bytes suggest, so the queries are kept spread out.
-        asked = usable_vectors(queries).repartition(shuffle_partitions(queries), "vec_id")
+        asked = usable_vectors(queries).repartition(shuffle_partitions(queries))
         codebooks, sizes, probes = self.codebooks, self.cell_sizes, self.probes
         starts = sizes.cumsum() - sizes
 
