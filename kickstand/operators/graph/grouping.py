@@ -1,6 +1,7 @@
 """Grouping the nodes of an undirected graph by contracting it, level after level."""
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -15,23 +16,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every node takes the label of the highest node within two steps, in a pseudo-random order.
     That collapses a star at once and removes a constant share of any other graph per level, so
-    even a long chain needs only logarithmically many levels.
+    even a long chain needs only logarithmically many levels. A component that has collapsed takes
+    no part in later levels, so the many small ones do not pay for the few large ones.
     See Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
     """
-    mover, leaves = F.col("src").alias("mover"), F.col("mover") != F.col("host")
 
-    def choose_moves(links: DataFrame, seed: Column) -> DataFrame:
+    def choose_hosts(links: DataFrame, seed: Column) -> DataFrame:
         def rank(node: str) -> Column:
             return F.struct(F.xxhash64(seed, node).alias("lot"), F.col(node).alias("node"))
 
         highest = F.max(F.greatest(rank("src"), rank("dst")))["node"].alias("host")
 
         def climb(reach: DataFrame) -> DataFrame:
-            return reach.groupBy(mover).agg(highest).where(leaves)
+            return reach.groupBy(F.col("src").alias("node")).agg(highest)
 
-        return climb(_rename(links, "dst", climb(links)))
+        return climb(_rename(links, "dst", _moves(climb(links))))
 
-    return _contract(_both_ways(edges.withColumn("weight", F.lit(1))), choose_moves)
+    links = _both_ways(edges.withColumn("weight", F.lit(1)))
+    return _contract(links, choose_hosts, keep_loops=False)
 
 
 def modularity_communities(edges: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     total_degree = links.agg(F.sum("weight")).first()[0] or 1
     gain = F.col("weight") - F.col("src_degree") * F.col("dst_degree") / total_degree
 
-    def choose_moves(links: DataFrame, seed: Column) -> DataFrame:
+    def choose_hosts(links: DataFrame, seed: Column) -> DataFrame:
         def standing(node: str) -> Column:
             size_class = F.floor(F.log2(f"{node}_degree")).alias("size_class")
             lot = F.xxhash64(seed, node).alias("lot")
@@ -54,21 +56,23 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
         degrees = links.groupBy("src").agg(F.sum("weight").cast("double"))
         # Both ends of a link rank it alike, so the best link of all is a mutual choice.
         tie_break = F.xxhash64(seed, F.least("src", "dst"), F.greatest("src", "dst"))
+        worthwhile = (F.col("src") != F.col("dst")) & (gain > 0)
+        offer = F.when(worthwhile, F.struct(gain, tie_break, "dst", "dst_degree"))
+        larger = F.when(standing("src") < standing("dst"), F.col("dst"))
         wishes = (
-            links.where(F.col("src") != F.col("dst"))
-            .join(degrees.toDF("dst", "dst_degree"), "dst")
+            links.join(degrees.toDF("dst", "dst_degree"), "dst")
             .join(degrees.toDF("src", "src_degree"), "src")
-            .where(gain > 0)
             .groupBy("src", "src_degree")
-            .agg(F.max(F.struct(gain, tie_break, "dst", "dst_degree")).alias("best"))
+            .agg(F.max(offer).alias("best"))
             .select("src", "src_degree", "best.dst", "best.dst_degree")
-            .where(standing("src") < standing("dst"))
-            .select(F.col("src").alias("mover"), F.col("dst").alias("host"))
+            .select(F.col("src").alias("node"), F.coalesce(larger, "src").alias("host"))
         )
         # Smaller groups join larger ones, and only those that stay where they are.
-        return wishes.join(wishes.select(F.col("mover").alias("host")), "host", "anti")
+        leaving = _moves(wishes).select(F.col("node").alias("host"), F.lit(True).alias("leaves"))
+        host = F.when(F.col("leaves"), F.col("node")).otherwise(F.col("host"))
+        return wishes.join(leaving, "host", "left").select("node", host.alias("host"))
 
-    return _contract(links, choose_moves)
+    return _contract(links, choose_hosts, keep_loops=True)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -82,20 +86,30 @@ def _merge_parallel(links: DataFrame) -> DataFrame:
 
 
 def _contract(
-    links: DataFrame, choose_moves: Callable[[DataFrame, Column], DataFrame]
+    links: DataFrame, choose_hosts: Callable[[DataFrame, Column], DataFrame], keep_loops: bool
 ) -> DataFrame:
-    """Rename each `mover` to its `host` until nothing moves, and trace where the nodes ended up."""
-    groups = links.select(F.col("src").alias("node")).distinct().withColumn("group", F.col("node"))
+    """Rename each `node` to its `host` until nothing moves, and trace where the nodes ended up.
+
+    The trace runs from the last level back to the first. Levels shrink, so only its final join
+    handles all nodes, however many levels there are.
+    """
+    levels = []
     for level in count():
         # Unlike a number, a text is not compiled into the generated code, so all levels share it.
-        moves = materialize(choose_moves(links, F.lit(str(level))))
+        levels.append(materialize(choose_hosts(links, F.lit(str(level)))))
+        moves = _moves(levels[-1])
         if moves.isEmpty():
             break
-        links = _merge_parallel(_rename(_rename(links, "src", moves), "dst", moves))
-        groups = _rename(groups, "group", moves)
-    return materialize(groups)
+        links = _rename(_rename(links, "src", moves), "dst", moves)
+        links = _merge_parallel(links if keep_loops else links.where(F.col("src") != F.col("dst")))
+    traced = reduce(lambda later, hosts: _rename(hosts, "host", later), reversed(levels))
+    return materialize(traced.withColumnRenamed("host", "group"))
+
+
+def _moves(hosts: DataFrame) -> DataFrame:
+    return hosts.where(F.col("node") != F.col("host"))
 
 
-def _rename(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = rows.join(moves.withColumnRenamed("mover", column), column, "left")
-    return moved.withColumn(column, F.coalesce("host", column)).select(*rows.columns)
+def _rename(rows: DataFrame, column: str, hosts: DataFrame) -> DataFrame:
+    moved = rows.join(hosts.toDF(column, "new_name"), column, "left")
+    return moved.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

@@ -19,6 +19,7 @@ from kickstand.schema import DESTINATION, MINUTES, ORIGIN
 from kickstand.sources.cleaned import load_cleaned
 from tests.building import frame, values
 from tests.comparing import sql_result
+from tests.planning import recorded_writes
 
 EDGES = "src int, dst int, weight int"
 
@@ -57,6 +58,15 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert partition(found) == [list(range(300)), list(range(300, 400)), [400]]
 
 
+def test_small_components_are_not_carried_through_the_levels_of_a_long_one(spark):
+    chain, pairs = [(n, n + 1) for n in range(49)], [(n, n + 1) for n in range(100, 1100, 2)]
+    with recorded_writes() as steps:
+        found = connected_components(frame(spark, "src int, dst int", chain + pairs))
+    assert partition(found) == [list(range(50)), *map(list, pairs)]
+    _, _, *later_levels, _ = (step.count() for step in steps)
+    assert len(later_levels) > 2 and max(later_levels) < 100
+
+
 def test_page_rank_with_a_cycle_an_island_and_a_dead_end(spark):
     weights = {(1, 2): 1, (2, 1): 1, (3, 4): 5, (3, 5): 1, (4, 3): 2, (6, 3): 1}
     found = page_rank(frame(spark, EDGES, [(*pair, weight) for pair, weight in weights.items()]))
