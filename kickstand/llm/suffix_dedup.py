@@ -40,6 +40,7 @@ CROWD = 1024
 
 _SUFFIXES_PER_SORT = 60_000
 _SUFFIXES_PER_BUCKET = 60_000
+_RUNS_PER_MERGE = 16_384
 
 # A suffix's payload is its document's key and its position, followed by the bytes before it.
 _ORIGIN = "<16sI"
@@ -207,16 +208,39 @@ def _sorted_runs(suffixes: Iterator[tuple], buckets: int) -> Iterator[tuple]:
 
 
 def _merge_buckets(rows: Iterator[tuple], window: int) -> Iterator[Span]:
+    """Merge each bucket's runs, a bounded number at a time, and find the repeats in the result.
+
+    A very common passage comes once with every run. Its copies are settled after each partial
+    merge, so what a task holds depends on the bucket's distinct suffixes and not on their copies.
+    """
     for (_, depth), bucket in groupby(rows, itemgetter(0, 1)):
         runs = []
         for _, _, run, settled in bucket:
             yield from (tuple(span.values()) for span in settled)
             if run:
                 runs.append(decode_run(run))
+            if len(runs) == _RUNS_PER_MERGE:
+                distinct, copies = _settle_copies(merge_runs(runs))
+                runs = [iter(distinct)]
+                yield from copies
         for group in _sharing(merge_runs(runs), depth):
             yield from _repeats(group, window)
 
 
+def _settle_copies(entries: Iterator[Entry]) -> tuple[list[Entry], list[Span]]:
+    """One of all entries with the same suffix and bytes before it, and the spans of such copies."""
+    distinct, copies = [], []
+    for suffix, equals in groupby(entries, itemgetter(1)):
+        occurrences = defaultdict(list)
+        for entry in equals:
+            occurrences[entry[2][_ORIGIN_SIZE:]].append(entry)
+        for before, same in occurrences.items():
+            distinct.append(same[0])
+            if len(same) > 1:
+                copies += (_around(entry, len(before), len(suffix)) for entry in same)
+    return distinct, copies
+
+
 def _sharing(entries: Iterator[Entry], depth: int) -> Iterator[list[Entry]]:
     """The groups of two or more neighbouring suffixes that share a prefix of `depth` bytes."""
     group = []
@@ -253,8 +277,12 @@ def _repeats(group: list[Entry], window: int) -> Iterator[Span]:
         ranges += [(start, stop) for start, stop in pairwise(cuts) if stop - start > 1]
     for entry, left, right in zip(group, back, ahead):
         if right:
-            key, anchor = struct.unpack_from(_ORIGIN, entry[2])
-            yield key, anchor - left, anchor + right
+            yield _around(entry, left, right)
+
+
+def _around(entry: Entry, left: int, right: int) -> Span:
+    key, anchor = struct.unpack_from(_ORIGIN, entry[2])
+    return key, anchor - left, anchor + right
 
 
 def _joined(spans: Iterable[Span]) -> list[Span]:

@@ -54,6 +54,29 @@ def test_overlapping_repeats_in_many_runs_and_crowds(spark, monkeypatch, window,
     check(spark, patchwork(window, 120, list("abcé"), ""), window, crowd=crowd)
 
 
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_merging_few_runs_at_a_time_changes_nothing(spark, monkeypatch, crowd):
+    monkeypatch.setattr(suffix_dedup, "_SUFFIXES_PER_SORT", 10)
+    monkeypatch.setattr(suffix_dedup, "_RUNS_PER_MERGE", 3)
+    check(spark, patchwork(crowd, 60, list("abcé"), ""), 20, crowd=crowd)
+
+
+def test_a_bucket_does_not_hold_the_copies_of_a_passage_that_every_run_brings(monkeypatch):
+    held = []
+
+    def measuring(runs):
+        entries = list(merge_runs(runs))
+        held.append(len(entries))
+        return iter(entries)
+
+    monkeypatch.setattr(suffix_dedup, "_SUFFIXES_PER_SORT", 1)
+    monkeypatch.setattr(suffix_dedup, "_RUNS_PER_MERGE", 8)
+    monkeypatch.setattr(suffix_dedup, "merge_runs", measuring)
+    spans = {(number.to_bytes(16), 5, 21) for number in range(500)}
+    runs = suffix_dedup._sorted_runs((((9, b"a passage", b"common "), span) for span in spans), 1)
+    assert set(suffix_dedup._merge_buckets(runs, 16)) == spans and max(held) == 8
+
+
 def test_a_character_that_is_cut_through_leaves_valid_text(spark):
     shared = "0123456789abcdefghij"
     docs = documents(spark, [(1, f"A{shared}é!"), (2, f"B{shared}è?"), (3, None)])
