@@ -30,6 +30,10 @@ class Boundary:
     pattern: str
     between_all_words: bool = False
 
+    def __or__(self, other: "Boundary") -> "Boundary":
+        between_all_words = self.between_all_words or other.between_all_words
+        return Boundary(f"{self.pattern}|{other.pattern}", between_all_words)
+
 
 # For tokenizers that drop white space, glue a space to the next word, or put one before each text.
 ANY_WHITESPACE = Boundary(r"[\x20\x09-\x0D]", between_all_words=True)
@@ -37,10 +41,17 @@ BEFORE_SPACE = Boundary(r"(?<=\w)(?= \w)")
 AT_SPACE = Boundary(r"(?<=\w) (?=\w)")
 NOWHERE = Boundary(r"(?!)")
 
+# For texts without spaces, such as Chinese, Japanese or minified data: between an ASCII letter or
+# digit, a kana or an ideograph and a punctuation mark. Normalising never joins or reclasses these.
+BEFORE_PUNCTUATION = Boundary(
+    r"(?<=[0-9A-Za-z\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5])(?=[,.;+/\u3001\u3002\uff0c])"
+)
+
 # Common phrases and awkward spacing, on which a wrong boundary changes the count.
 _PROBE = (
     "It is one of the best in the world, isn't it?  Of course 12 345 zxqv qjx\n\n\tif x:\r\n"
     "    return a_b \u0301e caf\u00e9 \u039f\u0394\u039f\u03a3 \u65e5\u672c \u8a9e\v\fend "
+    "www.example.com/a.html,3.14;1,000+C++ e.g.\u65e5\u672c\u3001\u3067\u3059\u3002\u7684\uff0cx"
 )
 
 
@@ -101,13 +112,17 @@ def _encoder(kind: str, vocabulary: bytes) -> Encode:
 
 
 def _safe_boundary(encode: Encode) -> Boundary:
-    """The first boundary at which cutting keeps the count of every prefix of the probe."""
+    """The boundaries at which cutting keeps the count of every prefix of the probe."""
     probes = [_PROBE[:end] for end in range(1, len(_PROBE) + 1)]
     expected = _lengths(encode, probes).tolist()
-    for boundary in (ANY_WHITESPACE, BEFORE_SPACE, AT_SPACE):
-        if [_lengths(encode, [*_cut(text, boundary, 1)]).sum() for text in probes] == expected:
-            return boundary
-    return NOWHERE
+
+    def is_safe(boundary: Boundary) -> bool:
+        return [_lengths(encode, [*_cut(text, boundary, 1)]).sum() for text in probes] == expected
+
+    spaces = next(filter(is_safe, (ANY_WHITESPACE, BEFORE_SPACE, AT_SPACE)), None)
+    if spaces is None:
+        return NOWHERE
+    return spaces | BEFORE_PUNCTUATION if is_safe(spaces | BEFORE_PUNCTUATION) else spaces
 
 
 def _cut(text: str, boundary: Boundary, piece_chars: int) -> Iterator[str]:

@@ -11,12 +11,18 @@ from tokenizers.pre_tokenizers import FixedLength
 
 from kickstand.llm import token_counts
 from kickstand.llm.batches import in_batches
-from kickstand.llm.token_counts import ANY_WHITESPACE, AT_SPACE, BEFORE_SPACE, with_token_counts
+from kickstand.llm.token_counts import (
+    ANY_WHITESPACE,
+    AT_SPACE,
+    BEFORE_PUNCTUATION,
+    BEFORE_SPACE,
+    with_token_counts,
+)
 from tests.llm.corpora import documents, odd_documents
 
 BOUNDARIES = {
-    "word_bpe_49k.json": ANY_WHITESPACE,
-    "byte_bpe_50k.json": BEFORE_SPACE,
+    "word_bpe_49k.json": ANY_WHITESPACE | BEFORE_PUNCTUATION,
+    "byte_bpe_50k.json": BEFORE_SPACE | BEFORE_PUNCTUATION,
     "piece_bpe_32k.model": AT_SPACE,
 }
 PARTS = [*"   \n\t\u00a0\u0301Σ7_語", "the", "'s", "<|endoftext|>"]
@@ -50,6 +56,15 @@ def test_the_safe_boundary_is_found_by_trying(name):
     assert token_counts._safe_boundary(encode) == BOUNDARIES[name]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_a_long_text_without_spaces_is_encoded_in_small_pieces(spark, name):
+    parts = [*"日本語のア。、,.;+/'7İΣ\u0301\u3099\uff0c", "com", "'s", "<|endoftext|>"]
+    text = "".join(random.Random(1).choices(parts, k=20_000))
+    assert max(map(len, token_counts._cut(text, BOUNDARIES[name], 1))) < 500
+    counted = with_token_counts(documents(spark, [(1, text)]), name, piece_chars=1)
+    assert counted.first().n_tokens == plain_counter(path_of(name))(text)
+
+
 def test_a_tokenizer_without_safe_boundaries_gets_whole_texts_and_never_truncates(spark, tmp_path):
     tokenizer, text = Tokenizer.from_file(str(path_of("word_bpe_49k.json"))), "the other one " * 50
     tokenizer.pre_tokenizer = FixedLength(4)
