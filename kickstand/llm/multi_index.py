@@ -24,7 +24,10 @@ from kickstand.sources.scratch import materialize
 
 _NOTE = "index.json"
 _LLOYD_STEPS = 12
-_TRIAL_QUERIES = 256
+_MIN_CENTROIDS, _MAX_CENTROIDS = 64, 512
+# With fewer entries in a cell, reaching it through the heap costs more than scoring them.
+_ENTRIES_PER_CELL = 64
+_TRIAL_QUERIES = 512
 _QUERIES_PER_STEP = 256
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -79,20 +82,23 @@ class MultiIndex:
     def build(
         cls,
         vectors: DataFrame,
-        centroids: int = 64,
+        centroids: int | None = None,
         sample_size: int = 20_000,
         neighbours: int = 20,
         recall: float = 0.96,
     ) -> "MultiIndex":
         """Index every row of `vec_id` and `embedding` that `usable_vectors` lets take part.
 
-        The `centroids` of each half are fitted on a sample of at most `sample_size` vectors. A
-        brute-force search in that sample also tells how many cells must be visited to find the
-        share `recall` of a query's nearest `neighbours`. Shorter vectors are read as padded with
-        zeros to the length of the longest.
+        The `centroids` of each half are fitted on a sample of at most `sample_size` vectors. By
+        default their number grows with the root of the number of rows, from 64 to 512. Scoring a
+        second sample of 512 against all rows then tells how many cells must be visited to find the
+        share `recall` of a query's nearest `neighbours`. The larger the table, the closer these
+        are, and the smaller the share of it that a query visits. Shorter vectors are read as padded
+        with zeros to the length of the longest.
         """
         usable = materialize(usable_vectors(vectors))
-        dimension = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
+        count, longest = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        dimension, centroids = longest or 1, centroids or _centroids_for(count)
         drawn = bounded_sample(usable, "vec_id", sample_size).toArrow()["embedding"]
         sample = np.unique(_matrix(drawn, dimension), axis=0)
         halves = np.split(sample, [(dimension + 1) // 2], axis=1)
@@ -106,8 +112,11 @@ class MultiIndex:
         cell_sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
         for cell, size in entries.groupBy("cell").count().collect():
             cell_sizes[cell] = size
-        probes = _probes_needed(codebooks, sample, cell_sizes > 0, neighbours, recall)
-        return cls(codebooks, entries, cell_sizes, probes)
+        exhaustive = cls(codebooks, entries, cell_sizes, probes=len(cell_sizes))
+        # Vectors that the centroids were fitted on, or copies of one, would flatter the index.
+        trials = bounded_sample(usable, F.struct(F.lit("trial"), "vec_id"), _TRIAL_QUERIES)
+        trials = materialize(trials.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
+        return replace(exhaustive, probes=_probes_needed(exhaustive, trials, neighbours, recall))
 
     def save(self, path: str) -> None:
         """Store the index as a new folder, all or nothing."""
@@ -247,18 +256,24 @@ def _rerank(visitors: pa.Table, entries: pa.Table, dimension: int, neighbours: i
 
 
 def _probes_needed(
-    codebooks: Codebooks, sample: np.ndarray, filled: np.ndarray, neighbours: int, recall: float
+    exhaustive: MultiIndex, trials: DataFrame, neighbours: int, recall: float
 ) -> int:
-    """The number of filled cells within which sample vectors have that share of their nearest."""
-    cells, depths = codebooks.cells(sample), []
-    for own in np.random.default_rng(0).permutation(len(sample))[:_TRIAL_QUERIES]:
-        nearest = np.argsort(sample @ -sample[own])[: neighbours + 1]
-        nearest = nearest[nearest != own][:neighbours]
-        distances = np.add.outer(*codebooks.distances(sample[own])).ravel()
-        depths += [*np.sort(distances[filled]).searchsorted(distances[cells[nearest]], "right")]
+    """The number of filled cells within which the few `trials` have that share of their nearest."""
+    nearest = materialize(exhaustive.search(trials, neighbours)).join(exhaustive.entries, "vec_id")
+    cells_of = dict(nearest.groupBy("query_id").agg(F.collect_list("cell")).collect())
+    codebooks, asked, depths = exhaustive.codebooks, trials.toArrow(), []
+    queries = _matrix(asked["embedding"], codebooks.dimension)
+    for query_id, query in zip(asked["vec_id"].to_pylist(), queries):
+        distances = np.add.outer(*codebooks.distances(query)).ravel()
+        walked = np.sort(distances[exhaustive.cell_sizes > 0])
+        depths += [*walked.searchsorted(distances[cells_of.get(query_id, [])], "right")]
     return int(np.quantile(depths, recall, method="higher")) if depths else 1
 
 
+def _centroids_for(count: int) -> int:
+    return min(max(math.isqrt(count // _ENTRIES_PER_CELL), _MIN_CENTROIDS), _MAX_CENTROIDS)
+
+
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     if not points.size:
         return np.zeros((1, points.shape[1]))

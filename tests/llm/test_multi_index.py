@@ -71,6 +71,13 @@ def test_a_part_of_the_cells_holds_nine_in_ten_neighbours(index, vectors, points
     assert recall >= 0.9 and index.measure_recall(queries) == pytest.approx(recall)
 
 
+def test_the_wanted_recall_is_met_although_the_sample_is_no_larger_than_the_codebooks(spark):
+    points = np.random.default_rng(3).normal(size=(3000, 16))
+    vectors = table(spark, [*enumerate(points.tolist())])
+    index = MultiIndex.build(vectors, sample_size=64, recall=0.93)
+    assert index.measure_recall(vectors.where("vec_id % 20 = 0")) == pytest.approx(0.93, abs=0.02)
+
+
 def test_visiting_every_cell_is_exact_with_ties_to_the_smaller_id(index, vectors, truth):
     exhaustive = replace(index, probes=len(index.cell_sizes))
     found = lists(exhaustive.search(vectors.where("vec_id % 20 = 0"), shard_size=200))
