@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from kickstand.session import temporary_settings
 from kickstand.sources.folders import Folder
@@ -152,6 +154,45 @@ def test_old_batches_are_compacted_and_never_listed(spark, landing, target, monk
         assert counted == [(3, 2), (4, 1)]
 
 
+def test_a_batch_touches_as_many_paths_after_10_000_batches_as_after_100(
+    spark, landing, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(change_log, "FAN_IN", 10)
+    deliver(landing, arrow_table("trip_feed", [record(1, "2023-01-04", "A")]))
+    feed = watch_table(spark, str(landing), "trip_feed")
+    DailyLeaderboard(feed, str(tmp_path / "young")).run()
+    first = tmp_path / "young" / "batch=0"
+    changes = {"start_station_name_3": F.lit("Ash"), "seen_before": F.lit(True)}
+    correction = spark.read.parquet(str(first / "rides")).withColumns(changes)
+
+    def paths_touched_after(batches: int) -> int:
+        aged, touched = tmp_path / str(batches), []
+        for number in range(batches):
+            (aged / f"batch={number}").mkdir(parents=True)
+        last = aged / f"batch={batches - 1}"
+        shutil.copytree(first / "ranking", last / "ranking")
+        for part in ("rides", "counts"):
+            shutil.copytree(first / part, last / f"{part}_of_last_{batches}")
+
+        def read(reader, *paths, read=DataFrameReader.parquet):
+            touched.extend(paths)
+            return read(reader, *paths)
+
+        def names(folder, names=Folder.names):
+            touched.extend(found := names(folder))
+            return found
+
+        job = DailyLeaderboard(feed, str(aged))
+        with pytest.MonkeyPatch.context() as patch, job.batches[batches].publish() as staging:
+            patch.setattr(DataFrameReader, "parquet", read)
+            patch.setattr(Folder, "names", names)
+            job._apply(correction, staging, batches)
+        assert values(job._ranking_after(batches + 1)) == [(at("2023-01-03").date(), 1, "Ash", 1)]
+        return len(touched)
+
+    assert 0 < paths_touched_after(10_000) == paths_touched_after(100) < 10
+
+
 def test_a_running_stream_joins_spells_with_a_file_that_lands_days_late(spark, landing, target):
     def arrive(received, *starts):
         records = [record(0, received, start=f"{received[:10]} {start}") for start in starts]
