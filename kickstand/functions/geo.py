@@ -20,11 +20,16 @@ def is_valid_point(point: Point) -> Column:
 
 
 def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
-    """The haversine distance between two points that are known to be valid."""
-    north = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
-    east = F.pow(F.sin(F.radians(lng_b - lng_a) / 2), 2)
-    haversine = north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    """The haversine distance between two points that are known to be valid.
+
+    The angle comes from the haversines to the second point and to its antipode, which add up to 1.
+    An arcsine of the first alone would lose half of its digits for nearly opposite points.
+    """
+    half_east = F.radians(lng_b - lng_a) / 2
+    width = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
+    near = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2) + width * F.pow(F.sin(half_east), 2)
+    far = F.pow(F.sin(F.radians(lat_b + lat_a) / 2), 2) + width * F.pow(F.cos(half_east), 2)
+    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(near), F.sqrt(far))
 
 
 def distance_km(a: Point, b: Point) -> Column:
