@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.llm.documents import word_count
+from kickstand.llm.documents import let, word_count
 from kickstand.operators.ordered import in_range_blocks, with_running_totals
 from kickstand.sources.scratch import materialize
 
@@ -31,45 +31,60 @@ def pack_into_batches(
     of null length, has one row of 0 tokens that is in no bucket or batch. Rows with a null or
     repeated id are packed like any other. Only the histogram of lengths leaves the executors.
     """
-    if not 1 <= max_length <= batch_tokens or buckets < 1:
-        raise ValueError("need 1 <= max_length <= batch_tokens, and at least one bucket")
+    _check_sizes(max_length, buckets, batch_tokens)
     length = word_count() if length is None else F.greatest(length, F.lit(0)).cast("long")
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(max_length))
-    sequences = materialize(
+    sequences = _stored_with_row_ids(
         docs.select("doc_id", length.alias("length"))
-        .withColumn("start", F.explode(starts))
+        .withColumn("start", F.explode(_starts(F.col("length"), max_length)))
         .select(
             "doc_id",
             "start",
             F.least(F.col("length") - F.col("start"), F.lit(max_length)).alias("n_tokens"),
-            F.monotonically_increasing_id().alias("row"),
         )
     )
-    filled = sequences.where(F.col("n_tokens") > 0)
-    histogram = dict(filled.groupBy("n_tokens").count().collect())
-    boundaries = optimal_boundaries(histogram, buckets) or [max_length]
-    first_batches = _first_batches(histogram, boundaries, batch_tokens)
+    placed = _place(sequences.where(F.col("n_tokens") > 0), buckets, batch_tokens)
+    empty = sequences.where(F.col("n_tokens") == 0).withColumn("padding", F.lit(0))
+    return placed.unionByName(empty, allowMissingColumns=True).drop("row")
 
-    bucket = F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("n_tokens")))
-    # `row` only orders sequences that are alike in all else, and lets them spread over tasks.
-    order = [F.xxhash64("doc_id", "start"), "doc_id", "start", "n_tokens", "row"]
-    blocks = in_range_blocks(filled.withColumn("bucket", bucket), ["bucket", *order])
-    ranked = with_running_totals(blocks, ["bucket"], order, {"rank": F.lit(1)})
 
-    bucket_length = F.lit(boundaries)[F.col("bucket")]
-    capacity = F.lit([batch_tokens // boundary for boundary in boundaries])[F.col("bucket")]
-    batch_in_bucket = F.call_function("div", F.col("rank") - 1, capacity)
-    placed = ranked.select(
-        "doc_id",
-        "start",
-        "n_tokens",
-        bucket_length.alias("bucket_length"),
-        (bucket_length - F.col("n_tokens")).alias("padding"),
-        (F.lit(first_batches)[F.col("bucket")] + batch_in_bucket).alias("batch_id"),
-        ((F.col("rank") - 1) % capacity).cast("int").alias("slot"),
+def fill_batches(
+    docs: DataFrame,
+    tokens: Column,
+    pad: int | str,
+    max_length: int = 2048,
+    buckets: int = 16,
+    batch_tokens: int = 65_536,
+) -> DataFrame:
+    """The batches that `pack_into_batches` lays out, filled from an array of `tokens` per document.
+
+    Returns one row per batch, as a trainer reads it: `batch_id`, `bucket_length` and `sequences`.
+    Each of those has its `slot`, `doc_id`, `start`, `n_tokens`, and `tokens` padded with `pad`. A
+    null or empty array is in no batch. Rows with a null or repeated id keep their own tokens. The
+    layout is found from lengths alone, and no group holds more than `batch_tokens` tokens.
+    """
+    _check_sizes(max_length, buckets, batch_tokens)
+
+    def cut(whole: Column) -> Column:
+        def piece(start: Column) -> Column:
+            part = F.slice(whole, start.cast("int") + 1, max_length)
+            return F.struct(start.alias("start"), part.alias("tokens"))
+
+        return F.transform(_starts(F.size(whole).cast("long"), max_length), piece)
+
+    sequences = _stored_with_row_ids(
+        docs.select("doc_id", F.inline(let(tokens, cut)))
+        .withColumn("n_tokens", F.size("tokens").cast("long"))
+        .where(F.col("n_tokens") > 0)
+    )
+    padded = F.concat("tokens", F.array_repeat(F.lit(pad), F.col("padding").cast("int")))
+    sequence = F.struct("slot", "doc_id", "start", "n_tokens", padded.alias("tokens"))
+    # Stored tokens can be far smaller than they are in memory, so they are never broadcast.
+    return (
+        _place(sequences.drop("tokens"), buckets, batch_tokens)
+        .join(sequences.select("row", "tokens").hint("merge"), "row")
+        .groupBy("batch_id", "bucket_length")
+        .agg(F.sort_array(F.collect_list(sequence)).alias("sequences"))
     )
-    empty = sequences.where(F.col("n_tokens") == 0).drop("row").withColumn("padding", F.lit(0))
-    return placed.unionByName(empty, allowMissingColumns=True)
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -106,6 +121,45 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return [lengths[end - 1] for end in reversed(ends)]
 
 
+def _check_sizes(max_length: int, buckets: int, batch_tokens: int) -> None:
+    if not 1 <= max_length <= batch_tokens or buckets < 1:
+        raise ValueError("need 1 <= max_length <= batch_tokens, and at least one bucket")
+
+
+def _starts(length: Column, max_length: int) -> Column:
+    """Where a document's sequences start. There is one even if it has no tokens."""
+    return F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(max_length))
+
+
+def _stored_with_row_ids(sequences: DataFrame) -> DataFrame:
+    """Add a unique `row`, pinned down by storing it."""
+    return materialize(sequences.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _place(sequences: DataFrame, buckets: int, batch_tokens: int) -> DataFrame:
+    """Add `bucket_length`, `padding`, `batch_id` and `slot` to sequences that are not empty."""
+    histogram = dict(sequences.groupBy("n_tokens").count().collect())
+    boundaries = optimal_boundaries(histogram, buckets) or [batch_tokens]
+    first_batches = _first_batches(histogram, boundaries, batch_tokens)
+
+    bucket = F.size(F.filter(F.lit(boundaries), lambda boundary: boundary < F.col("n_tokens")))
+    # `row` only orders sequences that are alike in all else, and lets them spread over tasks.
+    order = [F.xxhash64("doc_id", "start"), "doc_id", "start", "n_tokens", "row"]
+    blocks = in_range_blocks(sequences.withColumn("bucket", bucket), ["bucket", *order])
+    ranked = with_running_totals(blocks, ["bucket"], order, {"rank": F.lit(1)})
+
+    bucket_length = F.lit(boundaries)[F.col("bucket")]
+    capacity = F.lit([batch_tokens // boundary for boundary in boundaries])[F.col("bucket")]
+    batch_in_bucket = F.call_function("div", F.col("rank") - 1, capacity)
+    return ranked.select(
+        *sequences.columns,
+        bucket_length.alias("bucket_length"),
+        (bucket_length - F.col("n_tokens")).alias("padding"),
+        (F.lit(first_batches)[F.col("bucket")] + batch_in_bucket).alias("batch_id"),
+        ((F.col("rank") - 1) % capacity).cast("int").alias("slot"),
+    )
+
+
 def _first_batches(
     histogram: Mapping[int, int], boundaries: list[int], batch_tokens: int
 ) -> list[int]:

@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kickstand.llm.packing import optimal_boundaries, pack_into_batches
+from kickstand.llm.documents import words_of
+from kickstand.llm.packing import fill_batches, optimal_boundaries, pack_into_batches
 from kickstand.session import temporary_settings
 from tests.building import frame
 from tests.llm.corpora import bag, documents, odd_documents, prose, words
@@ -64,3 +65,31 @@ def test_lengths_can_come_from_a_column(spark):
     docs = frame(spark, "doc_id long, n_tokens int", [(1, 5), (2, None), (3, -4)])
     packed = bag(pack_into_batches(docs, F.col("n_tokens")), "doc_id", "n_tokens", "batch_id")
     assert set(packed) == {(1, 5, 0), (2, 0, None), (3, 0, None)}
+
+
+def test_filled_batches_follow_the_layout_and_hold_every_token_once(spark):
+    rows = odd_documents() + [(n, prose(n, n)) for n in range(150)]
+    docs, sizes = documents(spark, rows), {"max_length": 64, "buckets": 4, "batch_tokens": 256}
+    pieces, places = Counter(), Counter()
+    for batch in fill_batches(docs, words_of(), "<pad>", **sizes).collect():
+        assert len(batch.sequences) * batch.bucket_length <= 256
+        for slot, (own_slot, doc_id, start, size, tokens) in enumerate(batch.sequences):
+            assert own_slot == slot and tokens[size:] == ["<pad>"] * (batch.bucket_length - size)
+            pieces[doc_id, start, tuple(tokens[:size])] += 1
+            places[doc_id, start, batch.batch_id, slot] += 1
+
+    assert pieces == Counter(
+        (doc_id, start, tuple(whole[start : start + 64]))
+        for doc_id, whole in ((doc_id, words(text)) for doc_id, text in rows)
+        for start in range(0, len(whole), 64)
+    )
+    layout = pack_into_batches(docs, **sizes).where("n_tokens > 0")
+    assert places == bag(layout, "doc_id", "start", "batch_id", "slot")
+
+
+def test_token_ids_are_padded_and_documents_without_any_are_in_no_batch(spark):
+    rows = [(1, [7, 8, 9]), (2, [5]), (3, []), (4, None)]
+    docs = frame(spark, "doc_id long, ids array<int>", rows)
+    (batch,) = fill_batches(docs, F.col("ids"), 0, buckets=1).collect()
+    assert {row.doc_id: row.tokens for row in batch.sequences} == {1: [7, 8, 9], 2: [5, 0, 0]}
+    assert fill_batches(docs.limit(0), F.col("ids"), 0).collect() == []
