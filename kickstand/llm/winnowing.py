@@ -46,6 +46,30 @@ def likeness(first: Column, second: Column) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
+def matches(first: Column, second: Column) -> Column:
+    """Where two texts meet: for each hash that both fingerprints have, its earliest positions.
+
+    An array of `first` and `second`, in the order of the first text, and empty if nothing is
+    shared. The marks are sorted together instead of being compared in pairs.
+    """
+
+    def signed(fingerprint: Column, sign: int) -> Column:
+        def mark_of(mark: Column) -> Column:
+            return F.struct(mark["hash"].alias("hash"), (sign * (mark["position"] + 1)).alias("at"))
+
+        return F.transform(fingerprint, mark_of)
+
+    # With the first text's places negated, a hash's earliest marks of both texts are neighbours.
+    def meeting(left: Column, right: Column) -> Column:
+        meet = (left["hash"] == right["hash"]) & (left["at"] < 0) & (right["at"] > 0)
+        places = F.struct((-left["at"] - 1).alias("first"), (right["at"] - 1).alias("second"))
+        return F.when(meet, places)
+
+    ordered = F.sort_array(F.concat(signed(first, -1), signed(second, 1)))
+    meetings = let(ordered, lambda marks: _zip_ahead(marks, marks, 1, meeting))
+    return F.sort_array(F.array_compact(meetings))
+
+
 def fingerprint_text(fingerprint: Column) -> Column:
     """A fingerprint as `position:hash` pairs, with hexadecimal hashes, separated by spaces."""
     marks = F.transform(

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from kickstand.llm.winnowing import fingerprint_text, likeness, winnow, with_fingerprints
+from kickstand.llm.winnowing import fingerprint_text, likeness, matches, winnow, with_fingerprints
 from tests.building import frame
 from tests.llm.corpora import documents, odd_documents, prose, words
 from tests.planning import plan_of
@@ -47,6 +47,23 @@ def test_twelve_shared_words_always_show_and_four_never_do(spark):
         assert {0: alike == 1, 4: alike == 0, 12: 0 < alike < 1}[shared]
 
 
+def test_matches_point_at_the_same_words_in_both_texts(spark):
+    passage = prose("passage", 12)
+    rows = [(f"{prose(n, n)} {passage} {passage}", f"{prose(1, 9)} {passage}") for n in (0, 40)]
+    rows += [("a " * 30, "b " + "a " * 30), (prose("long", 70_000),) * 2, (None, passage), ("", "")]
+    pairs = frame(spark, "a string, b string", rows)
+
+    def earliest(text):
+        return {value: at for at, value in reversed(brute_force(text, 5, 8))}
+
+    for a, b, found in pairs.withColumn("found", matches(winnow("a"), winnow("b"))).collect():
+        first, second, own, other = earliest(a), earliest(b), words(a), words(b)
+        shared = first.keys() & second.keys()
+        assert list(map(tuple, found)) == sorted((first[value], second[value]) for value in shared)
+        assert bool(found) == bool(a)
+        assert all(own[here : here + 5] == other[there : there + 5] for here, there in found)
+
+
 def test_fingerprinting_needs_no_python_and_no_shuffle(spark):
     printed = with_fingerprints(documents(spark, [(1, "word")]))
     assert printed.select(fingerprint_text(F.col("fingerprint"))).first()[0] == (
