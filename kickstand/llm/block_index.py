@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from kickstand.llm.batches import in_batches, map_rows
-from kickstand.llm.documents import shuffle_partitions
+from kickstand.llm.documents import shuffle_partitions, sized_for_join
 from kickstand.sources.scratch import materialize
 
 _TEXT_BYTES_PER_BATCH = 4 * 2**20
@@ -90,7 +90,7 @@ def with_hit_tags(texts: DataFrame, blocks: Blocks, crowd: int) -> DataFrame:
             listed(~F.col("crowded")).alias("tags"), listed(F.col("crowded")).alias("crowded_tags")
         )
     )
-    return addressed.join(materialize(hits), "address").drop("address")
+    return addressed.join(sized_for_join(materialize(hits)), "address").drop("address")
 
 
 def _parcels(rows: Iterator[tuple], blocks: Blocks, shards: int, crowd: int) -> Iterator[tuple]:

@@ -4,6 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+# The size in memory up to which findings are sent to the documents, instead of shuffling both.
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 WHITESPACE = " \t\n\v\f\r"
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -55,13 +59,23 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of the row of `findings` whose column `key` equals the document's `key`."""
+def sized_for_join(findings: DataFrame) -> DataFrame:
+    """Stored `findings`, to be broadcast if they are small in memory and else joined by a shuffle.
+
+    Left alone, Spark would go by the size of files. Copies compress so well that gigabytes of
+    texts, or of the lists found in them, could pass for small enough to broadcast.
+    """
+    size = findings.agg(F.sum(_bytes_in_memory(F.struct("*"), findings.schema))).first()[0] or 0
+    return findings.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+
+
+def attach(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
+    """Add the columns of the row of stored `findings` whose `key` equals the document's `key`."""
     added = [name for name in findings.columns if name != "key"]
     own, other = unused_name(docs, "own_key"), unused_name(docs, "found_key")
     keyed = docs.withColumn(own, key).drop(*added)
-    found = findings.withColumnRenamed("key", other)
-    return keyed.join(found, F.col(own).eqNullSafe(F.col(other)), how).drop(own, other)
+    found = sized_for_join(findings).withColumnRenamed("key", other)
+    return keyed.join(found, F.col(own).eqNullSafe(F.col(other)), "left").drop(own, other)
 
 
 def bounded_sample(rows: DataFrame, identity: Column | str, limit: int) -> DataFrame:
@@ -75,3 +89,16 @@ def bounded_sample(rows: DataFrame, identity: Column | str, limit: int) -> DataF
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """A generous estimate: a word for every value, and a header for those of variable size."""
+    header = F.lit(24).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[part.name], part.dataType) for part in kind), header)
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_in_memory(element, kind.elementType))
+        return F.coalesce(F.aggregate(sizes, header, lambda total, size: total + size), header)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(header + F.octet_length(value), header)
+    return F.lit(8)

@@ -67,7 +67,8 @@ def drop_near_duplicates(
     """
     key = unused_name(docs, "key")
     leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance)
-    kept = leaders.select(F.col("leader.key").alias(key)).distinct()
+    # Both sides are shuffled by this key anyway, and the texts must never be broadcast.
+    kept = leaders.select(F.col("leader.key").alias(key)).distinct().hint("merge")
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(kept, key).drop(key)
 
 

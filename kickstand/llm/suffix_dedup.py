@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from kickstand.llm.batches import common_prefix, in_batches, map_rows
-from kickstand.llm.documents import document_key, let, shuffle_partitions, utf8_of
+from kickstand.llm.documents import document_key, let, shuffle_partitions, sized_for_join, utf8_of
 from kickstand.llm.spans import kept_pieces, with_removed_spans
 from kickstand.llm.suffix_runs import Entry, decode_run, encode_run, merge_runs
 from kickstand.sources.scratch import materialize
@@ -121,7 +121,7 @@ def _repeated_spans(texts: DataFrame, anchors: _Anchors, crowd: int) -> DataFram
     wanted, suffixes = _repeated_seeds(texts, anchors, crowd)
     buckets = max(2 * shuffle_partitions(texts), suffixes // _SUFFIXES_PER_BUCKET)
     # A task that runs again must cut the same runs, as some of its first ones may be merged by now.
-    candidates = texts.join(wanted, "key").sortWithinPartitions("key")
+    candidates = texts.join(sized_for_join(wanted), "key").sortWithinPartitions("key")
     runs = map_rows(
         candidates.select("key", "text", "seeds", "crowded_seeds"),
         lambda rows: _sorted_runs(_suffixes(rows, anchors), buckets),
