@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load, load_whole_trips
 from kickstand.sources.monthly import TARGET_FILE_BYTES, MonthlyTable
 from kickstand.sources.scratch import materialize, scratch_path
-from kickstand.sources.tables import NumberedFolders, create_table
+from kickstand.sources.tables import NumberedFolders, create_table, in_parts
+
+RECORDS_PER_TASK = 500_000
 
 _COUNTERS = ("count_before", "removed_rows", "added_rows")
 
@@ -40,14 +43,19 @@ def merge_feed(table: MonthlyTable, feed: DataFrame, options: CleaningOptions =
 
 
 def append_by_day(
-    table: MonthlyTable, feed: DataFrame, options: CleaningOptions = STANDARD
+    table: MonthlyTable,
+    feed: DataFrame,
+    options: CleaningOptions = STANDARD,
+    records_per_task: int = RECORDS_PER_TASK,
 ) -> None:
-    """Append the feed's cleaned records to `table`, those of each day in files of their own."""
+    """Append the feed's cleaned records to `table`, those of each day in files of their own.
+
+    A day with more than `records_per_task` records is spread over several tasks.
+    """
     day = date_of("received_at")
-    days = [date for (date,) in feed.select(day).distinct().collect()]
-    if days:
-        number = (F.array_position(F.lit(days), day) - 1).cast("int")
-        deliveries = clean(feed, options).repartitionById(len(days), number)
+    tasks = {date: ceil(n / records_per_task) for date, n in feed.groupBy(day).count().collect()}
+    if tasks:
+        deliveries = in_parts(clean(feed, options), day, tasks, F.xxhash64(*ARRIVAL_ORDER))
         table.append(deliveries.drop(*ARRIVAL_ORDER), table.version())
 
 

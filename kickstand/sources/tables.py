@@ -4,11 +4,12 @@ Every change is a new folder, published in a single step. Published files are ne
 or removed, so a reader is never disturbed and a stopped job can simply be run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
+from itertools import accumulate
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,19 @@ def read_folders(
     return reader.parquet(*(folder.path for folder in folders))
 
 
+def in_parts(rows: DataFrame, group: Column, parts: Mapping, spread: Column) -> DataFrame:
+    """Give each value of `group` its number of `parts`, as partitions that no other value shares.
+
+    The whole number `spread` chooses a row's part.
+    """
+    if not parts:
+        return rows
+    *firsts, total = accumulate(parts.values(), initial=0)
+    place = (F.array_position(F.lit([*parts]), group) - 1).cast("int")
+    first, count = (F.get(F.lit(numbers), place) for numbers in (firsts, [*parts.values()]))
+    return rows.repartitionById(total, (first + F.pmod(spread, count)).cast("int"))
+
+
 def create_table(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as a new Parquet folder and read them back. Fails if `path` exists."""
     spark = rows.sparkSession

@@ -5,6 +5,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from kickstand.sources.inputs import load
 from kickstand.sources.monthly import MonthlyTable
 from tests.building import at, input_frame, record, ride, trips_frame, values
 from tests.comparing import assert_same_table, sql_result
+from tests.planning import plan_of, recorded_writes
 from tests.stopping import failing_once, stopped_before
 
 
@@ -116,6 +118,49 @@ def test_compacting_merges_small_files_and_deletes_only_its_own(spark, tmp_path)
     assert table.superseded_folders() == [f"{tmp_path}/version=0/start_month=2023-01"]
 
 
+@pytest.mark.parametrize("merged", [False, True])
+def test_each_compacted_file_has_a_task_of_its_own(spark, tmp_path, merged):
+    rides = [ride(f"R{n}", f"2023-{n % 12 + 1:02}-03 10:00") for n in range(48)]
+    table, cleaned = MonthlyTable(spark, str(tmp_path)), clean(trips_frame(spark, *rides))
+    table.create(cleaned)
+    table.append(cleaned, 0)
+    if merged:
+        maintenance.merge_feed(table, input_frame(spark, "trip_feed", [record(1, "2023-08-01")]))
+    before = table.read().toArrow()
+    table.compact()
+    written = list(tmp_path.glob(f"version={table.version()}/start_month=*/*.parquet"))
+    tasks = {file.name.split("-")[1] for file in written}
+    assert len(tasks) == len(written) == 12
+    assert_same_table(table.read(), before)
+
+
+def test_a_large_month_is_packed_by_size_without_a_shuffle(spark, tmp_path):
+    rides = trips_frame(spark, *(ride(f"R{n}") for n in range(12_000)))
+    table = MonthlyTable(spark, str(tmp_path))
+    table.create(rides.limit(1))
+    table.append(rides.repartition(24), 0)
+    file_bytes = table.month_files()["2023-01"][1] // 5
+    before, settings = table.read().toArrow(), spark.conf.getAll
+    with recorded_writes() as steps:
+        table.compact(file_bytes)
+    assert steps and not any("Exchange" in plan_of(step) for step in steps)
+    files, size = table.month_files()["2023-01"]
+    assert size / file_bytes <= files <= 1 + 2 * size / file_bytes and files > 1
+    assert_same_table(table.read(), before)
+    assert spark.conf.getAll == settings
+
+
+def test_a_large_delivery_is_spread_over_tasks_that_no_other_day_shares(spark, tmp_path):
+    days = ["2023-08-01"] * 90 + ["2023-08-02"] * 5
+    feed = input_frame(spark, "trip_feed", [record(n, day, day) for n, day in enumerate(days)])
+    table = MonthlyTable(spark, str(tmp_path))
+    table.create(clean(trips_frame(spark)))
+    maintenance.append_by_day(table, feed, records_per_task=30)
+    held = (pq.read_table(file)["ride_id"].unique().to_pylist() for file in files_under(tmp_path))
+    assert sorted(held) == [["2023-08-01"]] * 3 + [["2023-08-02"]]
+    assert values(table.read(), "ride_id") == days
+
+
 def test_the_compacted_table_holds_history_and_deliveries_in_one_file_a_month(spark, odd_dir):
     columns = ["started_at", "trip_duration_minutes"]
     parts = (sql_result(odd_dir, name) for name in ("clean_trips", "stream_clean_trips"))
