@@ -167,7 +167,8 @@ def _repair(args: Namespace) -> None:
 def _clean(args: Namespace) -> None:
     """Clean a raw trip table into a new table."""
     if args.by_month:
-        MonthlyTable(_session(), args.target).create(clean(_trips(args), _options(args)))
+        table = MonthlyTable(_session(), args.target)
+        table.create(_trips(args), lambda trips: clean(trips, _options(args)))
     else:
         cleaning.store_cleaned(_trips(args), args.target, _options(args), args.catalog_name)
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.conditions import all_of, is_true
 
+# A filter that is broadcast holds at most 32 MiB of bits, enough for 21 million keys.
+BROADCAST_BLOCKS = 2**19
+
 # Just under 13 bits per key, at which some 0.4% of unknown keys pass for known.
 _KEYS_PER_BLOCK = 40
 _WORDS = tuple(f"word_{number}" for number in range(8))
@@ -19,11 +22,7 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
     """Summarise the non-null values of `column` as rows of `block`, its words and `block_count`."""
     keys = rows.select(column).dropna()
     distinct = keys.agg(F.approx_count_distinct(column, 0.03)).first()[0]
-    block_count = distinct // _KEYS_PER_BLOCK + 1
-    return keys.groupBy(_block(column, block_count).alias("block")).agg(
-        *(F.bit_or(bit).alias(word) for word, bit in _bits(column).items()),
-        F.lit(block_count).cast("long").alias("block_count"),
-    )
+    return _in_blocks(keys, column, distinct // _KEYS_PER_BLOCK + 1)
 
 
 def screen(rows: DataFrame, column: str, bloom_filter: DataFrame, name: str) -> DataFrame:
@@ -36,6 +35,28 @@ def screen(rows: DataFrame, column: str, bloom_filter: DataFrame, name: str) ->
     return looked_up.select(*rows.columns, is_true(present).alias(name)).union(keyless)
 
 
+def sift(
+    rows: DataFrame, keys: DataFrame, column: str, max_blocks: int = BROADCAST_BLOCKS
+) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose `column` may occur in `keys` and the rest, without a shuffle.
+
+    The filter is broadcast and has at most `max_blocks` blocks. With more keys than they are meant
+    for, more rows fall into the first part. No row with a match is ever in the second.
+    """
+    block_count = min(keys.count() // _KEYS_PER_BLOCK + 1, max_blocks)
+    blocks = F.broadcast(_in_blocks(keys, column, block_count))
+    passes = [F.isnotnull(column), _block(column, block_count) == blocks["block"]]
+    passes += (blocks[word].bitwiseAND(bit) != 0 for word, bit in _bits(column).items())
+    return rows.join(blocks, passes, "semi"), rows.join(blocks, passes, "anti")
+
+
+def _in_blocks(keys: DataFrame, column: str, block_count: int) -> DataFrame:
+    return keys.groupBy(_block(column, block_count).alias("block")).agg(
+        *(F.bit_or(bit).alias(word) for word, bit in _bits(column).items()),
+        F.lit(block_count).cast("long").alias("block_count"),
+    )
+
+
 def _block(column: str, block_count: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), column), F.lit(block_count))
 

@@ -122,7 +122,7 @@ def _add_up(tallies: DataFrame) -> DataFrame:
 
 def _new_cleaned_table(spark: SparkSession, data_dir: str) -> MonthlyTable:
     table = MonthlyTable(spark, scratch_path(spark, CLEANED_TABLE))
-    table.create(clean(load_whole_trips(spark, data_dir)))
+    table.create(load_whole_trips(spark, data_dir), clean)
     return table
 
 

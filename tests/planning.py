@@ -6,6 +6,8 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from kickstand.session import temporary_settings
+
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
@@ -19,6 +21,19 @@ def executed_plan_of(rows: DataFrame) -> str:
     return plan_of(rows, "simple")
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """The number of rows that all shuffles of a run write, without adaptive execution."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(at)) for at in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.toArrow()
+        return written(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def recorded_writes():
     """Collect every DataFrame that is written as Parquet inside the block."""

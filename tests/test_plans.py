@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kickstand import AS_INTENDED, STANDARD
 from kickstand.models import destinations, rider_class
+from kickstand.operators.bloom import sift
 from kickstand.plans import (
     audit,
     campaigns,
@@ -25,9 +26,9 @@ from kickstand.session import temporary_settings
 from kickstand.sources.cleaned import load_cleaned
 from kickstand.sources.inputs import load, table_path
 from kickstand.sources.monthly import MonthlyTable
-from tests.building import input_frame, record, ride
+from tests.building import frame, input_frame, record, ride, trips_frame, values
 from tests.comparing import assert_same_table, sql_result
-from tests.planning import executed_plan_of, plan_of, recorded_writes
+from tests.planning import executed_plan_of, plan_of, recorded_writes, shuffled_rows
 
 # The JVM interprets methods with more bytes of code than this instead of compiling them.
 HUGE_METHOD = 8000
@@ -121,6 +122,36 @@ def test_a_merge_reads_no_stored_ride(spark, odd_dir, tmp_path):
     assert steps and not any("version=0" in file for step in steps for file in step.inputFiles())
 
 
+def test_reading_a_merged_table_shuffles_few_of_its_rides(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    table.create(trips_frame(spark, *(ride(f"R{n}") for n in range(5000))))
+    feed = [record(n, "2023-08-01", f"R{n}", minutes=n % 2 * 9) for n in range(4950, 5050)]
+    maintenance.merge_feed(table, input_frame(spark, "trip_feed", feed))
+    with temporary_settings(spark, SCALED_DOWN):
+        assert 0 < shuffled_rows(table.read()) < 500
+        found = values(table.read(), "ride_id", "record_id")
+    untouched = [(f"R{n}", None) for n in range(4950)]
+    assert found == sorted(untouched + [(f"R{n}", n) for n in range(4951, 5050, 2)])
+
+
+@pytest.mark.parametrize("max_blocks", [1, 1000])
+def test_sifting_loses_no_row_and_no_match_however_full_the_filter(spark, max_blocks):
+    ids = [None, None, "", "7", *map(str, range(600))]
+    rows = frame(spark, "id string, block int, word_0 int", [(each, 1, 2) for each in ids])
+    keys = ["", *map(str, range(200))]
+    known = frame(spark, "id string", [(key,) for key in (None, *keys)])
+    doubtful, others = sift(rows, known, "id", max_blocks)
+    assert values(doubtful.union(others)) == values(rows)
+    assert set(values(others, "id")) & {None, *keys} == {None}
+
+
+def test_storing_by_month_shuffles_only_the_raw_columns(spark, odd_dir):
+    with recorded_writes() as steps:
+        maintenance.materialize_cleaned(spark, odd_dir)
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(steps[0]))
+    assert set(re.findall(r"(\w+)#", shuffled)) == {*TRIP_COLUMNS, "start_month"}
+
+
 def test_a_rebuild_bounds_the_start_times_at_the_scan(spark, odd_dir):
     with recorded_writes() as steps:
         maintenance.rebuild_months(spark, odd_dir, ["2023-12"])
