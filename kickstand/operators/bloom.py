@@ -36,14 +36,22 @@ def screen(rows: DataFrame, column: str, bloom_filter: DataFrame, name: str) ->
 
 
 def sift(
-    rows: DataFrame, keys: DataFrame, column: str, max_blocks: int = BROADCAST_BLOCKS
+    rows: DataFrame,
+    keys: DataFrame,
+    column: str,
+    max_blocks: int = BROADCAST_BLOCKS,
+    key_count: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split `rows` into those whose `column` may occur in `keys` and the rest, without a shuffle.
 
     The filter is broadcast and has at most `max_blocks` blocks. With more keys than they are meant
     for, more rows fall into the first part. No row with a match is ever in the second.
+
+    A known `key_count` saves a pass over the keys. It only sizes the filter.
     """
-    block_count = min(keys.count() // _KEYS_PER_BLOCK + 1, max_blocks)
+    if key_count is None:
+        key_count = keys.count()
+    block_count = min(key_count // _KEYS_PER_BLOCK + 1, max_blocks)
     blocks = F.broadcast(_in_blocks(keys, column, block_count))
     passes = [F.isnotnull(column), _block(column, block_count) == blocks["block"]]
     passes += (blocks[word].bitwiseAND(bit) != 0 for word, bit in _bits(column).items())

@@ -38,8 +38,8 @@ def merge_feed(table: MonthlyTable, feed: DataFrame, options: CleaningOptions =
         F.col("ride_id").alias("merged_ride"), arrival.alias("merged_arrival")
     )
     overtaken = (F.col("ride_id") == F.col("merged_ride")) & (arrival < F.col("merged_arrival"))
-    records = materialize(latest_records(feed).join(merged, overtaken, "anti"))
-    table.merge(clean(records, options).drop("received_at"), records, version)
+    records = latest_records(feed).join(merged, overtaken, "anti")
+    table.merge(records, lambda stored: clean(stored, options).drop("received_at"), version)
 
 
 def append_by_day(

@@ -47,3 +47,18 @@ def recorded_writes():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", record_and_write)
         yield written
+
+
+@contextmanager
+def recorded_counts(spark):
+    """Collect every DataFrame whose rows are counted inside the block."""
+    counted, kind = [], type(spark.range(0))
+    count = kind.count
+
+    def record_and_count(rows: DataFrame) -> int:
+        counted.append(rows)
+        return count(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "count", record_and_count)
+        yield counted

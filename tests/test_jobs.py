@@ -1,5 +1,6 @@
 """The jobs that store results: run twice, run in portions, or stopped halfway."""
 
+import json
 import shutil
 from collections import defaultdict
 from pathlib import Path
@@ -76,6 +77,37 @@ def test_a_merge_gives_the_same_table_in_portions_repeated_or_stopped(spark, odd
         assert_same_table(table.read().drop("start_month"), expected)
 
 
+def test_a_merge_copes_with_null_empty_and_repeated_ids_and_an_empty_feed(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    table.create(trips_frame(spark, *map(ride, [None, "", "stays", "goes"] * 2)), clean)
+    nameless, fails = record(1, "2023-08-01", None), record(2, "2023-08-01", "goes", ended_at=None)
+    for portion in ([], [nameless], [fails], [record(3, "2023-08-01", "")] * 2):
+        maintenance.merge_feed(table, input_frame(spark, "trip_feed", portion))
+    found = values(table.read(), "ride_id", "record_id")
+    assert found == [(None, None), (None, None), ("", 3), ("stays", None), ("stays", None)]
+
+
+def test_the_records_of_open_merges_are_added_up_unless_a_note_lacks_them(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    table.create(trips_frame(spark, *(ride(f"R{n}") for n in range(7))), clean)
+
+    def merge(*numbers: int) -> dict:
+        feed = [record(n, "2023-08-01", f"R{n}") for n in numbers]
+        maintenance.merge_feed(table, input_frame(spark, "trip_feed", feed))
+        return json.loads((tmp_path / f"version={table.version()}/_contents.json").read_text())
+
+    assert [merge(1, 2)["open_records"], merge(3)["open_records"]] == [2, 3]
+    table.compact()
+    contents = merge(4)
+    assert contents.pop("open_records") == 1
+
+    latest = tmp_path / f"version={table.version()}"
+    (latest / "_contents.json").write_text(json.dumps(contents))
+    (latest / "._contents.json.crc").unlink()
+    assert merge(5, 6)["open_records"] is None
+    assert values(table.read(), "record_id") == [None, 1, 2, 3, 4, 5, 6]
+
+
 def test_an_old_portion_undoes_no_newer_one_even_after_compacting(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
     rides = [ride("moves"), ride("goes"), ride("stays", "2023-02-01 10:00")]

@@ -28,7 +28,13 @@ from kickstand.sources.inputs import load, table_path
 from kickstand.sources.monthly import MonthlyTable
 from tests.building import frame, input_frame, record, ride, trips_frame, values
 from tests.comparing import assert_same_table, sql_result
-from tests.planning import executed_plan_of, plan_of, recorded_writes, shuffled_rows
+from tests.planning import (
+    executed_plan_of,
+    plan_of,
+    recorded_counts,
+    recorded_writes,
+    shuffled_rows,
+)
 
 # The JVM interprets methods with more bytes of code than this instead of compiling them.
 HUGE_METHOD = 8000
@@ -122,6 +128,17 @@ def test_a_merge_reads_no_stored_ride(spark, odd_dir, tmp_path):
     assert steps and not any("version=0" in file for step in steps for file in step.inputFiles())
 
 
+def test_a_merge_writes_its_records_once_and_a_read_does_not_count_them(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    table.create(trips_frame(spark, ride("A"), ride("B")))
+    with recorded_writes() as steps:
+        maintenance.merge_feed(table, input_frame(spark, "trip_feed", [record(1, "2023-08-01")]))
+    with recorded_counts(spark) as counts:
+        rides = table.read()
+    assert (len(steps), len(counts)) == (2, 0)
+    assert values(rides, "ride_id", "record_id") == [("A", None), ("B", None), ("R1", 1)]
+
+
 def test_reading_a_merged_table_shuffles_few_of_its_rides(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
     table.create(trips_frame(spark, *(ride(f"R{n}") for n in range(5000))))
