station_daily_balance: shuffle each event once instead of twice

Symptom: The query shuffled 211 MB for 0.09 GB of rides.
Evidence: Adding events up by station and instant cost a 74 MB shuffle and still left 2,796,000 of 2,799,292 rows, which were then shuffled again with their derived columns (103 MB).
Fix: Events go straight to the task for their station and hour, as narrow rows. A count over the event times finds crowded instants, and only those are added up first, so that they cannot fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 421 -> 391 s, shuffle 1.95 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.74 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 1347 -> 1386 s, shuffle 11.05 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 4.41 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 386 MB; with hot keys, at 1 GB of input CPU 421 -> 443 s, shuffle 1.91 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.73 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -7,11 +7,17 @@ key is bounded by the calendar, not by how busy the key is.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kickstand.functions.conditions import is_true
 from kickstand.functions.times import date_of, time_slot
 
+# Crowded instants are found by counting events in this many buckets per shuffle partition.
+_BUCKETS_PER_TASK = 16
+# So few events at one instant burden no task.
+_FEW_EVENTS = 1000
+
 
 def label_runs(slots: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
     """Number, as `run`, the stretches in which each event is at most `gap` after the one before.
@@ -33,24 +39,11 @@ def daily_peaks(events: DataFrame, keys: Sequence[str], stretch: timedelta) -> D
     over the level that the date inherited, and the first instant `peak_at` with that rise. The
     level is read at midnight and after every event.
 
-    A task puts the instants of one key and one `stretch` of time in order. Its length has no
-    effect on the result.
+    A task puts the events of one key and one `stretch` of time in order. Its length has no
+    effect on the result. The events of a crowded instant are added up before they get there.
     """
     day = [*keys, "event_date"]
-    is_start = F.col("side") == "start"
-    instants = (
-        events.groupBy(*keys, F.col("event_time").alias("peak_at"))
-        .agg(F.count_if(is_start).alias("starts"), F.count_if(~is_start).alias("ends"))
-        .withColumns(
-            {
-                "rise": F.col("starts") - F.col("ends"),
-                "event_date": date_of("peak_at"),
-                "_stretch": time_slot("peak_at", stretch),
-                "_first_event": F.col("peak_at"),
-            }
-        )
-    )
-    days = _join_stretches(_join_stretches(instants, [*day, "_stretch"]), day)
+    days = _join_stretches(_in_stretches(events, keys, stretch), day)
     midnight = F.col("event_date").cast("timestamp_ntz")
     peaks_at_midnight = (F.col("_first_event") > midnight) & (F.col("rise") <= 0)
     return days.select(
@@ -62,18 +55,65 @@ def daily_peaks(events: DataFrame, keys: Sequence[str], stretch: timedelta) -> D
     )
 
 
+def _in_stretches(events: DataFrame, keys: Sequence[str], stretch: timedelta) -> DataFrame:
+    """Summarise the events of each key, date and stretch of time."""
+    place = {"event_date": date_of("peak_at"), "_stretch": time_slot("peak_at", stretch)}
+    group = [*keys, *place]
+    if not keys:
+        # On a single timeline all instants get crowded as the events grow.
+        terms = {"rise": F.col("starts") - F.col("ends"), **place, "_first_event": F.col("peak_at")}
+        return _join_stretches(_add_up(events, keys).withColumns(terms), group)
+
+    # Few events share both key and instant, so adding all of them up is not worth a shuffle.
+    crowded = _is_crowded(events)
+    single = events.where(~crowded).select(
+        *keys,
+        F.col("event_time").alias("peak_at"),
+        is_true(F.col("side") == "start").cast("long").alias("starts"),
+        is_true(F.col("side") != "start").cast("long").alias("ends"),
+    )
+    so_far = Window.partitionBy(*group).orderBy("peak_at")
+    levels = (
+        single.union(_add_up(events.where(crowded), keys))
+        # Whatever follows from the time is added after the shuffle, which keeps its rows narrow.
+        .repartition(*keys, *place.values())
+        .withColumns(place)
+        .withColumn("rise", F.sum("starts").over(so_far) - F.sum("ends").over(so_far))
+        .withColumn("_first_event", F.col("peak_at"))
+    )
+    return _summarise(levels, group)
+
+
+def _add_up(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `starts` and `ends` per key and instant `peak_at`."""
+    is_start = F.col("side") == "start"
+    instants = events.groupBy(*keys, F.col("event_time").alias("peak_at"))
+    return instants.agg(F.count_if(is_start).alias("starts"), F.count_if(~is_start).alias("ends"))
+
+
+def _is_crowded(events: DataFrame) -> Column:
+    """Whether an event's time falls into a hash bucket with over twice its share of `events`."""
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * _BUCKETS_PER_TASK
+    bucket = F.pmod(F.xxhash64("event_time"), F.lit(buckets))
+    sizes = dict(events.groupBy(bucket).count().collect())
+    limit = max(2 * sum(sizes.values()) / buckets, _FEW_EVENTS)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Summarise consecutive stretches of time as one, in the same terms."""
     net = F.col("starts") - F.col("ends")
     inherited = F.sum(net).over(Window.partitionBy(*keys).orderBy("_first_event")) - net
-    return (
-        stretches.withColumn("rise", inherited + F.col("rise"))
-        .groupBy(*keys)
-        .agg(
-            F.sum("starts").alias("starts"),
-            F.sum("ends").alias("ends"),
-            F.max("rise").alias("rise"),
-            F.min(F.struct(-F.col("rise"), "peak_at"))["peak_at"].alias("peak_at"),
-            F.min("_first_event").alias("_first_event"),
-        )
+    return _summarise(stretches.withColumn("rise", inherited + F.col("rise")), keys)
+
+
+def _summarise(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group, from rows whose `rise` is counted from the start of their group."""
+    return levels.groupBy(*keys).agg(
+        F.sum("starts").alias("starts"),
+        F.sum("ends").alias("ends"),
+        F.max("rise").alias("rise"),
+        F.min(F.struct(-F.col("rise"), "peak_at"))["peak_at"].alias("peak_at"),
+        F.min("_first_event").alias("_first_event"),
     )
