dedupe_rides: shuffle whole rows only for ids that repeat

Symptom: The query shuffled 268 MB for 0.09 GB of rides.
Evidence: 1,985,495 whole rows were sorted, shuffled and sorted again to give 1,983,526, so nearly all of them had no other version to be compared with.
Fix: A pass over the hashed ids finds those that repeat, and a Bloom filter of at most 32 MiB of bits sends only their rows, plus a few false hits, to the same exact comparison. All other rows pass straight through.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 404 -> 333 s, shuffle 2.69 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.94 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1525 -> 1215 s, shuffle 16.27 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 11.70 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 386 -> 313 s, shuffle 2.65 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.93 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.conditions import names_where
+from kickstand.operators.bloom import sift
 from kickstand.operators.ordered import (
     LONG_GROUP_ROWS,
     split_long_groups,
@@ -51,7 +52,20 @@ def keep_most_complete(trips: DataFrame) -> DataFrame:
     """One row per ride: the one with the fewest nulls, then the smallest, with its `source_rows`.
 
     Rows without an id cannot be matched to a ride, so only their exact copies are merged.
+
+    A pass over the hashed ids finds those that repeat. Only rows that pass a Bloom filter of them
+    are shuffled and compared; any other row is the only one of its ride.
     """
+    # All null ids have one hash. Like a collision, that only sends more rows to be compared.
+    rides = trips.select(*TRIP_COLUMNS, F.xxhash64("ride_id").alias("id_hash"))
+    hashes = rides.groupBy("id_hash").count()
+    repeated = materialize(hashes.where(F.col("count") > 1).select("id_hash"))
+    doubtful, single = sift(rides, repeated, "id_hash")
+    single = single.select(*TRIP_COLUMNS, F.lit(1).cast("long").alias("source_rows"))
+    return single.union(_best_rows(doubtful))
+
+
+def _best_rows(trips: DataFrame) -> DataFrame:
     details = F.struct(*_DETAILS)
     gaps = sum(F.isnull(name).cast("int") for name in _DETAILS)
     nulls_last = (part for name in _DETAILS for part in (F.isnull(name), F.col(name)))

@@ -20,6 +20,7 @@ from kickstand.plans import (
     sketches,
     stations,
     study,
+    versions,
 )
 from kickstand.schema import STATION_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from kickstand.session import temporary_settings
@@ -101,6 +102,18 @@ def test_repeats_are_found_in_one_scan(spark, odd_dir, query):
     assert steps == [] and columns_read(plan_of(found)) == [list(TRIP_COLUMNS)]
 
 
+def test_only_repeated_rides_are_shuffled_whole_to_dedupe_them(spark):
+    ids = [f"R{n}" for n in range(5000)]
+    trips = trips_frame(spark, *map(ride, ids + ids[:50] + ["hot", None] * 1000))
+    with temporary_settings(spark, SCALED_DOWN), recorded_writes() as steps:
+        kept = versions.keep_most_complete(trips)
+        assert 0 < shuffled_rows(kept) < 500
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(map(plan_of, steps)))
+    assert re.findall(r"(\w+)#", shuffled) == ["id_hash", "count"]
+    expected = dict.fromkeys(ids, 1) | dict.fromkeys(ids[:50], 2) | {"hot": 1000}
+    assert values(kept, "ride_id", "source_rows") == [(None, 1000), *sorted(expected.items())]
+
+
 def test_the_study_scans_the_raw_rides_twice(spark, odd_dir):
     with recorded_writes() as steps:
         study.run_study(spark, odd_dir)

@@ -50,6 +50,13 @@ def test_the_fullest_and_then_smallest_version_of_a_ride_stays(run):
     assert found == [(None, 1.0, 1), (None, 41.51, 2), ("A", 50.0, 3), ("B", None, 2)]
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_null_and_empty_ids_are_deduped_whether_or_not_anything_repeats(run, copies):
+    rides = [dict.fromkeys(ride()), ride(""), ride("A"), ride("a", end_lat=float("nan"))] * copies
+    found = values(run("dedupe_rides", *rides), "ride_id", "source_rows")
+    assert found == [(ride_id, copies) for ride_id in (None, "", "A", "a")]
+
+
 def test_a_missing_name_is_the_last_one_that_its_id_carried(run):
     rides = [ride("old", "2020-01-01 08:00", 10, end_station_id="S1", end_station_name="Old")]
     rides += [ride("tie", "2023-01-03 10:20", start_station_name=name) for name in ("Yew", "Ash")]
